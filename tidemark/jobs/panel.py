@@ -63,8 +63,11 @@ def build_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 def build_dataset_known_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """The panel without rows whose outcome is still unknown."""
-    panel, _ = common.panel(spark, root, extra=("bench_return",))
-    return known_outcomes(panel).select("symbol", "date", "close", "future_return", "label")
+    from tidemark.jobs.training import stored_panel
+
+    return known_outcomes(stored_panel(spark, root, with_outcome=True)).select(
+        "symbol", "date", "close", "future_return", "label"
+    )
 
 
 def stock_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -169,8 +172,9 @@ def fundamental_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def label_rate_by_sector(spark: SparkSession, root: str) -> DataFrame:
     """Share of known-outcome panel rows that beat the benchmark, per sector and year."""
-    panel, _ = common.panel(spark, root, extra=("bench_return",))
-    rows = known_outcomes(panel)
+    from tidemark.jobs.training import stored_panel
+
+    rows = known_outcomes(stored_panel(spark, root, with_outcome=True))
     return rows.groupBy("sector", F.year("date").alias("year")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("label").cast("long").alias("winners"),

@@ -9,6 +9,7 @@ them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -166,3 +167,64 @@ def upsert_by_key(
         merged.write.mode("overwrite").parquet(staging)
     write_by_symbol(spark.read.parquet(staging), table, order_by=order_by, partition_col=partition_col)
 
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification
+    times): equal digests mean the same input data."""
+    digest = hashlib.sha1()
+    for path in sorted(paths):
+        jpath, fs = _fs(spark, path)
+        digest.update(path.encode())
+        if not fs.exists(jpath):
+            continue
+        files = fs.listFiles(jpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode())
+    return digest.hexdigest()[:20]
+
+
+def _mark_done(spark: SparkSession, marker: str) -> None:
+    jpath, fs = _fs(spark, marker)
+    fs.create(jpath, True).close()
+
+
+def _done_versions(spark: SparkSession, folder: str) -> list[str]:
+    jpath, fs = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    return sorted(
+        st.getPath().getName()[: -len(".done")]
+        for st in fs.listStatus(jpath)
+        if st.getPath().getName().endswith(".done")
+    )
+
+
+def materialized(spark: SparkSession, kind: str, key: str, write) -> str:
+    """The path of a stored artifact (a table or a model) for ``key``.
+
+    The first call writes it with ``write(path)`` into a new folder and then
+    drops a completion marker beside it; later calls, in this or another
+    job, find the marker and reuse the stored copy.  A run that stops midway
+    leaves no marker, so the next call writes a fresh copy instead of
+    reading a partial one.  Keys should include :func:`input_fingerprint`.
+    """
+    folder = f"{work_root(spark)}/{WORK_SUBDIR}/{kind}/{key}"
+    done = _done_versions(spark, folder)
+    if done:
+        return f"{folder}/{done[0]}"
+    version = uuid.uuid4().hex
+    path = f"{folder}/{version}"
+    write(path)
+    _mark_done(spark, f"{folder}/{version}.done")
+    return path
