@@ -55,21 +55,29 @@ def included_files(bar_feed: DataFrame, constituents: DataFrame, financial_files
     return financial_files.withColumn("symbol", symbol_from_path("path")).join(traded, "symbol", "left_semi").drop("symbol")
 
 
-def panel_inputs(spark: SparkSession, root: str, price_rows: DataFrame | None = None) -> PanelInputs:
+def panel_inputs(spark: SparkSession, root: str, bar_feed: DataFrame | None = None) -> PanelInputs:
+    """Inputs of the panel; ``bar_feed`` replaces the landed feed, for
+    example with only the deliveries fetched before some instant."""
     t = Tables(spark, root)
-    price_rows = price_rows if price_rows is not None else prices(spark, root)
-    files = included_files(t.bar_feed, t.constituents, t.financial_files)
+    feed = bar_feed if bar_feed is not None else t.bar_feed
+    files = included_files(feed, t.constituents, t.financial_files)
     metrics = metric_names(files)
     return PanelInputs(
-        prices=candidate_prices(price_rows, file_symbols(t.financial_files)),
+        prices=candidate_prices(refresh_prices(feed, read_universe(t.constituents)), file_symbols(t.financial_files)),
         reports=wide_reports(files, metrics),
-        bench_returns=benchmark_forward_returns(refresh_benchmark(t.bar_feed)),
+        bench_returns=benchmark_forward_returns(refresh_benchmark(feed)),
         metrics=metrics,
         files=files,
     )
 
 
-def panel(spark: SparkSession, root: str, extra: tuple[str, ...] = (), unknown: str = "zero") -> tuple[DataFrame, list[str]]:
+def panel(
+    spark: SparkSession,
+    root: str,
+    extra: tuple[str, ...] = (),
+    unknown: str = "zero",
+    bar_feed: DataFrame | None = None,
+) -> tuple[DataFrame, list[str]]:
     """The training panel (lazy) and its metric column names."""
-    inputs = panel_inputs(spark, root)
+    inputs = panel_inputs(spark, root, bar_feed)
     return build_panel(inputs.prices, inputs.reports, inputs.bench_returns, inputs.metrics, unknown=unknown, extra=extra), inputs.metrics

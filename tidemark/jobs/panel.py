@@ -191,3 +191,72 @@ def dataset_round_trip(spark: SparkSession, root: str) -> DataFrame:
         return panel
     return read_dataset(spark, path, columns)
 
+
+
+# Deliveries fetched before this instant built the stored panel that the
+# incremental refresh brings up to date.
+REFRESH_CUTOFF = "2026-01-30 00:00:00+00:00"
+# Relative tolerance under which two doubles count as unchanged.
+CHANGE_TOLERANCE = 1e-9
+
+
+def _differs(a: F.Column, b: F.Column, numeric: bool) -> F.Column:
+    """Null-safe inequality; doubles differ only beyond a relative tolerance."""
+    if not numeric:
+        return ~a.eqNullSafe(b)
+    close_enough = (a == b) | (
+        F.abs(a - b) <= F.lit(CHANGE_TOLERANCE) * F.greatest(F.abs(a), F.abs(b))
+    )
+    return F.when(a.isNull() & b.isNull(), False).when(a.isNull() | b.isNull(), True).otherwise(~close_enough)
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per symbol with a change: rows before and after and the changed rows.
+
+    A row changed when its key is new or gone, or any dataset column
+    differs.  Both panels are shuffled once on the key for the comparison.
+    """
+    value_cols = [c for c in DATASET_COLUMNS if c not in ("symbol", "date")]
+    b = before.select("symbol", "date", *[F.col(c).alias(f"b_{c}") for c in value_cols], F.lit(True).alias("_in_b"))
+    a = after.select("symbol", "date", *[F.col(c).alias(f"a_{c}") for c in value_cols], F.lit(True).alias("_in_a"))
+    joined = b.join(a, ["symbol", "date"], "full")
+    numeric = {c for c in value_cols if c not in ("sector", "report_date")}
+    diff = F.lit(False)
+    for c in value_cols:
+        diff = diff | _differs(F.col(f"b_{c}"), F.col(f"a_{c}"), c in numeric)
+    changed = F.col("_in_b").isNull() | F.col("_in_a").isNull() | diff
+    summary = joined.groupBy("symbol").agg(
+        F.count("_in_b").alias("rows_before"),
+        F.count("_in_a").alias("rows_after"),
+        F.count_if(changed).alias("changed_rows"),
+    )
+    return summary.where(F.col("changed_rows") > 0)
+
+
+def refresh_dataset_incremental(spark: SparkSession, root: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """Bring a stored panel built from earlier deliveries up to date by
+    rewriting only the symbols whose rows changed.
+
+    The stored panel is partitioned by symbol; the changed symbols'
+    partitions are replaced with their rows from the full input, and the
+    others are left untouched.  Returns the per-symbol change counts.
+    """
+    at = F.lit(cutoff).cast("timestamp")
+    feed = Tables(spark, root).bar_feed
+    before, _ = common.panel(spark, root, bar_feed=feed.where(F.col("fetched_at") < at))
+    after, _ = common.panel(spark, root)
+    store = fresh_path(spark, "dataset_incremental")
+    write_dataset(before, store)
+    # The counts are written out before the store is rewritten, since they
+    # are computed from the store itself.
+    counts = fresh_path(spark, "dataset_changes")
+    changed_rows(spark.read.parquet(store), after).write.parquet(counts)
+    changes = spark.read.parquet(counts)
+    write_by_symbol(after.join(changes.select("symbol"), "symbol", "left_semi"), store, order_by=("date",))
+    return changes
+
+
+def stored_incremental_panel(spark: SparkSession, path: str) -> DataFrame:
+    """Read a panel whose symbol partitions were written at different times;
+    metric columns added later read as null for older partitions."""
+    return spark.read.option("mergeSchema", "true").parquet(path)

@@ -123,3 +123,70 @@ SELECT p.symbol, p.date,
 FROM ({REFRESH_PRICES_SQL}) p
 WHERE p.date NOT IN (SELECT date FROM ({REFRESH_BENCHMARK_SQL}))
 """
+
+
+VALIDATE_BARS_SQL = """
+SELECT symbol, trade_date, fetched_at, CASE WHEN isnan(close) THEN NULL ELSE close END AS close, reasons
+FROM (
+  SELECT *, list_filter([
+      CASE WHEN trade_date IS NULL THEN 'no_date' END,
+      CASE WHEN close IS NULL OR isnan(close) THEN 'no_close' END,
+      CASE WHEN NOT isnan(close) AND close <= 0 THEN 'bad_close' END,
+      CASE WHEN high < low THEN 'bad_range' END,
+      CASE WHEN volume < 0 THEN 'bad_volume' END], lambda r: r IS NOT NULL) AS reasons
+  FROM bar_feed
+) WHERE len(reasons) > 0
+"""
+
+BAR_REVISIONS_SQL = """
+SELECT symbol, trade_date, count(DISTINCT fetched_at) AS deliveries,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       arg_min_null(c, fetched_at) AS first_close, arg_max_null(c, fetched_at) AS last_close
+FROM (SELECT *, CASE WHEN isnan(close) THEN NULL ELSE close END AS c FROM bar_feed WHERE trade_date IS NOT NULL)
+GROUP BY symbol, trade_date
+HAVING count(DISTINCT fetched_at) >= 2 AND count(DISTINCT coalesce(CAST(c AS VARCHAR), 'missing')) >= 2
+"""
+
+UNLISTED_FEED_SYMBOLS_SQL = """
+SELECT symbol, count(*) AS rows, min(trade_date) AS first_date, max(trade_date) AS last_date,
+       symbol IN (SELECT upper(trim(symbol)) FROM constituents) AS typed_variant
+FROM bar_feed
+WHERE symbol <> 'SPY' AND symbol NOT IN (SELECT symbol FROM constituents WHERE symbol IS NOT NULL)
+GROUP BY symbol
+"""
+
+LATEST_PROFILES_SQL = """
+SELECT symbol, fetched_at, sector, industry, currency, employees FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC) AS rn FROM profiles
+) WHERE rn = 1
+"""
+
+COVERAGE_REPORT_SQL = f"""
+SELECT u.symbol, coalesce(p.price_rows, 0) AS price_rows, p.last_date,
+       ('financials/' || u.symbol || '.csv') IN (SELECT path FROM financial_files) AS has_file,
+       u.symbol IN (SELECT symbol FROM statement_lines WHERE statement = 'income') AS has_statements,
+       CASE WHEN coalesce(p.price_rows, 0) = 0 THEN 'no_prices'
+            WHEN NOT (('financials/' || u.symbol || '.csv') IN (SELECT path FROM financial_files))
+             AND NOT (u.symbol IN (SELECT symbol FROM statement_lines WHERE statement = 'income')) THEN 'no_financials'
+            ELSE 'ok' END AS status
+FROM ({READ_UNIVERSE_SQL}) u
+LEFT JOIN (SELECT symbol, count(*) AS price_rows, max(date) AS last_date FROM ({REFRESH_PRICES_SQL}) GROUP BY symbol) p
+USING (symbol)
+"""
+
+
+def _prices_fetched(condition: str) -> str:
+    return REFRESH_PRICES_SQL.replace("FROM bar_feed\n", f"FROM bar_feed WHERE {condition}\n").replace(
+        "  WHERE trade_date IS NOT NULL", "  AND trade_date IS NOT NULL"
+    )
+
+
+MERGE_PRICE_DELIVERY_SQL = f"""
+SELECT b.symbol,
+       count(*) FILTER (WHERE e.symbol IS NULL) AS inserted,
+       count(*) FILTER (WHERE e.symbol IS NOT NULL AND (b.close IS DISTINCT FROM e.close OR b.volume IS DISTINCT FROM e.volume)) AS updated,
+       count(*) FILTER (WHERE e.symbol IS NOT NULL AND b.close IS NOT DISTINCT FROM e.close AND b.volume IS NOT DISTINCT FROM e.volume) AS unchanged
+FROM ({_prices_fetched("fetched_at >= TIMESTAMPTZ '2026-01-30 00:00:00+00'")}) b
+LEFT JOIN ({_prices_fetched("fetched_at < TIMESTAMPTZ '2026-01-30 00:00:00+00'")}) e USING (symbol, date)
+GROUP BY b.symbol
+"""
