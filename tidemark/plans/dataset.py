@@ -99,10 +99,31 @@ def build_panel(
     ``extra``.
     """
     with_bench = join_benchmark(prices.select("symbol", "date", "close", "volume"), bench_returns)
-    matched = asof_join(with_bench, reports.select("symbol", "report_date", "sector", *[F.col(f"`{m}`") for m in metrics]))
+    # Only the report's key and sector ride through the window; the wide
+    # line items are attached at the end by an equi-join on the matched key.
+    matched = asof_join(with_bench, reports.select("symbol", "report_date", "sector"))
     featured = add_technical_features(matched)
     labelled = add_labels(featured, horizon, unknown)
-    return labelled.select(*DATASET_COLUMNS, *[F.col(f"`{m}`") for m in metrics], *extra)
+    metric_cols = [F.col(f"`{m}`") for m in metrics]
+    if metrics:
+        payload = bounded_broadcast(reports.select("symbol", "report_date", *metric_cols), row_bytes=16 + 8 * len(metrics))
+        labelled = labelled.join(payload, ["symbol", "report_date"], "left")
+    return labelled.select(*DATASET_COLUMNS, *metric_cols, *extra)
+
+
+# Largest table broadcast to every task, in bytes.
+BROADCAST_LIMIT = 64 * 1024 * 1024
+
+
+def bounded_broadcast(df: DataFrame, row_bytes: int, limit: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when its measured size fits ``limit``.
+
+    The size is counted, not estimated: rows times ``row_bytes``.  A larger
+    table is returned unmarked and Spark joins it with a shuffle.
+    """
+    if df.count() * row_bytes <= (BROADCAST_LIMIT if limit is None else limit):
+        return F.broadcast(df)
+    return df
 
 
 def known_outcomes(panel: DataFrame) -> DataFrame:

@@ -42,6 +42,10 @@ def _cell(header: Column, cells: Column, name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(cells, pos.cast("int")))
 
 
+def _cell_at(cells: Column, pos: Column) -> Column:
+    return F.when(pos > 0, F.try_element_at(cells, pos.cast("int")))
+
+
 def _empty_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
@@ -139,8 +143,6 @@ def wide_reports(financial_files: DataFrame, metrics: list[str]) -> DataFrame:
     projection over each line, so no pivot shuffle is needed.
     """
     lines = file_lines(financial_files).where(F.col("report_date").isNotNull())
-    header, cells = F.col("header"), F.col("cells")
-    values = [parse_number(_cell(header, cells, m)).alias(m) for m in metrics]
     first_line = F.min(F.struct("line_no", "path")).alias("_first")
     keep = lines.groupBy("symbol", "report_date").agg(first_line)
     chosen = lines.join(
@@ -148,7 +150,19 @@ def wide_reports(financial_files: DataFrame, metrics: list[str]) -> DataFrame:
         ["symbol", "report_date", "line_no", "path"],
         "left_semi",
     )
-    return chosen.select("symbol", "report_date", "sector", *values)
+    if not metrics:
+        return chosen.select("symbol", "report_date", "sector")
+    # One higher-order expression looks every name up in the line's own
+    # header; the resulting array is then split into columns.
+    vocabulary = F.array(*[F.lit(m) for m in metrics])
+    values = F.transform(
+        vocabulary,
+        lambda name: parse_number(_cell_at(F.col("cells"), F.array_position(F.col("header"), name))),
+    )
+    aligned = chosen.select("symbol", "report_date", "sector", values.alias("_values"))
+    return aligned.select(
+        "symbol", "report_date", "sector", *[F.col("_values")[i].alias(m) for i, m in enumerate(metrics)]
+    )
 
 
 def file_symbols(financial_files: DataFrame) -> DataFrame:
