@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import symbol_from_path
 from tidemark.plans.dataset import benchmark_forward_returns, build_panel, candidate_prices
 from tidemark.sources.bars import BENCHMARK_SYMBOL, HISTORY_START, read_universe, refresh_benchmark, refresh_prices
-from tidemark.sources.financial_files import file_symbols, metric_names, wide_reports
+from tidemark.sources.financial_files import file_symbols, header_vocabulary, wide_reports
 from tidemark.sources.tables import Tables
 
 
@@ -33,6 +33,7 @@ class PanelInputs:
     bench_returns: DataFrame
     metrics: list[str]
     files: DataFrame
+    has_candidates: bool
 
 
 def included_files(bar_feed: DataFrame, constituents: DataFrame, financial_files: DataFrame) -> DataFrame:
@@ -61,13 +62,14 @@ def panel_inputs(spark: SparkSession, root: str, bar_feed: DataFrame | None = No
     t = Tables(spark, root)
     feed = bar_feed if bar_feed is not None else t.bar_feed
     files = included_files(feed, t.constituents, t.financial_files)
-    metrics = metric_names(files)
+    metrics, any_file = header_vocabulary(files)
     return PanelInputs(
         prices=candidate_prices(refresh_prices(feed, read_universe(t.constituents)), file_symbols(t.financial_files)),
         reports=wide_reports(files, metrics),
         bench_returns=benchmark_forward_returns(refresh_benchmark(feed)),
         metrics=metrics,
         files=files,
+        has_candidates=any_file,
     )
 
 
@@ -79,5 +81,18 @@ def panel(
     bar_feed: DataFrame | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """The training panel (lazy) and its metric column names."""
+    df, inputs = panel_with_inputs(spark, root, extra, unknown, bar_feed)
+    return df, inputs.metrics
+
+
+def panel_with_inputs(
+    spark: SparkSession,
+    root: str,
+    extra: tuple[str, ...] = (),
+    unknown: str = "zero",
+    bar_feed: DataFrame | None = None,
+) -> tuple[DataFrame, PanelInputs]:
+    """The training panel (lazy) and the inputs it was built from."""
     inputs = panel_inputs(spark, root, bar_feed)
-    return build_panel(inputs.prices, inputs.reports, inputs.bench_returns, inputs.metrics, unknown=unknown, extra=extra), inputs.metrics
+    df = build_panel(inputs.prices, inputs.reports, inputs.bench_returns, inputs.metrics, unknown=unknown, extra=extra)
+    return df, inputs

@@ -33,15 +33,16 @@ REPORT_FIELDS = {"revenue": "Total Revenue", "net_income": "Net Income", "dilute
 REPORTING_LAG_DAYS = 45
 
 
-def write_dataset(panel: DataFrame, path: str) -> bool:
-    """Write the panel partitioned by symbol; write nothing when it is empty.
+def write_dataset(panel: DataFrame, path: str, has_rows: bool = True) -> bool:
+    """Write the panel partitioned by symbol; write nothing when no symbol
+    qualifies (``has_rows`` false).
 
     The panel leaves its windows clustered by symbol and sorted by date, so
     the write needs no further shuffle or sort.  Rewriting after a stopped
     build replaces the same symbol partitions, never duplicating rows.
     Returns whether anything was written.
     """
-    if panel.isEmpty():
+    if not has_rows:
         return False
     write_by_symbol(panel, path, order_by=("date",), cluster=False)
     return True
@@ -53,10 +54,10 @@ def read_dataset(spark: SparkSession, path: str, columns: list[str]) -> DataFram
 
 def build_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the labelled training panel, then return the stored rows."""
-    panel, metrics = common.panel(spark, root)
-    columns = [*DATASET_COLUMNS, *metrics]
+    panel, inputs = common.panel_with_inputs(spark, root)
+    columns = [*DATASET_COLUMNS, *inputs.metrics]
     path = fresh_path(spark, "dataset")
-    if not write_dataset(panel, path):
+    if not write_dataset(panel, path, inputs.has_candidates):
         return panel
     return read_dataset(spark, path, columns)
 
@@ -184,10 +185,10 @@ def label_rate_by_sector(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write the panel to a fresh location and return what reads back."""
-    panel, metrics = common.panel(spark, root)
+    panel, inputs = common.panel_with_inputs(spark, root)
     path = fresh_path(spark, "dataset_round_trip")
-    columns = [*DATASET_COLUMNS, *metrics]
-    if not write_dataset(panel, path):
+    columns = [*DATASET_COLUMNS, *inputs.metrics]
+    if not write_dataset(panel, path, inputs.has_candidates):
         return panel
     return read_dataset(spark, path, columns)
 
@@ -243,10 +244,13 @@ def refresh_dataset_incremental(spark: SparkSession, root: str, cutoff: str = RE
     """
     at = F.lit(cutoff).cast("timestamp")
     feed = Tables(spark, root).bar_feed
-    before, _ = common.panel(spark, root, bar_feed=feed.where(F.col("fetched_at") < at))
+    before, before_inputs = common.panel_with_inputs(spark, root, bar_feed=feed.where(F.col("fetched_at") < at))
     after, _ = common.panel(spark, root)
     store = fresh_path(spark, "dataset_incremental")
-    write_dataset(before, store)
+    if not before_inputs.has_candidates:
+        before.limit(0).write.parquet(store)
+    else:
+        write_dataset(before, store)
     # The counts are written out before the store is rewritten, since they
     # are computed from the store itself.
     counts = fresh_path(spark, "dataset_changes")

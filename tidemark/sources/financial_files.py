@@ -119,20 +119,30 @@ def read_financial_files(financial_files: DataFrame, keep_line: bool = False) ->
     return out
 
 
-def metric_names(financial_files: DataFrame) -> list[str]:
-    """Distinct metric header names across the given files, sorted.
-
-    Collected to the driver to fix a wide schema; its size is the vendor's
-    vocabulary of line items, not the number of rows.
+def header_vocabulary(financial_files: DataFrame) -> tuple[list[str], bool]:
+    """Distinct metric header names across the given files, sorted, and
+    whether there is any file at all (header-only files count).
+
+    One distributed distinct, collected to the driver to fix a wide schema;
+    its size is the vendor's vocabulary of line items, not the number of
+    rows.  Each file also contributes one null entry, which marks that at
+    least one file exists without a second scan.
     """
+    entries = F.concat(F.array(F.lit(None).cast("string")), F.col("header"))
     names = (
         parse_files(financial_files)
-        .select(F.explode("header").alias("metric"))
-        .where(~F.col("metric").isin(*KEY_FIELDS))
+        .select(F.explode(entries).alias("metric"))
+        .where(F.col("metric").isNull() | ~F.col("metric").isin(*KEY_FIELDS))
         .distinct()
         .collect()
     )
-    return sorted(r["metric"] for r in names)
+    found = [r["metric"] for r in names]
+    return sorted(m for m in found if m is not None), None in found
+
+
+def metric_names(financial_files: DataFrame) -> list[str]:
+    """Distinct metric header names across the given files, sorted."""
+    return header_vocabulary(financial_files)[0]
 
 
 def wide_reports(financial_files: DataFrame, metrics: list[str]) -> DataFrame:
