@@ -236,24 +236,26 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def refresh_dataset_incremental(spark: SparkSession, root: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
     """Bring a stored panel built from earlier deliveries up to date by
-    rewriting only the symbols whose rows changed.
+    rewriting only the symbols whose rows changed; return the per-symbol
+    change counts."""
+    store = fresh_path(spark, "dataset_incremental")
+    return incremental_refresh(spark, root, store, fresh_path(spark, "dataset_changes"), cutoff)
 
-    The stored panel is partitioned by symbol; the changed symbols'
-    partitions are replaced with their rows from the full input, and the
-    others are left untouched.  Returns the per-symbol change counts.
-    """
+
+def incremental_refresh(spark: SparkSession, root: str, store: str, counts: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """Build the panel at ``store`` from deliveries fetched before ``cutoff``,
+    then replace the partitions of the symbols whose rows differ in the
+    panel over all deliveries; the other partitions are left untouched.
+    The change counts are written to ``counts`` before the store is
+    rewritten, since they are computed from the store itself."""
     at = F.lit(cutoff).cast("timestamp")
     feed = Tables(spark, root).bar_feed
     before, before_inputs = common.panel_with_inputs(spark, root, bar_feed=feed.where(F.col("fetched_at") < at))
     after, _ = common.panel(spark, root)
-    store = fresh_path(spark, "dataset_incremental")
     if not before_inputs.has_candidates:
         before.limit(0).write.parquet(store)
     else:
         write_dataset(before, store)
-    # The counts are written out before the store is rewritten, since they
-    # are computed from the store itself.
-    counts = fresh_path(spark, "dataset_changes")
     changed_rows(spark.read.parquet(store), after).write.parquet(counts)
     changes = spark.read.parquet(counts)
     write_by_symbol(after.join(changes.select("symbol"), "symbol", "left_semi"), store, order_by=("date",))
