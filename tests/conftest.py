@@ -13,12 +13,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 def table_root(scale: str) -> str:
-    return os.path.join(data_dir(), scale)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
@@ -50,4 +46,4 @@ def medium_root():
 
 @pytest.fixture(scope="session")
 def odd_root():
-    return os.path.join(data_dir(), "odd")
+    return table_root("odd")

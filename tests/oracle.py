@@ -12,6 +12,15 @@ import numpy as np
 import pandas as pd
 
 
+def data_dir() -> str:
+    """The folder holding the sf0.001, sf0.01, sf0.1 and odd table roots."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+def table_root(scale: str) -> str:
+    return os.path.join(data_dir(), scale)
+
+
 def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

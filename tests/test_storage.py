@@ -9,8 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import table_root
-from oracle import assert_frames_match
+from oracle import assert_frames_match, table_root
 from tidemark.jobs import common, panel
 from tidemark.sources import bars
 from tidemark.sources.storage import materialized, upsert_by_key, write_by_symbol

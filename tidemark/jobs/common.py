@@ -63,9 +63,12 @@ def panel_inputs(spark: SparkSession, root: str, bar_feed: DataFrame | None = No
     feed = bar_feed if bar_feed is not None else t.bar_feed
     files = included_files(feed, t.constituents, t.financial_files)
     metrics, any_file = header_vocabulary(files)
+    # Only the column set depends on which files are included; a report of a
+    # symbol without prices never matches a price row, so the reports are
+    # read from every file and the feed is not scanned again for them.
     return PanelInputs(
         prices=candidate_prices(refresh_prices(feed, read_universe(t.constituents)), file_symbols(t.financial_files)),
-        reports=wide_reports(files, metrics),
+        reports=wide_reports(t.financial_files, metrics),
         bench_returns=benchmark_forward_returns(refresh_benchmark(feed)),
         metrics=metrics,
         files=files,

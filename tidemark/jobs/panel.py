@@ -17,13 +17,14 @@ from tidemark.operators.series import FEATURE_COLUMNS, add_technical_features
 from tidemark.plans.dataset import (
     DATASET_COLUMNS,
     add_labels,
+    build_panel,
     benchmark_forward_returns,
     join_benchmark,
     known_outcomes,
 )
 from tidemark.sources.bars import BENCHMARK_SYMBOL
 from tidemark.sources.financial_files import wide_reports
-from tidemark.sources.storage import fresh_path, write_by_symbol
+from tidemark.sources.storage import fresh_path, read_partitioned, write_by_symbol
 from tidemark.sources.tables import Tables
 
 # Line items exposed by the point-in-time report jobs: output name and the
@@ -49,17 +50,22 @@ def write_dataset(panel: DataFrame, path: str, has_rows: bool = True) -> bool:
 
 
 def read_dataset(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*[F.col(f"`{c}`") for c in columns])
+    return read_partitioned(spark, path).select(*[F.col(f"`{c}`") for c in columns])
 
 
 def build_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Build and store the labelled training panel, then return the stored rows."""
-    panel, inputs = common.panel_with_inputs(spark, root)
-    columns = [*DATASET_COLUMNS, *inputs.metrics]
-    path = fresh_path(spark, "dataset")
-    if not write_dataset(panel, path, inputs.has_candidates):
-        return panel
-    return read_dataset(spark, path, columns)
+    """Build and store the labelled training panel, then return the stored rows.
+
+    Nothing is written when no symbol qualifies.  The stored panel is keyed
+    by a fingerprint of the input files, so later jobs over the same input
+    (training, scoring, reports) read it instead of rebuilding it.
+    """
+    from tidemark.jobs.training import stored_panel
+
+    inputs = common.panel_inputs(spark, root)
+    if not inputs.has_candidates:
+        return build_panel(inputs.prices, inputs.reports, inputs.bench_returns, inputs.metrics)
+    return stored_panel(spark, root)
 
 
 def build_dataset_known_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +262,7 @@ def incremental_refresh(spark: SparkSession, root: str, store: str, counts: str,
         before.limit(0).write.parquet(store)
     else:
         write_dataset(before, store)
-    changed_rows(spark.read.parquet(store), after).write.parquet(counts)
+    changed_rows(read_partitioned(spark, store), after).write.parquet(counts)
     changes = spark.read.parquet(counts)
     write_by_symbol(after.join(changes.select("symbol"), "symbol", "left_semi"), store, order_by=("date",))
     return changes
@@ -265,4 +271,4 @@ def incremental_refresh(spark: SparkSession, root: str, store: str, counts: str,
 def stored_incremental_panel(spark: SparkSession, path: str) -> DataFrame:
     """Read a panel whose symbol partitions were written at different times;
     metric columns added later read as null for older partitions."""
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    return read_partitioned(spark, path, merge_schema=True)

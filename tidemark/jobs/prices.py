@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.jobs import common
 from tidemark.sources import bars
 from tidemark.sources.profiles import latest_profiles
-from tidemark.sources.storage import fresh_path, upsert_by_key, write_by_symbol
+from tidemark.sources.storage import fresh_path, read_partitioned, upsert_by_key, write_by_symbol
 from tidemark.sources.tables import Tables
 
 # Deliveries fetched at or after this instant form the incoming batch of the
@@ -28,7 +28,7 @@ def price_table(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the per-symbol price table and return its stored rows."""
     path = fresh_path(spark, "prices")
     write_by_symbol(common.prices(spark, root), path, order_by=("date",))
-    return spark.read.parquet(path).select(*PRICE_COLUMNS)
+    return read_partitioned(spark, path).select(*PRICE_COLUMNS)
 
 
 def assert_unique_dates(df: DataFrame) -> None:

@@ -22,7 +22,8 @@ from tidemark.operators import stats
 from tidemark.operators.splits import TRAIN, chronological_split, ordered_split
 from tidemark.plans.dataset import DATASET_COLUMNS
 from tidemark.plans.preparation import FeaturePlan, plan_features, train_rows, training_matrix
-from tidemark.sources.storage import fresh_path, input_fingerprint, materialized
+from tidemark.jobs.panel import write_dataset
+from tidemark.sources.storage import fresh_path, input_fingerprint, materialized, read_partitioned
 from tidemark.sources.tables import table_path
 
 PANEL_INPUTS = ("bar_feed", "constituents", "financial_files")
@@ -33,15 +34,31 @@ def panel_key(spark: SparkSession, root: str) -> str:
     return input_fingerprint(spark, [table_path(root, t) for t in PANEL_INPUTS])
 
 
-def stored_panel(spark: SparkSession, root: str, with_outcome: bool = False) -> DataFrame:
-    """The training panel, built once per input and read back from storage."""
+def panel_store(spark: SparkSession, root: str) -> str:
+    """Where the panel of these inputs is stored, building it on first use.
+
+    The panel is written partitioned by symbol (rows in date order) with the
+    aligned benchmark return and the known-outcome flag beside the dataset
+    columns; an input without any qualifying symbol stores an empty table.
+    """
 
     def write(path: str) -> None:
-        panel, _ = common.panel(spark, root, extra=OUTCOME_COLUMNS)
-        panel.write.parquet(path)
+        panel, inputs = common.panel_with_inputs(spark, root, extra=OUTCOME_COLUMNS)
+        if inputs.has_candidates:
+            write_dataset(panel, path)
+        else:
+            panel.limit(0).write.parquet(path)
 
-    stored = spark.read.parquet(materialized(spark, "panel", panel_key(spark, root), write))
-    return stored if with_outcome else stored.drop(*OUTCOME_COLUMNS)
+    return materialized(spark, "panel", panel_key(spark, root), write)
+
+
+def stored_panel(spark: SparkSession, root: str, with_outcome: bool = False) -> DataFrame:
+    """The training panel, built once per input and read back from storage,
+    columns in dataset order."""
+    stored = read_partitioned(spark, panel_store(spark, root))
+    metrics = [c for c in stored.columns if c not in DATASET_COLUMNS and c not in OUTCOME_COLUMNS]
+    columns = [*DATASET_COLUMNS, *metrics, *(OUTCOME_COLUMNS if with_outcome else ())]
+    return stored.select(*[F.col(f"`{c}`") for c in columns])
 
 
 def panel_metrics(panel: DataFrame) -> list[str]:

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 WORK_SUBDIR = "tidemark"
@@ -85,10 +86,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """A symbol-partitioned table, or None when nothing was written there yet."""
     if not path_exists(spark, path):
         return None
     try:
-        return spark.read.parquet(path)
+        return read_partitioned(spark, path)
     except AnalysisException:
         return None
 
@@ -228,3 +230,16 @@ def materialized(spark: SparkSession, kind: str, key: str, write) -> str:
     write(path)
     _mark_done(spark, f"{folder}/{version}.done")
     return path
+
+
+def read_partitioned(spark: SparkSession, path: str, partition_col: str = "symbol", merge_schema: bool = False) -> DataFrame:
+    """Read a table partitioned by ``partition_col``, keeping that column a
+    string (partition discovery would otherwise turn an all-digit ticker
+    into a number)."""
+    reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
+    inferred = reader.parquet(path).schema
+    fields = [
+        StructField(f.name, StringType(), True) if f.name == partition_col else f
+        for f in inferred.fields
+    ]
+    return reader.schema(StructType(fields)).parquet(path)

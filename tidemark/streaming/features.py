@@ -19,7 +19,7 @@ from tidemark.operators.asof import asof_join
 from tidemark.operators.series import FEATURE_COLUMNS, add_technical_features
 from tidemark.operators.snapshots import latest_row
 from tidemark.sources.bars import clean_bars
-from tidemark.sources.storage import write_by_symbol
+from tidemark.sources.storage import read_partitioned, write_by_symbol
 from tidemark.streaming.ingest import price_upsert, read_landing, run_until_caught_up, stored_prices
 
 SNAPSHOT_COLUMNS = ["symbol", "date", "close", "volume", "report_date", *FEATURE_COLUMNS]
@@ -72,4 +72,4 @@ def track_latest_features(
 
 
 def stored_snapshot(spark: SparkSession, snapshot_table: str) -> DataFrame:
-    return spark.read.parquet(snapshot_table).where(F.col("close").isNotNull()).select(*SNAPSHOT_COLUMNS)
+    return read_partitioned(spark, snapshot_table).where(F.col("close").isNotNull()).select(*SNAPSHOT_COLUMNS)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.sources.storage import path_exists, write_by_symbol
+from tidemark.sources.storage import path_exists, read_partitioned, write_by_symbol
 from tidemark.streaming.ingest import read_landing, run_until_caught_up
 
 LATE_SCHEMA = "symbol string, day int, arrived long, newest_day int, lag_sessions long"
@@ -93,7 +93,7 @@ def late_tracker(spark: SparkSession, arrivals_table: str, late_table: str, appl
             apply_prices(batch, batch_id)
         fresh = first_arrivals(batch)
         touched = fresh.select("symbol").distinct()
-        stored = spark.read.parquet(arrivals_table) if path_exists(spark, arrivals_table) else None
+        stored = read_partitioned(spark, arrivals_table) if path_exists(spark, arrivals_table) else None
         merged_input = fresh
         if stored is not None:
             merged_input = stored.join(touched, "symbol", "left_semi").unionByName(fresh)
@@ -135,7 +135,7 @@ def track_late_bars(
 
 def stored_late_sessions(spark: SparkSession, late_table: str) -> DataFrame:
     return (
-        spark.read.parquet(late_table)
+        read_partitioned(spark, late_table)
         .where(F.col("trade_date").isNotNull())
         .select("symbol", "trade_date", "fetched_at", "newest_seen", "lag_sessions")
     )
