@@ -60,12 +60,14 @@ def build_dataset(spark: SparkSession, root: str) -> DataFrame:
     by a fingerprint of the input files, so later jobs over the same input
     (training, scoring, reports) read it instead of rebuilding it.
     """
-    from tidemark.jobs.training import stored_panel
+    from tidemark.jobs.training import existing_panel_store, stored_panel
 
+    if existing_panel_store(spark, root) is not None:
+        return stored_panel(spark, root)
     inputs = common.panel_inputs(spark, root)
     if not inputs.has_candidates:
         return build_panel(inputs.prices, inputs.reports, inputs.bench_returns, inputs.metrics)
-    return stored_panel(spark, root)
+    return stored_panel(spark, root, inputs=inputs)
 
 
 def build_dataset_known_outcomes(spark: SparkSession, root: str) -> DataFrame:

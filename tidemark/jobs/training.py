@@ -20,10 +20,10 @@ from tidemark.jobs import common
 from tidemark.ml import classifier as clf
 from tidemark.operators import stats
 from tidemark.operators.splits import TRAIN, chronological_split, ordered_split
-from tidemark.plans.dataset import DATASET_COLUMNS
+from tidemark.plans.dataset import DATASET_COLUMNS, build_panel
 from tidemark.plans.preparation import FeaturePlan, plan_features, train_rows, training_matrix
 from tidemark.jobs.panel import write_dataset
-from tidemark.sources.storage import fresh_path, input_fingerprint, materialized, read_partitioned
+from tidemark.sources.storage import fresh_path, input_fingerprint, materialized, read_partitioned, stored_version
 from tidemark.sources.tables import table_path
 
 PANEL_INPUTS = ("bar_feed", "constituents", "financial_files")
@@ -34,17 +34,19 @@ def panel_key(spark: SparkSession, root: str) -> str:
     return input_fingerprint(spark, [table_path(root, t) for t in PANEL_INPUTS])
 
 
-def panel_store(spark: SparkSession, root: str) -> str:
+def panel_store(spark: SparkSession, root: str, inputs: common.PanelInputs | None = None) -> str:
     """Where the panel of these inputs is stored, building it on first use.
 
     The panel is written partitioned by symbol (rows in date order) with the
     aligned benchmark return and the known-outcome flag beside the dataset
     columns; an input without any qualifying symbol stores an empty table.
+    ``inputs``, when already at hand, saves reading the file vocabulary again.
     """
 
     def write(path: str) -> None:
-        panel, inputs = common.panel_with_inputs(spark, root, extra=OUTCOME_COLUMNS)
-        if inputs.has_candidates:
+        ready = inputs if inputs is not None else common.panel_inputs(spark, root)
+        panel = build_panel(ready.prices, ready.reports, ready.bench_returns, ready.metrics, extra=OUTCOME_COLUMNS)
+        if ready.has_candidates:
             write_dataset(panel, path)
         else:
             panel.limit(0).write.parquet(path)
@@ -52,10 +54,17 @@ def panel_store(spark: SparkSession, root: str) -> str:
     return materialized(spark, "panel", panel_key(spark, root), write)
 
 
-def stored_panel(spark: SparkSession, root: str, with_outcome: bool = False) -> DataFrame:
+def existing_panel_store(spark: SparkSession, root: str) -> str | None:
+    """The stored panel of these inputs if one was completed, else None."""
+    return stored_version(spark, "panel", panel_key(spark, root))
+
+
+def stored_panel(
+    spark: SparkSession, root: str, with_outcome: bool = False, inputs: common.PanelInputs | None = None
+) -> DataFrame:
     """The training panel, built once per input and read back from storage,
     columns in dataset order."""
-    stored = read_partitioned(spark, panel_store(spark, root))
+    stored = read_partitioned(spark, panel_store(spark, root, inputs))
     metrics = [c for c in stored.columns if c not in DATASET_COLUMNS and c not in OUTCOME_COLUMNS]
     columns = [*DATASET_COLUMNS, *metrics, *(OUTCOME_COLUMNS if with_outcome else ())]
     return stored.select(*[F.col(f"`{c}`") for c in columns])

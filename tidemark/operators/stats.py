@@ -15,6 +15,14 @@ from tidemark.functions import finite_or_null
 
 # Rank accuracy of the approximate quantile sketch: rank error <= n / ACCURACY.
 ACCURACY = 10_000
+# Columns per aggregate pass.  A wider aggregate outgrows generated-code
+# limits and runs interpreted; Parquet reads only each pass's columns, so
+# several narrow passes cost no more input than one wide pass.
+COLUMNS_PER_PASS = 40
+
+
+def _chunks(cols: list[str]) -> list[list[str]]:
+    return [cols[i : i + COLUMNS_PER_PASS] for i in range(0, len(cols), COLUMNS_PER_PASS)]
 
 
 def _q(c: str) -> Column:
@@ -38,14 +46,16 @@ def missing_ratio(df: DataFrame, cols: list[str], max_missing: float = 0.8) -> l
     ``kept`` is numeric and a missing share strictly below ``max_missing``.
     One aggregate over ``df``.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.count_if(missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)
-    ]
-    row = df.agg(*aggs).collect()[0]
-    rows = row["_rows"]
+    counts: dict[str, int] = {}
+    rows = 0
+    for part in _chunks(cols) or [[]]:
+        aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(missing(df, c)).alias(f"m{i}") for i, c in enumerate(part)]
+        row = df.agg(*aggs).collect()[0]
+        rows = row["_rows"]
+        counts.update({c: row[f"m{i}"] for i, c in enumerate(part)})
     out = []
-    for i, c in enumerate(cols):
-        ratio = (row[f"m{i}"] / rows) if rows else None
+    for c in cols:
+        ratio = (counts[c] / rows) if rows else None
         numeric = is_numeric(df, c)
         out.append(
             {
@@ -129,10 +139,11 @@ def approx_medians(df: DataFrame, cols: list[str], accuracy: int = ACCURACY) ->
 
 def missing_counts(df: DataFrame, cols: list[str]) -> dict[str, int]:
     """Per column: null or non-finite cells, the cells an imputation fills."""
-    if not cols:
-        return {}
-    row = df.agg(*[F.count_if(finite_or_null(_q(c).cast("double")).isNull()).alias(f"m{i}") for i, c in enumerate(cols)]).collect()[0]
-    return {c: row[f"m{i}"] for i, c in enumerate(cols)}
+    out: dict[str, int] = {}
+    for part in _chunks(cols):
+        row = df.agg(*[F.count_if(finite_or_null(_q(c).cast("double")).isNull()).alias(f"m{i}") for i, c in enumerate(part)]).collect()[0]
+        out.update({c: row[f"m{i}"] for i, c in enumerate(part)})
+    return out
 
 
 def impute(df: DataFrame, fills: dict[str, float | None], default: float | None = None) -> DataFrame:

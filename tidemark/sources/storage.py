@@ -212,6 +212,13 @@ def _done_versions(spark: SparkSession, folder: str) -> list[str]:
     )
 
 
+def stored_version(spark: SparkSession, kind: str, key: str) -> str | None:
+    """The completed stored copy of an artifact, or None."""
+    folder = f"{work_root(spark)}/{WORK_SUBDIR}/{kind}/{key}"
+    done = _done_versions(spark, folder)
+    return f"{folder}/{done[0]}" if done else None
+
+
 def materialized(spark: SparkSession, kind: str, key: str, write) -> str:
     """The path of a stored artifact (a table or a model) for ``key``.
 
@@ -221,10 +228,10 @@ def materialized(spark: SparkSession, kind: str, key: str, write) -> str:
     leaves no marker, so the next call writes a fresh copy instead of
     reading a partial one.  Keys should include :func:`input_fingerprint`.
     """
+    found = stored_version(spark, kind, key)
+    if found is not None:
+        return found
     folder = f"{work_root(spark)}/{WORK_SUBDIR}/{kind}/{key}"
-    done = _done_versions(spark, folder)
-    if done:
-        return f"{folder}/{done[0]}"
     version = uuid.uuid4().hex
     path = f"{folder}/{version}"
     write(path)
