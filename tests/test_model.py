@@ -78,3 +78,18 @@ def test_month_end_rankings_match_single_cutoff_rankings(spark, medium_root):
         mine = together[together["cutoff"].astype(str) == cutoff].sort_values("rank")
         assert list(mine["symbol"]) == list(alone.sort_values("rank")["symbol"])
         assert np.allclose(mine["probability"], alone.sort_values("rank")["probability"])
+
+
+@pytest.mark.parametrize("fit", ["all", "train"])
+def test_stored_feature_plan_equals_a_fresh_plan(spark, small_root, fit):
+    from tidemark.jobs import training
+    from tidemark.operators.splits import TRAIN, ordered_split
+    from tidemark.plans.preparation import plan_features
+
+    panel = training.stored_panel(spark, small_root)
+    fit_on = ordered_split(panel).where(F.col("split") == TRAIN) if fit == "train" else None
+    fresh = plan_features(panel, fit_on=fit_on)
+    first = training.stored_plan(spark, small_root, panel, fit=fit)
+    again = training.stored_plan(spark, small_root, panel, fit=fit)
+    assert first == fresh
+    assert again == fresh

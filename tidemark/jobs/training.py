@@ -1,7 +1,8 @@
 """Jobs that prepare features, split the panel, and train, evaluate, score
 and persist the outperformance classifier.
 
-The panel and each fitted model are stored once per input fingerprint (see
+The panel, its feature plans and each fitted model are stored once per
+input fingerprint (see
 :func:`tidemark.sources.storage.materialized`): the training jobs read the
 stored panel instead of rebuilding it, which also cuts the long lineage
 from the raw feed, and every job that needs "the trained model" loads the
@@ -10,7 +11,8 @@ same saved model instead of fitting again.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +76,28 @@ def panel_metrics(panel: DataFrame) -> list[str]:
     return [c for c in panel.columns if c not in DATASET_COLUMNS and c not in OUTCOME_COLUMNS]
 
 
+def stored_plan(spark: SparkSession, root: str, panel: DataFrame, fit: str = "all", approximate: bool = False) -> FeaturePlan:
+    """The feature plan of the stored panel, learned on first use and then reused.
+
+    ``fit="all"`` learns missing shares and medians from every panel row,
+    ``fit="train"`` from the training rows of the by-symbol split only.  The
+    plan holds a few values per column, so it is kept as one line of JSON
+    beside the panel, keyed by the same input fingerprint: the preparation,
+    training and scoring jobs of one input share one pass of statistics.
+    """
+    if fit not in ("all", "train"):
+        raise ValueError(f"unknown fit {fit!r}")
+
+    def write(path: str) -> None:
+        fit_on = ordered_split(panel).where(F.col("split") == TRAIN) if fit == "train" else None
+        plan = plan_features(panel, fit_on=fit_on, approximate=approximate)
+        spark.createDataFrame([(json.dumps(asdict(plan)),)], "plan string").coalesce(1).write.text(path)
+
+    key = f"{panel_key(spark, root)}-{fit}-{'approx' if approximate else 'exact'}"
+    text = spark.read.text(materialized(spark, "feature_plan", key, write)).first()["value"]
+    return FeaturePlan(**json.loads(text))
+
+
 @dataclass
 class Prepared:
     panel: DataFrame
@@ -92,13 +116,13 @@ def prepare(spark: SparkSession, root: str, variant: str = "ordered") -> Prepare
     panel = stored_panel(spark, root)
     if variant == "chronological":
         split = chronological_split(panel)
-        plan = plan_features(panel)
+        plan = stored_plan(spark, root, panel)
     elif variant == "ordered":
         split = ordered_split(panel)
-        plan = plan_features(panel)
+        plan = stored_plan(spark, root, panel)
     elif variant == "leak_free":
         split = ordered_split(panel)
-        plan = plan_features(panel, fit_on=split.where(F.col("split") == TRAIN))
+        plan = stored_plan(spark, root, panel, fit="train")
     else:
         raise ValueError(f"unknown training variant {variant!r}")
     return Prepared(panel=panel, plan=plan, matrix=training_matrix(panel, plan, split))
@@ -119,7 +143,7 @@ def trained_model(spark: SparkSession, root: str, variant: str = "ordered", tree
 
 def feature_missing_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Missing share per candidate feature and whether it survives pruning."""
-    plan = plan_features(stored_panel(spark, root))
+    plan = stored_plan(spark, root, stored_panel(spark, root))
     return stats.stats_frame(spark, plan.ratios, "feature string, numeric boolean, missing_ratio double, kept boolean")
 
 
@@ -129,14 +153,14 @@ def _median_rows(plan: FeaturePlan, medians: dict[str, float | None]) -> list[di
 
 def feature_medians(spark: SparkSession, root: str) -> DataFrame:
     """Exact median of each kept feature over the whole panel."""
-    plan = plan_features(stored_panel(spark, root))
+    plan = stored_plan(spark, root, stored_panel(spark, root))
     return stats.stats_frame(spark, _median_rows(plan, plan.medians), "feature string, median double, filled bigint")
 
 
 def train_feature_medians(spark: SparkSession, root: str) -> DataFrame:
     """Medians of the kept features over the training rows only."""
     panel = stored_panel(spark, root)
-    plan = plan_features(panel)
+    plan = stored_plan(spark, root, panel)
     train = ordered_split(panel).where(F.col("split") == TRAIN)
     medians = stats.exact_medians(train, plan.features)
     return stats.stats_frame(spark, _median_rows(plan, medians), "feature string, median double, filled bigint")
@@ -145,7 +169,7 @@ def train_feature_medians(spark: SparkSession, root: str) -> DataFrame:
 def approx_feature_medians(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based medians for very large panels (rank error under 1%)."""
     panel = stored_panel(spark, root)
-    plan = plan_features(panel, approximate=True)
+    plan = stored_plan(spark, root, panel, approximate=True)
     return stats.stats_frame(spark, _median_rows(plan, plan.medians), "feature string, median double, filled bigint")
 
 
