@@ -177,3 +177,13 @@ def test_split_matches_a_global_row_number(spark):
         split = ordered_split(df) if order[0] == "symbol" else chronological_split(df)
         got = {(r.symbol, r.date) for r in split.where("split = 'train'").collect()}
         assert got == expected
+
+
+def test_exact_median_recovers_when_every_bracket_misses(spark, monkeypatch):
+    # A stand-in sketch that always brackets the smallest value, so each
+    # widened bracket misses the middle ranks and every retry level runs.
+    monkeypatch.setattr(stats.F, "percentile_approx", lambda col, levels, accuracy: F.array(*[F.min(col)] * len(levels)))
+    values = [float((i * 31) % 97) for i in range(1001)]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(3)
+    ordered = sorted(values)
+    assert stats.exact_medians(df, ["v"]) == {"v": (ordered[500] + ordered[500]) / 2}

@@ -76,33 +76,33 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     first brackets the median ranks, then a second pass counts the values
     below the bracket and sorts only the values inside it (about
     ``4 n / ACCURACY`` of them).  If the sketch's bracket misses the middle
-    ranks, the bracket is widened to the whole column.
+    ranks, the next pass takes the 8 times and then 64 times wider bracket
+    read from the same sketch; only after those does it fall back to the
+    whole column.
     """
     if not cols:
         return {}
     vals = {c: finite_or_null(_q(c).cast("double")) for c in cols}
-    eps = 2.0 / ACCURACY
+    widths = [2.0 / ACCURACY * f for f in (1, 8, 64)]
+    levels = [p for w in widths for p in (max(0.0, 0.5 - w), min(1.0, 0.5 + w))]
     first = df.agg(
         *[F.count(v).alias(f"n{i}") for i, v in enumerate(vals.values())],
-        *[
-            F.percentile_approx(v, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], ACCURACY).alias(f"b{i}")
-            for i, v in enumerate(vals.values())
-        ],
+        *[F.percentile_approx(v, levels, ACCURACY).alias(f"b{i}") for i, v in enumerate(vals.values())],
     ).collect()[0]
 
-    def bounds(i: int, wide: bool) -> tuple[float | None, float | None]:
+    def bounds(i: int, level: int) -> tuple[float | None, float | None]:
         b = first[f"b{i}"]
-        if wide or b is None:
+        if level >= len(widths) or b is None:
             return None, None
-        return b[0], b[1]
+        return b[2 * level], b[2 * level + 1]
 
     result: dict[str, float | None] = {}
-    pending = {i: False for i in range(len(cols))}
+    pending = {i: 0 for i in range(len(cols))}
     while pending:
         aggs = []
-        for i, wide in pending.items():
+        for i, level in pending.items():
             v = list(vals.values())[i]
-            lo, hi = bounds(i, wide)
+            lo, hi = bounds(i, level)
             in_band = F.lit(True)
             below = F.lit(False)
             if lo is not None:
@@ -120,7 +120,7 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
             below, band = row[f"below{i}"], row[f"band{i}"]
             r1, r2 = (n - 1) // 2 - below, n // 2 - below
             if r1 < 0 or r2 >= len(band):
-                retry[i] = True
+                retry[i] = pending[i] + 1
                 continue
             result[cols[i]] = (band[r1] + band[r2]) / 2.0
         pending = retry
