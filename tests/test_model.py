@@ -83,6 +83,7 @@ def test_month_end_rankings_match_single_cutoff_rankings(spark, medium_root):
 @pytest.mark.parametrize("fit", ["all", "train"])
 def test_stored_feature_plan_equals_a_fresh_plan(spark, small_root, fit):
     from tidemark.jobs import training
+    from tidemark.operators import stats
     from tidemark.operators.splits import TRAIN, ordered_split
     from tidemark.plans.preparation import plan_features
 
@@ -93,3 +94,4 @@ def test_stored_feature_plan_equals_a_fresh_plan(spark, small_root, fit):
     again = training.stored_plan(spark, small_root, panel, fit=fit)
     assert first == fresh
     assert again == fresh
+    assert fresh.filled == stats.missing_counts(panel, fresh.features)

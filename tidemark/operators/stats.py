@@ -40,12 +40,9 @@ def missing(df: DataFrame, c: str) -> Column:
     return _q(c).isNull()
 
 
-def missing_ratio(df: DataFrame, cols: list[str], max_missing: float = 0.8) -> list[dict]:
-    """Per column: ``feature, numeric, missing_ratio, kept``.
-
-    ``kept`` is numeric and a missing share strictly below ``max_missing``.
-    One aggregate over ``df``.
-    """
+def missing_cells(df: DataFrame, cols: list[str]) -> tuple[int, dict[str, int]]:
+    """Row count and, per column, the cells :func:`missing` flags; a few
+    aggregates over ``df``, one per group of columns."""
     counts: dict[str, int] = {}
     rows = 0
     for part in _chunks(cols) or [[]]:
@@ -53,6 +50,19 @@ def missing_ratio(df: DataFrame, cols: list[str], max_missing: float = 0.8) -> l
         row = df.agg(*aggs).collect()[0]
         rows = row["_rows"]
         counts.update({c: row[f"m{i}"] for i, c in enumerate(part)})
+    return rows, counts
+
+
+def missing_ratio(
+    df: DataFrame, cols: list[str], max_missing: float = 0.8, cells: tuple[int, dict[str, int]] | None = None
+) -> list[dict]:
+    """Per column: ``feature, numeric, missing_ratio, kept``.
+
+    ``kept`` is numeric and a missing share strictly below ``max_missing``.
+    ``cells``, the result of :func:`missing_cells` when already at hand,
+    saves the aggregates over ``df``.
+    """
+    rows, counts = cells if cells is not None else missing_cells(df, cols)
     out = []
     for c in cols:
         ratio = (counts[c] / rows) if rows else None

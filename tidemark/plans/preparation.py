@@ -52,10 +52,13 @@ def plan_features(
     """
     source = fit_on if fit_on is not None else panel
     cands = candidate_features(panel)
-    ratios = stats.missing_ratio(source, cands, max_missing)
+    cells = stats.missing_cells(source, cands)
+    ratios = stats.missing_ratio(source, cands, max_missing, cells=cells)
     kept = [r["feature"] for r in ratios if r["kept"]]
     medians = stats.approx_medians(source, kept) if approximate else stats.exact_medians(source, kept)
-    filled = stats.missing_counts(panel, kept)
+    # Kept columns are numeric, where a missing cell is exactly a cell the
+    # imputation fills, so whole-panel counts double as fill counts.
+    filled = {c: cells[1][c] for c in kept} if fit_on is None else stats.missing_counts(panel, kept)
     return FeaturePlan(ratios=ratios, features=kept, medians=medians, filled=filled)
 
 
