@@ -159,11 +159,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 )
 
     found = runs.select("part", "start", "keys", "ends", "payload").mapInArrow(run, "part int, key long, _start long, token_ids binary")
-    # One row per file part; parts follow each other in key order.
+    # One row per task that wrote; parts follow each other in key order.
     sizes = runs.groupBy("part").agg(F.sum(F.element_at("ends", -1)).alias("_ids"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("part", F.coalesce(F.sum("_ids").over(before), F.lit(0)).alias("_base"))
-    return found.join(bases, "part").select("key", (F.col("_base") + F.col("_start")).alias("start"), "token_ids")
+    return found.join(F.broadcast(bases), "part").select("key", (F.col("_base") + F.col("_start")).alias("start"), "token_ids")
 
 
 def token_file_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
