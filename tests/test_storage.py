@@ -4,15 +4,18 @@ round trips and incremental refresh."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_frames_match, table_root
-from tidemark.jobs import common, panel
-from tidemark.sources import bars
-from tidemark.sources.storage import materialized, upsert_by_key, write_by_symbol
+from tidemark.jobs import common, panel, prices, training
+from tidemark.operators import series
+from tidemark.sources import bars, storage
+from tidemark.sources.storage import materialized, read_partitioned, upsert_by_key, write_by_symbol
 from tidemark.sources.tables import Tables
 
 
@@ -36,15 +39,87 @@ def test_upsert_applies_later_deliveries_once(spark):
     base = spark.createDataFrame([("A", dt.date(2024, 1, 1), t1, 1.0, 10), ("A", dt.date(2024, 1, 2), t1, 2.0, 20)], schema)
     batch = spark.createDataFrame([("A", dt.date(2024, 1, 1), t0, 9.0, 90), ("A", dt.date(2024, 1, 2), t1, 2.0, 20), ("A", dt.date(2024, 1, 3), t1, None, 30)], schema)
     keys = ["symbol", "date"]
-    upsert_by_key(spark, base, table, keys, "fetched_at", ["close", "volume"], batch_id="0")
-    upsert_by_key(spark, batch, table, keys, "fetched_at", ["close", "volume"], batch_id="1")
+    upsert_by_key(spark, base, table, keys, "fetched_at", ["close", "volume"])
+    upsert_by_key(spark, batch, table, keys, "fetched_at", ["close", "volume"])
     once = sorted(tuple(r) for r in spark.read.parquet(table).select("date", "close", "volume").collect())
-    upsert_by_key(spark, batch, table, keys, "fetched_at", ["close", "volume"], batch_id="2")
+    upsert_by_key(spark, batch, table, keys, "fetched_at", ["close", "volume"])
     twice = sorted(tuple(r) for r in spark.read.parquet(table).select("date", "close", "volume").collect())
     assert once == twice
     assert once == [(dt.date(2024, 1, 1), 1.0, 10), (dt.date(2024, 1, 2), 2.0, 20), (dt.date(2024, 1, 3), None, 30)]
 
 
+def test_upserts_of_two_feeds_keep_every_row(spark):
+    table = fresh("store")
+    schema = "symbol string, date date, fetched_at timestamp, close double, volume long"
+    for symbol, day in (("A", 1), ("B", 1), ("A", 2), ("C", 3), ("A", 3)):
+        row = (symbol, dt.date(2024, 1, day), dt.datetime(2024, 2, day), float(day), day)
+        upsert_by_key(spark, spark.createDataFrame([row], schema), table, ["symbol", "date"], "fetched_at", ["close", "volume"])
+    stored = sorted((r.symbol, r.date.day) for r in spark.read.parquet(table).collect())
+    assert stored == [("A", 1), ("A", 2), ("A", 3), ("B", 1), ("C", 3)]
+
+
+def test_upsert_after_a_stop_restores_lost_partitions(spark, monkeypatch):
+    table = fresh("store")
+    schema = "symbol string, date date, fetched_at timestamp, close double, volume long"
+
+    def row(symbol, day):
+        return spark.createDataFrame([(symbol, dt.date(2024, 1, day), dt.datetime(2024, 2, day), 1.0, 1)], schema)
+
+    def upsert(batch):
+        upsert_by_key(spark, batch, table, ["symbol", "date"], "fetched_at", ["close", "volume"])
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "write_by_symbol", stop)
+        with pytest.raises(RuntimeError):
+            upsert(row("A", 1))
+    upsert(row("B", 2))
+    stored = read_partitioned(spark, table, schema=row("A", 1).schema)
+    assert sorted(r.symbol for r in stored.collect()) == ["A", "B"]
+
+
+def test_empty_and_missing_tables_read_as_empty(spark):
+    table = fresh("store")
+    empty = spark.createDataFrame([], "symbol string, date date, close double")
+    assert read_partitioned(spark, table, schema=empty.schema).count() == 0
+    write_by_symbol(empty, table)
+    assert read_partitioned(spark, table, schema=empty.schema).count() == 0
+
+
+@pytest.mark.parametrize("broadcasts", ["10m", "-1"])
+def test_stored_panel_has_one_file_for_each_symbol(spark, small_root, broadcasts):
+    path = fresh("panel")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    try:
+        panel.write_dataset(common.panel(spark, small_root)[0], path)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    files = [len(glob.glob(f"{folder}/*.parquet")) for folder in glob.glob(f"{path}/symbol=*")]
+    assert files and set(files) == {1}
+
+
+def test_price_refresh_keeps_symbols_it_has_no_bars_for(spark):
+    table = fresh("prices")
+    feed = "symbol string, trade_date date, close double, volume long, fetched_at timestamp"
+    for symbols in ("AB", "B"):
+        root = fresh("landed")
+        rows = [(s, dt.date(2024, 1, 2), float(len(symbols)), 5, dt.datetime(2024, 2, 1)) for s in symbols]
+        spark.createDataFrame(rows, feed).write.parquet(f"{root}/bar_feed.parquet")
+        spark.createDataFrame([("A",), ("B",)], "symbol string").write.parquet(f"{root}/constituents.parquet")
+        stored = prices.price_table(spark, root, table).collect()
+    assert sorted((r.symbol, r.close) for r in stored) == [("A", 2.0), ("B", 1.0)]
+
+
+def test_stored_panels_depend_on_the_settings(spark, small_root, monkeypatch):
+    key = training.panel_key(spark, small_root)
+    assert training.panel_key(spark, small_root) == key
+    monkeypatch.setattr(series, "HORIZON", 63)
+    assert training.panel_key(spark, small_root) != key
+
+
 def test_delivery_merge_reaches_the_full_refresh(spark, medium_root):
     t = Tables(spark, medium_root)
     universe = bars.read_universe(t.constituents)
@@ -52,8 +127,8 @@ def test_delivery_merge_reaches_the_full_refresh(spark, medium_root):
     table = fresh("store")
     write_by_symbol(bars.refresh_prices(t.bar_feed.where(F.col("fetched_at") < at), universe, keep_version=True), table)
     batch = bars.refresh_prices(t.bar_feed.where(F.col("fetched_at") >= at), universe, keep_version=True)
-    for batch_id in ("a", "b"):
-        upsert_by_key(spark, batch, table, ["symbol", "date"], "fetched_at", ["close", "volume"], batch_id=batch_id)
+    for _ in range(2):
+        upsert_by_key(spark, batch, table, ["symbol", "date"], "fetched_at", ["close", "volume"])
     stored = spark.read.parquet(table).select("symbol", "date", "close", "volume")
     assert_frames_match(stored, common.prices(spark, medium_root).toPandas(), key=["symbol", "date"])
 

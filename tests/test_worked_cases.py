@@ -180,10 +180,23 @@ def test_split_matches_a_global_row_number(spark):
 
 
 def test_exact_median_recovers_when_every_bracket_misses(spark, monkeypatch):
-    # A stand-in sketch that always brackets the smallest value, so each
-    # widened bracket misses the middle ranks and every retry level runs.
+    # A stand-in sketch that always brackets the smallest value, so the
+    # middle ranks lie outside of every bracket.
+    monkeypatch.setattr(stats, "MAX_COLLECTED", 980)
     monkeypatch.setattr(stats.F, "percentile_approx", lambda col, levels, accuracy: F.array(*[F.min(col)] * len(levels)))
     values = [float((i * 31) % 97) for i in range(1001)]
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(3)
     ordered = sorted(values)
-    assert stats.exact_medians(df, ["v"]) == {"v": (ordered[500] + ordered[500]) / 2}
+    assert stats.exact_medians(df, ["v"]) == {"v": ordered[500]}
+
+
+def test_exact_median_of_ties_collects_few_values(spark, monkeypatch):
+    monkeypatch.setattr(stats, "MAX_COLLECTED", 50)
+    collected = []
+    collect_list = stats.F.collect_list
+    monkeypatch.setattr(stats.F, "collect_list", lambda c: collected.append(c) or collect_list(c))
+    rows = [(5.0 if i % 10 < 6 else float(i), float(i), 1.0 if i < 2000 else 2.0) for i in range(4000)]
+    df = spark.createDataFrame(rows, "tied double, spread double, halves double").repartition(4)
+    medians = stats.exact_medians(df, ["tied", "halves"])
+    assert medians == {"tied": 5.0, "halves": 1.5} and not collected
+    assert stats.exact_medians(df, ["spread"]) == {"spread": 1999.5}

@@ -11,7 +11,7 @@ from tidemark.operators.asof import asof_join
 from tidemark.sources import financial_files as ff
 from tidemark.sources import statements as st
 from tidemark.sources.bars import read_universe
-from tidemark.sources.storage import fresh_path, write_by_symbol
+from tidemark.sources.storage import fresh_path, standing_path, write_by_symbol
 from tidemark.sources.tables import Tables
 
 
@@ -26,16 +26,20 @@ def _metric_list(financials: DataFrame) -> list[str]:
     return sorted(r["metric"] for r in financials.select("metric").distinct().collect())
 
 
-def build_financials(spark: SparkSession, root: str) -> DataFrame:
+def build_financials(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Combine each member's three statements into one record per quarter.
 
-    Stores the wide record (one column per line item, ``sector`` last)
-    partitioned by symbol, so a rerun replaces only the symbols it
-    refreshed, and returns the long form.
+    Returns the long form.  The wide record (one column per line item,
+    ``sector`` last) goes to a table partitioned by symbol that stands from
+    run to run, one for each landed folder unless ``table`` names another; a
+    run replaces only the symbols that it refreshed.  The long form is
+    computed once and stored; the line items and the wide record come from it.
     """
-    financials = _financials(spark, root)
+    folder = fresh_path(spark, "financials")
+    _financials(spark, root).write.parquet(folder)
+    financials = spark.read.parquet(folder)
     wide = st.pivot_metrics(financials, _metric_list(financials))
-    write_by_symbol(wide, fresh_path(spark, "financials"), order_by=("report_date",))
+    write_by_symbol(wide, table or standing_path(spark, "financials", root), order_by=("report_date",))
     return financials
 
 

@@ -38,14 +38,14 @@ def write_dataset(panel: DataFrame, path: str, has_rows: bool = True) -> bool:
     """Write the panel partitioned by symbol; write nothing when no symbol
     qualifies (``has_rows`` false).
 
-    The panel leaves its windows clustered by symbol and sorted by date, so
-    the write needs no further shuffle or sort.  Rewriting after a stopped
-    build replaces the same symbol partitions, never duplicating rows.
+    Rows are clustered by symbol whichever way Spark joined the panel, so each
+    symbol gets one file.  Rewriting after a stopped build replaces the same
+    symbol partitions, never duplicating rows.
     Returns whether anything was written.
     """
     if not has_rows:
         return False
-    write_by_symbol(panel, path, order_by=("date",), cluster=False)
+    write_by_symbol(panel, path, order_by=("date",))
     return True
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.jobs import common
 from tidemark.sources import bars
 from tidemark.sources.profiles import latest_profiles
-from tidemark.sources.storage import fresh_path, read_partitioned, upsert_by_key, write_by_symbol
+from tidemark.sources.storage import fresh_path, read_partitioned, standing_path, upsert_by_key, write_by_symbol
 from tidemark.sources.tables import Tables
 
 # Deliveries fetched at or after this instant form the incoming batch of the
@@ -17,6 +17,7 @@ from tidemark.sources.tables import Tables
 DELIVERY_CUTOFF = "2026-01-30 00:00:00+00:00"
 
 PRICE_COLUMNS = ["symbol", "date", "close", "volume"]
+PRICE_SCHEMA = "symbol string, date date, close double, volume long"
 
 
 def read_universe_job(spark: SparkSession, root: str) -> DataFrame:
@@ -24,11 +25,17 @@ def read_universe_job(spark: SparkSession, root: str) -> DataFrame:
     return bars.read_universe(Tables(spark, root).constituents)
 
 
-def price_table(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the per-symbol price table and return its stored rows."""
-    path = fresh_path(spark, "prices")
+def price_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Refresh the per-symbol price table and return its rows of current members.
+
+    The table stands from run to run, one for each landed folder unless
+    ``table`` names another.  A run replaces the symbols that it has bars for
+    and keeps all others.
+    """
+    path = table or standing_path(spark, "prices", root)
     write_by_symbol(common.prices(spark, root), path, order_by=("date",))
-    return read_partitioned(spark, path).select(*PRICE_COLUMNS)
+    universe = bars.read_universe(Tables(spark, root).constituents).select("symbol")
+    return read_partitioned(spark, path, schema=PRICE_SCHEMA).join(universe, "symbol", "left_semi").select(*PRICE_COLUMNS)
 
 
 def assert_unique_dates(df: DataFrame) -> None:
@@ -104,7 +111,7 @@ def merge_price_delivery(spark: SparkSession, root: str, cutoff: str = DELIVERY_
 
     table = fresh_path(spark, "price_store")
     write_by_symbol(before, table)
-    upsert_by_key(spark, batch, table, ["symbol", "date"], "fetched_at", ["close", "volume"], batch_id="delivery")
+    upsert_by_key(spark, batch, table, ["symbol", "date"], "fetched_at", ["close", "volume"])
     return delivery_counts(before, batch)
 
 

@@ -11,6 +11,7 @@ same saved model instead of fitting again.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import asdict, dataclass
 
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 
 from tidemark.jobs import common
 from tidemark.ml import classifier as clf
-from tidemark.operators import stats
+from tidemark.operators import series, stats
 from tidemark.operators.splits import TRAIN, chronological_split, ordered_split
+from tidemark.plans import preparation
 from tidemark.plans.dataset import DATASET_COLUMNS, build_panel
 from tidemark.plans.preparation import FeaturePlan, plan_features, train_rows, training_matrix
 from tidemark.jobs.panel import write_dataset
+from tidemark.sources import bars
 from tidemark.sources.storage import fresh_path, input_fingerprint, materialized, read_partitioned, stored_version
 from tidemark.sources.tables import table_path
 
@@ -32,8 +35,16 @@ PANEL_INPUTS = ("bar_feed", "constituents", "financial_files")
 OUTCOME_COLUMNS = ("bench_return", "known")
 
 
+# Raised whenever the stored panel, plan or model would come out differently.
+FORMAT = 2
+
+
 def panel_key(spark: SparkSession, root: str) -> str:
-    return input_fingerprint(spark, [table_path(root, t) for t in PANEL_INPUTS])
+    """What a stored panel and its feature plan depend on: the input files,
+    the settings that shape them, and the format's version."""
+    settings = (FORMAT, series.HORIZON, series.LOOKBACKS, series.VOLATILITY_ROWS, preparation.MAX_MISSING, bars.HISTORY_START)
+    digest = hashlib.sha1(repr(settings).encode()).hexdigest()[:8]
+    return f"{input_fingerprint(spark, [table_path(root, t) for t in PANEL_INPUTS])}-{digest}"
 
 
 def panel_store(spark: SparkSession, root: str, inputs: common.PanelInputs | None = None) -> str:
@@ -136,7 +147,7 @@ def trained_model(spark: SparkSession, root: str, variant: str = "ordered", tree
         model = clf.train_classifier(train_rows(prepared.matrix), prepared.plan.features, trees=trees)
         clf.save_model(model, path)
 
-    key = f"{panel_key(spark, root)}-{variant}-t{trees}-d{clf.DEPTH}-s{clf.SEED}"
+    key = f"{panel_key(spark, root)}-{variant}-t{trees}-d{clf.DEPTH}-r{clf.RATE}-{clf.SUBSAMPLE}-{clf.COLSAMPLE}-s{clf.SEED}"
     model = clf.load_model(materialized(spark, "model", key, write))
     return model, prepared
 

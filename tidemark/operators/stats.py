@@ -15,6 +15,8 @@ from tidemark.functions import finite_or_null
 
 # Rank accuracy of the approximate quantile sketch: rank error <= n / ACCURACY.
 ACCURACY = 10_000
+# Values of one column that an exact median may collect.
+MAX_COLLECTED = 10_000
 # Columns per aggregate pass.  A wider aggregate outgrows generated-code
 # limits and runs interpreted; Parquet reads only each pass's columns, so
 # several narrow passes cost no more input than one wide pass.
@@ -82,59 +84,59 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     """Exact median of each column's finite values (an even count averages
     the two middle values); None for a column with no value.
 
-    Computed without holding a whole column in one task: a quantile sketch
-    first brackets the median ranks, then a second pass counts the values
-    below the bracket and sorts only the values inside it (about
-    ``4 n / ACCURACY`` of them).  If the sketch's bracket misses the middle
-    ranks, the next pass takes the 8 times and then 64 times wider bracket
-    read from the same sketch; only after those does it fall back to the
-    whole column.
+    A quantile sketch gives two bounds around each middle rank, and counting
+    tells how many values lie below, at, between and above them.  A rank that
+    falls on a bound is found, however many values tie there.  Otherwise the
+    part that holds it is sketched again, until at most ``MAX_COLLECTED``
+    values lie in it; only those are collected.
     """
+    vals = [finite_or_null(_q(c).cast("double")) for c in cols]
     if not cols:
         return {}
-    vals = {c: finite_or_null(_q(c).cast("double")) for c in cols}
-    widths = [2.0 / ACCURACY * f for f in (1, 8, 64)]
-    levels = [p for w in widths for p in (max(0.0, 0.5 - w), min(1.0, 0.5 + w))]
-    first = df.agg(
-        *[F.count(v).alias(f"n{i}") for i, v in enumerate(vals.values())],
-        *[F.percentile_approx(v, levels, ACCURACY).alias(f"b{i}") for i, v in enumerate(vals.values())],
-    ).collect()[0]
-
-    def bounds(i: int, level: int) -> tuple[float | None, float | None]:
-        b = first[f"b{i}"]
-        if level >= len(widths) or b is None:
-            return None, None
-        return b[2 * level], b[2 * level + 1]
-
-    result: dict[str, float | None] = {}
-    pending = {i: 0 for i in range(len(cols))}
-    while pending:
+    counts = df.agg(*[F.count(v).alias(f"n{i}") for i, v in enumerate(vals)]).first()
+    found: dict[tuple[int, int], float] = {}
+    # For each column and middle rank: the open interval that holds it, the
+    # number of values below the interval, and the number within.
+    open_ranks = {(i, r): (None, None, 0, n) for i, n in enumerate(counts) if n for r in {(n - 1) // 2, n // 2}}
+
+    def within(i: int, lo: float | None, hi: float | None) -> Column:
+        v = vals[i]
+        return v.isNotNull() & (F.lit(True) if lo is None else v > lo) & (F.lit(True) if hi is None else v < hi)
+
+    while open_ranks:
+        small = {(i, lo, hi) for (i, _), (lo, hi, _, n) in open_ranks.items() if n <= MAX_COLLECTED}
+        large = {k: s for k, s in open_ranks.items() if s[3] > MAX_COLLECTED}
+        aggs = [F.sort_array(F.collect_list(F.when(within(i, lo, hi), vals[i]))) for i, lo, hi in small]
+        for (i, r), (lo, hi, below, n) in large.items():
+            middle, width = (r - below) / n, 2.0 / ACCURACY
+            levels = [max(0.0, middle - width), min(1.0, middle + width)]
+            aggs.append(F.percentile_approx(F.when(within(i, lo, hi), vals[i]), levels, ACCURACY))
+        row = df.agg(*[a.alias(f"a{k}") for k, a in enumerate(aggs)]).first()
+        bands = dict(zip(small, row))
+        bounds = dict(zip(large, row[len(small) :]))
+        for (i, r), (lo, hi, below, _) in open_ranks.items():
+            if (i, lo, hi) in bands:
+                found[i, r] = bands[i, lo, hi][r - below]
+        open_ranks = {}
+        if not large:
+            break
         aggs = []
-        for i, level in pending.items():
-            v = list(vals.values())[i]
-            lo, hi = bounds(i, level)
-            in_band = F.lit(True)
-            below = F.lit(False)
-            if lo is not None:
-                in_band = (v >= F.lit(lo)) & (v <= F.lit(hi))
-                below = v < F.lit(lo)
-            aggs.append(F.count_if(v.isNotNull() & below).alias(f"below{i}"))
-            aggs.append(F.array_sort(F.collect_list(F.when(in_band, v))).alias(f"band{i}"))
-        row = df.agg(*aggs).collect()[0]
-        retry = {}
-        for i in pending:
-            n = first[f"n{i}"]
-            if not n:
-                result[cols[i]] = None
-                continue
-            below, band = row[f"below{i}"], row[f"band{i}"]
-            r1, r2 = (n - 1) // 2 - below, n // 2 - below
-            if r1 < 0 or r2 >= len(band):
-                retry[i] = pending[i] + 1
-                continue
-            result[cols[i]] = (band[r1] + band[r2]) / 2.0
-        pending = retry
-    return result
+        for (i, r), (lo, hi, _, _) in large.items():
+            a, b = bounds[i, r]
+            v, inside = vals[i], within(i, lo, hi)
+            aggs += [F.count_if(inside & part) for part in (v < a, v == a, (v > a) & (v < b), (v == b) & (v > a), v > b)]
+        row = df.agg(*[a.alias(f"a{k}") for k, a in enumerate(aggs)]).first()
+        for k, ((i, r), (lo, hi, below, _)) in enumerate(large.items()):
+            a, b = bounds[i, r]
+            for n, part in zip(row[5 * k : 5 * k + 5], ((lo, a), a, (a, b), b, (b, hi))):
+                if r < below + n:
+                    if isinstance(part, tuple):
+                        open_ranks[i, r] = (*part, below, n)
+                    else:
+                        found[i, r] = part
+                    break
+                below += n
+    return {c: (found[i, (n - 1) // 2] + found[i, n // 2]) / 2.0 if (n := counts[i]) else None for i, c in enumerate(cols)}
 
 
 def approx_medians(df: DataFrame, cols: list[str], accuracy: int = ACCURACY) -> dict[str, float | None]:
@@ -159,12 +161,15 @@ def missing_counts(df: DataFrame, cols: list[str]) -> dict[str, int]:
 def impute(df: DataFrame, fills: dict[str, float | None], default: float | None = None) -> DataFrame:
     """Non-finite values become null, then nulls take the column's fill value
     (``default`` when the fill is None).  Columns come back as doubles."""
-    out = df
-    for c, value in fills.items():
-        fill = value if value is not None else default
+    columns = []
+    for c in df.columns:
+        if c not in fills:
+            columns.append(_q(c))
+            continue
+        fill = fills[c] if fills[c] is not None else default
         cleaned = finite_or_null(_q(c).cast("double"))
-        out = out.withColumn(c, F.coalesce(cleaned, F.lit(fill).cast("double")) if fill is not None else cleaned)
-    return out
+        columns.append((cleaned if fill is None else F.coalesce(cleaned, F.lit(fill).cast("double"))).alias(c))
+    return df.select(*columns)
 
 
 def stats_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

@@ -106,26 +106,11 @@ def build_panel(
     labelled = add_labels(featured, horizon, unknown)
     metric_cols = [F.col(f"`{m}`") for m in metrics]
     if metrics:
-        payload = bounded_broadcast(reports.select("symbol", "report_date", *metric_cols), row_bytes=16 + 8 * len(metrics))
+        payload = reports.select("symbol", "report_date", *metric_cols)
         labelled = labelled.join(payload, ["symbol", "report_date"], "left")
     return labelled.select(*DATASET_COLUMNS, *metric_cols, *extra)
 
 
-# Largest table broadcast to every task, in bytes.
-BROADCAST_LIMIT = 64 * 1024 * 1024
-
-
-def bounded_broadcast(df: DataFrame, row_bytes: int, limit: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast when its measured size fits ``limit``.
-
-    The size is counted, not estimated: rows times ``row_bytes``.  A larger
-    table is returned unmarked and Spark joins it with a shuffle.
-    """
-    if df.count() * row_bytes <= (BROADCAST_LIMIT if limit is None else limit):
-        return F.broadcast(df)
-    return df
-
-
 def known_outcomes(panel: DataFrame) -> DataFrame:
     """Rows whose outcome is known: both forward returns are non-null."""
     return panel.where(F.col("future_return").isNotNull() & F.col("bench_return").isNotNull())

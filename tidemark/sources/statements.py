@@ -35,8 +35,10 @@ CORE_METRICS = {
 
 
 def latest_cells(statement_lines: DataFrame, universe: DataFrame) -> DataFrame:
-    """Universe members' cells, the latest fetch per cell (a null value included)."""
-    lines = statement_lines.repartition("symbol").join(universe.select("symbol"), "symbol", "left_semi")
+    """Universe members' cells, the latest fetch per cell (a null value included).
+
+    Repeated fetches collapse within each task before rows are shuffled."""
+    lines = statement_lines.join(universe.select("symbol"), "symbol", "left_semi")
     return latest_by_key(lines, CELL_KEYS, "fetched_at", ["value"])
 
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 WORK_SUBDIR = "tidemark"
 
@@ -48,18 +48,16 @@ def write_by_symbol(
     order_by: tuple[str, ...] = ("date",),
     fmt: str = "parquet",
     partition_col: str = "symbol",
-    cluster: bool = True,
 ) -> None:
     """Write one partition folder per symbol, rows in ``order_by`` order.
 
     Existing symbols that ``df`` does not hold are kept; symbols it holds are
-    replaced.  With ``cluster`` the rows are first shuffled by symbol so each
-    task writes whole symbols and files stay few; pass ``cluster=False`` for
-    input that a per-symbol window already clustered.
+    replaced.  Rows are first shuffled by symbol, so each task writes whole
+    symbols and files stay few.
     """
-    clustered = df.repartition(partition_col) if cluster else df
     (
-        clustered.sortWithinPartitions(partition_col, *order_by)
+        df.repartition(partition_col)
+        .sortWithinPartitions(partition_col, *order_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", "true")
@@ -69,30 +67,15 @@ def write_by_symbol(
     )
 
 
-def read_by_symbol(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    return reader.load(path)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """A symbol-partitioned table, or None when nothing was written there yet."""
-    if not path_exists(spark, path):
-        return None
-    try:
-        return read_partitioned(spark, path)
-    except AnalysisException:
-        return None
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
+    return bool(fs.exists(jpath))
 
 
 def version_key(df: DataFrame, version: str, payload: list[str]) -> Column:
@@ -131,6 +114,56 @@ def latest_by_key(df: DataFrame, keys: list[str], version: str, payload: list[st
     )
 
 
+def standing_path(spark: SparkSession, name: str, root: str) -> str:
+    """The folder below the work root of a table that runs over the landed
+    folder ``root`` keep up to date."""
+    return f"{work_root(spark)}/{WORK_SUBDIR}/standing/{name}-{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def staged_copies(spark: SparkSession, staging: str) -> list[str]:
+    """Completed copies in a staging folder: what stopped runs left behind."""
+    jpath, fs = _fs(spark, staging)
+    if not fs.exists(jpath):
+        return []
+    folders = [st.getPath().toString() for st in fs.listStatus(jpath)]
+    return sorted(f for f in folders if path_exists(spark, f"{f}/_SUCCESS"))
+
+
+def merge_partitions(
+    spark: SparkSession,
+    batch: DataFrame,
+    table: str,
+    merge: Callable[[DataFrame], DataFrame],
+    partition_col: str = "symbol",
+    order_by: tuple[str, ...] = ("date",),
+) -> DataFrame:
+    """Merge ``batch`` into the partitioned table at ``table``; return the
+    rewritten partitions as the table holds them.
+
+    ``merge`` reduces stored and new rows, which have the batch's columns, to
+    the rows to store.  It must give the same result however often and in
+    whatever order a batch is applied.  Only partitions that the batch
+    touches are read and rewritten.
+
+    The merged partitions are first written to a staging folder and removed
+    from there once the table holds them.  If a run stops while it replaces
+    partitions, its staged copy stays, and the next merge, whatever its
+    batch, takes it in together with the stored rows.
+    """
+    staging = f"{table.rstrip('/')}/_staging"
+    for copy in staged_copies(spark, staging):
+        batch = batch.unionByName(spark.read.schema(batch.schema).parquet(copy))
+    touched = batch.select(partition_col).distinct()
+    # Partition pruning: only the touched symbols are scanned.
+    current = read_partitioned(spark, table, partition_col, schema=batch.schema).select(*batch.columns)
+    own = f"{staging}/{uuid.uuid4().hex}"
+    merge(current.join(touched, partition_col, "left_semi").unionByName(batch)).write.parquet(own)
+    write_by_symbol(spark.read.schema(batch.schema).parquet(own), table, order_by=order_by, partition_col=partition_col)
+    jpath, fs = _fs(spark, own)
+    fs.delete(jpath, True)
+    return read_partitioned(spark, table, partition_col, schema=batch.schema).join(touched, partition_col, "left_semi").select(*batch.columns)
+
+
 def upsert_by_key(
     spark: SparkSession,
     batch: DataFrame,
@@ -138,43 +171,20 @@ def upsert_by_key(
     keys: list[str],
     version: str,
     payload: list[str],
-    batch_id: str,
     partition_col: str = "symbol",
     order_by: tuple[str, ...] = ("date",),
 ) -> None:
-    """Merge ``batch`` into the partitioned table at ``table``.
-
-    A row replaces the stored row of its key when its ``version`` is later
-    (ties broken by payload, as in :func:`latest_by_key`).  Only partitions
-    that the batch touches are read and rewritten.
-
-    The merge is a max over versions, so applying a batch twice changes
-    nothing.  The merged partitions are first written to a staging folder
-    named by ``batch_id``; if a run stops while replacing partitions, the
-    rerun of the same batch reuses the completed staging copy instead of
-    re-reading half-replaced partitions.
-    """
-    staging = f"{table.rstrip('/')}/_staging/batch={batch_id}"
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
-        cols = [*keys, version, *payload]
-        batch = batch.select(*cols)
-        touched = batch.select(partition_col).distinct()
-        current = read_if_exists(spark, table)
-        if current is not None:
-            # Partition pruning: only the touched symbols are scanned.
-            merged_input = current.select(*cols).join(touched, partition_col, "left_semi").unionByName(batch)
-        else:
-            merged_input = batch
-        merged = latest_by_key(merged_input, keys, version, payload)
-        merged.write.mode("overwrite").parquet(staging)
-    write_by_symbol(spark.read.parquet(staging), table, order_by=order_by, partition_col=partition_col)
-
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Merge ``batch`` into the partitioned table at ``table`` (see
+    :func:`merge_partitions`): a row replaces the stored row of its key when
+    its ``version`` is later, ties broken by payload as in :func:`latest_by_key`."""
+    merge_partitions(
+        spark,
+        batch.select(*keys, version, *payload),
+        table,
+        lambda rows: latest_by_key(rows, keys, version, payload).select(*keys, version, *payload),
+        partition_col,
+        order_by,
+    )
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -239,12 +249,22 @@ def materialized(spark: SparkSession, kind: str, key: str, write) -> str:
     return path
 
 
-def read_partitioned(spark: SparkSession, path: str, partition_col: str = "symbol", merge_schema: bool = False) -> DataFrame:
+def read_partitioned(
+    spark: SparkSession, path: str, partition_col: str = "symbol", merge_schema: bool = False, schema: StructType | str | None = None
+) -> DataFrame:
     """Read a table partitioned by ``partition_col``, keeping that column a
     string (partition discovery would otherwise turn an all-digit ticker
-    into a number)."""
+    into a number).
+
+    With ``schema`` a table that holds no files yet, or whose folder does not
+    exist, reads as empty; otherwise the schema is taken from the files.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
-    inferred = reader.parquet(path).schema
+    inferred = schema if schema is not None else reader.parquet(path).schema
     fields = [
         StructField(f.name, StringType(), True) if f.name == partition_col else f
         for f in inferred.fields

@@ -71,5 +71,8 @@ def track_latest_features(
     return run_until_caught_up(stream, handler, checkpoint)
 
 
+SNAPSHOT_SCHEMA = "symbol string, date date, close double, volume long, report_date date, " + ", ".join(f"{c} double" for c in FEATURE_COLUMNS)
+
+
 def stored_snapshot(spark: SparkSession, snapshot_table: str) -> DataFrame:
-    return read_partitioned(spark, snapshot_table).where(F.col("close").isNotNull()).select(*SNAPSHOT_COLUMNS)
+    return read_partitioned(spark, snapshot_table, schema=SNAPSHOT_SCHEMA).where(F.col("close").isNotNull()).select(*SNAPSHOT_COLUMNS)

@@ -7,31 +7,20 @@ strictly before ``F``.  For each late session the report gives the newest
 session seen before it and how many seen sessions lie after it.
 
 First arrivals are a min-aggregate (map-side combined, so the benchmark's
-repeated deliveries collapse per task); the late test is a sweep over one
-symbol's first arrivals in arrival order, run per symbol with
-``applyInPandas``.  A symbol holds at most one entry per session date, so a
-group is bounded by the trading calendar.
+repeated deliveries collapse per task).  A symbol holds at most one entry per
+session date, so its window is bounded by the trading calendar.
 """
 
 from __future__ import annotations
 
-import sys
-from bisect import bisect_right, insort
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.sources.storage import path_exists, read_partitioned, write_by_symbol
+from tidemark.sources.storage import merge_partitions, read_partitioned, write_by_symbol
 from tidemark.streaming.ingest import read_landing, run_until_caught_up
 
-LATE_SCHEMA = "symbol string, day int, arrived long, newest_day int, lag_sessions long"
-
-# The per-symbol sweep runs in Python workers; ship its code with the task
-# so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+LATE_SCHEMA = "symbol string, trade_date date, fetched_at timestamp, newest_seen date, lag_sessions long"
 
 
 def first_arrivals(bars: DataFrame) -> DataFrame:
@@ -43,39 +32,20 @@ def first_arrivals(bars: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One symbol's first arrivals, in arrival order, against the sessions
-    seen strictly before each arrival instant."""
-    pdf = pdf.sort_values(["arrived", "day"], kind="stable")
-    seen: list[int] = []
-    out = []
-    symbol = pdf["symbol"].iloc[0]
-    for arrived, group in pdf.groupby("arrived", sort=True):
-        days = group["day"].tolist()
-        if seen:
-            newest = seen[-1]
-            for d in days:
-                if newest > d:
-                    out.append((symbol, d, arrived, newest, len(seen) - bisect_right(seen, d)))
-        for d in days:
-            insort(seen, d)
-    return pd.DataFrame(out, columns=["symbol", "day", "arrived", "newest_day", "lag_sessions"])
-
-
 def late_sessions(arrivals: DataFrame) -> DataFrame:
-    """Late sessions from first arrivals (``symbol, trade_date, first_fetched_at``)."""
-    keyed = arrivals.select(
-        "symbol",
-        F.unix_date("trade_date").alias("day"),
-        F.unix_micros("first_fetched_at").alias("arrived"),
-    )
-    late = keyed.groupBy("symbol").applyInPandas(_sweep, LATE_SCHEMA)
-    return late.select(
-        "symbol",
-        F.date_from_unix_date("day").alias("trade_date"),
-        F.timestamp_micros("arrived").alias("fetched_at"),
-        F.date_from_unix_date("newest_day").alias("newest_seen"),
-        "lag_sessions",
+    """Late sessions from first arrivals (``symbol, trade_date, first_fetched_at``).
+
+    A session is late if a newer one of its symbol arrived at an earlier
+    instant.  Only the late ones are then joined with their symbol's
+    arrivals, to count the newer sessions that were seen before them.
+    """
+    arrived = F.unix_micros("first_fetched_at")
+    earlier = Window.partitionBy("symbol").orderBy(arrived).rangeBetween(Window.unboundedPreceding, -1)
+    late = arrivals.withColumn("newest_seen", F.max("trade_date").over(earlier)).where("newest_seen > trade_date")
+    seen = arrivals.select("symbol", F.col("trade_date").alias("_day"), F.col("first_fetched_at").alias("_at"))
+    newer = late.join(seen, "symbol").where("_at < first_fetched_at and _day > trade_date")
+    return newer.groupBy("symbol", "trade_date", F.col("first_fetched_at").alias("fetched_at"), "newest_seen").agg(
+        F.count("*").alias("lag_sessions")
     )
 
 
@@ -93,16 +63,11 @@ def late_tracker(spark: SparkSession, arrivals_table: str, late_table: str, appl
             apply_prices(batch, batch_id)
         fresh = first_arrivals(batch)
         touched = fresh.select("symbol").distinct()
-        stored = read_partitioned(spark, arrivals_table) if path_exists(spark, arrivals_table) else None
-        merged_input = fresh
-        if stored is not None:
-            merged_input = stored.join(touched, "symbol", "left_semi").unionByName(fresh)
-        merged = merged_input.groupBy("symbol", "trade_date").agg(F.min("first_fetched_at").alias("first_fetched_at"))
-        staging = f"{arrivals_table.rstrip('/')}/_staging/batch={batch_id}"
-        if not path_exists(spark, f"{staging}/_SUCCESS"):
-            merged.write.mode("overwrite").parquet(staging)
-        merged = spark.read.parquet(staging)
-        write_by_symbol(merged, arrivals_table, order_by=("trade_date",))
+
+        def earliest(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("symbol", "trade_date").agg(F.min("first_fetched_at").alias("first_fetched_at"))
+
+        merged = merge_partitions(spark, fresh, arrivals_table, earliest, order_by=("trade_date",))
         late = late_sessions(merged)
         # Every touched symbol gets a partition, so a symbol whose sessions
         # are no longer late is cleared too; the marker rows are filtered on read.
@@ -135,7 +100,7 @@ def track_late_bars(
 
 def stored_late_sessions(spark: SparkSession, late_table: str) -> DataFrame:
     return (
-        read_partitioned(spark, late_table)
+        read_partitioned(spark, late_table, schema=LATE_SCHEMA)
         .where(F.col("trade_date").isNotNull())
         .select("symbol", "trade_date", "fetched_at", "newest_seen", "lag_sessions")
     )
