@@ -23,6 +23,7 @@ from tidemark.plans.dataset import (
     known_outcomes,
 )
 from tidemark.sources.bars import BENCHMARK_SYMBOL
+from tidemark.sources.csv_tables import read_csv, write_csv
 from tidemark.sources.financial_files import wide_reports
 from tidemark.sources.storage import fresh_path, read_partitioned, write_by_symbol
 from tidemark.sources.tables import Tables
@@ -202,6 +203,19 @@ def dataset_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def dataset_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the panel as CSV with a header and return what reads back.
+
+    Nothing is written when no symbol qualifies."""
+    panel, inputs = common.panel_with_inputs(spark, root)
+    if not inputs.has_candidates:
+        return panel
+    path = fresh_path(spark, "dataset_csv")
+    write_csv(panel, path)
+    types = {f.name: f.dataType.simpleString() for f in panel.schema.fields if f.name in DATASET_COLUMNS or f.name in inputs.metrics}
+    return read_csv(spark, path, types)
+
+
 # Deliveries fetched before this instant built the stored panel that the
 # incremental refresh brings up to date.
 REFRESH_CUTOFF = "2026-01-30 00:00:00+00:00"
