@@ -1,8 +1,9 @@
 """Link documents whose sets of word n-grams are nearly equal.
 
 Equal sets are joined first, so each distinct set is looked at once.  Sets that
-may be similar are brought together by hashes of their lowest n-grams; each
-such block then goes through a prefix tree.  The tree holds the block's sets,
+may be similar are brought together by hashes of their lowest n-grams, and by
+counts that bound how much two sets can share; each such block then goes
+through a prefix tree.  The tree holds the block's sets,
 most frequent n-gram first, so that similar sets share long paths.  A set is
 compared with all others by walking down: the overlap with a path counts for
 every set below it, and a branch is left as soon as the n-grams that remain
@@ -30,8 +31,11 @@ PERCENT = 90
 # threshold share none of the 25 keys once in some 10**9 cases.
 RANGES, RANGES_IN_KEY = 125, 5
 BOUNDS = (np.arange(RANGES, dtype=np.uint64) * np.uint64(2**64 // RANGES)).astype(np.uint64)
-# Blocks above this size are divided.
+# Sets are counted in so many classes of hashes, up to 255 each.
+CLASSES = 128
+# Blocks above this size are divided; so many of their rows join every part.
 BLOCK_ROWS = 200
+KEY_ROWS = 1_000
 PILOTS = 20
 
 
@@ -69,6 +73,44 @@ def block_keys(held: np.ndarray) -> list[int]:
     return np.unique(keys).view(np.int64).tolist()
 
 
+def class_counts(held: np.ndarray) -> bytes:
+    """How many n-grams a set has in each class of hashes."""
+    counts = np.bincount((held >> np.uint64(57)).astype(np.int64), minlength=CLASSES)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def near_sets(sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each set the first one that a chain of possible links leads to.
+
+    Sets at the threshold differ by a nineteenth of their joint size at most,
+    and their counts by no more than that.  Each set found is compared with
+    those not found yet, which are few among near copies.
+    """
+    first, left = np.arange(len(sizes)), np.arange(len(sizes))
+    while len(left):
+        start, left = left[0], left[1:]
+        queue = [start]
+        while queue and len(left):
+            row = queue.pop()
+            apart = np.abs(counts[left] - counts[row]).sum(axis=1)
+            near = apart * (100 + PERCENT) <= (100 - PERCENT) * (sizes[left] + sizes[row])
+            first[left[near]] = start
+            queue.extend(left[near].tolist())
+            left = left[~near]
+    return first
+
+
+def near_pairs(frame: pd.DataFrame) -> pd.DataFrame:
+    """Links between sets of one key and part that may be similar."""
+    found = []
+    for _, own in frame.groupby(["k", "part"], sort=False):
+        counts = np.frombuffer(b"".join(own["counts"]), dtype=np.uint8).reshape(-1, CLASSES).astype(np.int16)
+        nodes = own["node"].to_numpy()
+        found.append(np.stack([nodes, nodes[near_sets(own["n_shingles"].to_numpy(), counts)]]))
+    a, b = np.concatenate(found, axis=1)
+    return pd.DataFrame({"a": a, "b": b})[a != b].drop_duplicates()
+
+
 class Node:
     """A stretch of n-grams that all sets below share."""
 
@@ -162,11 +204,16 @@ def link_rows(rows: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between similar sets of each ``block`` and ``part``."""
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        nodes = frame["node"].to_numpy()
-        firsts = link_block([np.frombuffer(s, dtype=np.uint64) for s in frame["held"]])
-        return pd.DataFrame({"a": nodes, "b": nodes[firsts]}).query("a != b")
+        found = []
+        for _, own in frame.groupby(["block", "part"], sort=False):
+            nodes = own["node"].to_numpy()
+            found.append(np.stack([nodes, nodes[link_block([np.frombuffer(s, dtype=np.uint64) for s in own["held"]])]]))
+        a, b = np.concatenate(found, axis=1)
+        return pd.DataFrame({"a": a, "b": b})[a != b]
 
-    return rows.select("block", "part", "node", "held").groupBy("block", "part").applyInPandas(run, "a long, b long")
+    tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bundle = F.pmod(F.xxhash64("block", "part"), F.lit(tasks)).alias("bundle")
+    return rows.select("block", "part", "node", "held", bundle).groupBy("bundle").applyInPandas(run, "a long, b long")
 
 
 def similar_sets(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -180,13 +227,14 @@ def similar_sets(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     def make():
         def run(texts: list[str]) -> list[tuple]:
             sets = map(shingles, texts)
-            return [(len(s), xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None, block_keys(s)) for s in sets]
+            return [(len(s), xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None, class_counts(s), block_keys(s)) for s in sets]
 
         return run
 
     spark = df.sparkSession
     narrow = df.select(F.col(key).alias("node"), F.col(text).alias("_text"))
-    fields = [StructField("n_shingles", LongType()), StructField("digest", BinaryType()), StructField("keys", ArrayType(LongType()))]
+    fields = [StructField("n_shingles", LongType()), StructField("digest", BinaryType())]
+    fields += [StructField("counts", BinaryType()), StructField("keys", ArrayType(LongType()))]
     folder = fresh_path(spark, "ngram-sets")
     append_results(narrow, "_text", make, fields).drop("_text").write.parquet(folder)
     figures = spark.read.parquet(folder)
@@ -196,10 +244,7 @@ def similar_sets(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     equal = known.groupBy("digest").agg(F.min("node").alias("first"))
     copies = known.join(equal, "digest").select(F.col("node").alias("a"), F.col("first").alias("b")).where("a != b")
     distinct = known.join(equal.select("digest", F.col("first").alias("node")), ["digest", "node"], "left_semi")
-    keyed = distinct.select("node", F.explode("keys").alias("k"))
-    stars = keyed.groupBy("k").agg(F.min("node").alias("b"), F.max("node").alias("_last")).where("b != _last")
-    blocks = components(keyed.join(stars, "k").select(F.col("node").alias("a"), "b")).withColumnRenamed("component", "block").checkpoint()
-
+    blocks = components(possible_links(distinct)).withColumnRenamed("component", "block").checkpoint()
     links = link_blocks(narrow, blocks)
     found = components(links.union(copies)).withColumnRenamed("component", "_component")
     counted = df.drop("n_shingles", "component_id")
@@ -208,6 +253,30 @@ def similar_sets(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     return counted.join(result, counted[key].eqNullSafe(result["node"]), "left").drop("node")
 
 
+def possible_links(sets: DataFrame) -> DataFrame:
+    """Links between sets that share a key and whose counts let them be similar.
+
+    The rows of a key that very many sets have are dealt into parts that a few
+    of them, the pilots, all join.  Similar sets share some fifteen keys, each
+    dealt in its own way, and near copies also meet through the pilots.
+    """
+    keyed = sets.select("node", F.explode("keys").alias("k"))
+    parts = F.ceil(F.col("n") / KEY_ROWS).cast("int")
+    shared = keyed.groupBy("k").agg(F.count("*").alias("n")).where("n > 1").select("k", parts.alias("parts"))
+    order = F.pmod(F.xxhash64("k", "node"), F.lit(1_000_000)) / 1e6
+    part = F.when(order * F.col("parts") * KEY_ROWS < PILOTS, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
+        F.array(F.pmod(F.hash("k", "node"), F.col("parts")))
+    )
+    dealt = keyed.join(shared, "k").withColumn("part", F.explode(part))
+    tasks = 4 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        dealt.join(sets.select("node", "n_shingles", "counts"), "node")
+        .select("k", "part", "node", "n_shingles", "counts", F.pmod(F.xxhash64("k", "part"), F.lit(tasks)).alias("bundle"))
+        .groupBy("bundle")
+        .applyInPandas(near_pairs, "a long, b long")
+    )
+
+
 def link_blocks(texts: DataFrame, blocks: DataFrame) -> DataFrame:
     """Links between similar sets within each block.
 
