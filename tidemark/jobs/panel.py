@@ -80,11 +80,6 @@ def build_dataset_known_outcomes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stock_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Clean prices of every universe member except the benchmark."""
-    return common.prices(spark, root).where(F.col("symbol") != BENCHMARK_SYMBOL)
-
-
 def technical_features(spark: SparkSession, root: str) -> DataFrame:
     """The ten rolling features on every daily row of every member."""
     return add_technical_features(common.prices(spark, root)).select("symbol", "date", "close", *FEATURE_COLUMNS)
@@ -202,7 +197,6 @@ def dataset_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return read_dataset(spark, path, columns)
 
 
-
 def dataset_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write the panel as CSV with a header and return what reads back.
 

@@ -83,10 +83,6 @@ def stored_panel(
     return stored.select(*[F.col(f"`{c}`") for c in columns])
 
 
-def panel_metrics(panel: DataFrame) -> list[str]:
-    return [c for c in panel.columns if c not in DATASET_COLUMNS and c not in OUTCOME_COLUMNS]
-
-
 def stored_plan(spark: SparkSession, root: str, panel: DataFrame, fit: str = "all", approximate: bool = False) -> FeaturePlan:
     """The feature plan of the stored panel, learned on first use and then reused.
 

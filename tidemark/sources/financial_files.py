@@ -140,11 +140,6 @@ def header_vocabulary(financial_files: DataFrame) -> tuple[list[str], bool]:
     return sorted(m for m in found if m is not None), None in found
 
 
-def metric_names(financial_files: DataFrame) -> list[str]:
-    """Distinct metric header names across the given files, sorted."""
-    return header_vocabulary(financial_files)[0]
-
-
 def wide_reports(financial_files: DataFrame, metrics: list[str]) -> DataFrame:
     """One row per dated report: ``symbol, report_date, sector`` and one
     double column per name in ``metrics`` (null where the file lacks it).
