@@ -30,7 +30,7 @@ from tidemark.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 # Words kept per task; beyond it the memory of words starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 900_000
 # Longer words merge through a heap, as repeated scans take quadratic time.
 SCANNED_PARTS = 200
 
@@ -173,8 +173,10 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each whole text, each id as four little-endian bytes."""
-        if len(self.stretches) > REMEMBERED_WORDS or len(self.words) > REMEMBERED_WORDS:
-            self.stretches, self.words = {}, {}
+        if len(self.stretches) > REMEMBERED_WORDS:
+            self.stretches = {}
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words = {}
         split = [self.split(text) for text in texts]
         found = [list(map(self.stretches.get, stretches)) for stretches in split]
         news = [[s for s, ids in zip(stretches, known) if ids is None] if None in known else [] for stretches, known in zip(split, found)]
