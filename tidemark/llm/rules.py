@@ -135,12 +135,16 @@ def apply_rules(df: DataFrame, key: str = "doc_id", host: str = "source", text:
     lines = line_words(df, key, host, text).select("_key", "_host", "line", "words")
     taken = lines.join(common, ["_host", "line"]).groupBy("_key").agg(F.sum("words").cast("long").alias("boilerplate_words"))
     figures = add_text_figures(df.drop(*names), text)
+    # Both verdicts read a column from either side of the join.  A filter on them
+    # then stays above it, and doesn't compute all figures a second time below.
+    failed = F.when(F.col("boilerplate_words") >= 0, base_failed())
+    limit = F.when(F.col("base_failed"), -1).otherwise(MAX_BOILERPLATE * F.col("n_words"))
     return (
         figures.join(taken, figures[key] == taken["_key"], "left")
         .drop("_key")
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
-        .withColumn("base_failed", base_failed())
-        .withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate_words") <= MAX_BOILERPLATE * F.col("n_words")))
+        .withColumn("base_failed", failed)
+        .withColumn("kept", F.col("boilerplate_words") <= limit)
     )
 
 
