@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField
@@ -146,24 +147,64 @@ def cover(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(0, breaks + 1)].tolist(), ends[np.append(breaks, len(ends) - 1)].tolist()))
 
 
-def repeated_filter(texts: DataFrame) -> np.ndarray:
-    """One bit for each remainder of an anchor's hash: set if documents share such an anchor."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = np.unique(anchors((text.as_py() or "").encode(errors="replace"))[0])
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(found), key, dtype=np.int64))], names=["anchor", "node"])
-
-    shared = texts.mapInArrow(run, "anchor long, node long").groupBy("anchor").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
-    bit = F.pmod("anchor", F.lit(FILTER_BITS))
-    words = shared.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(anchor, {FILTER_BITS}) % 64 as int))")).alias("bits"))
+def bit_filter(hashes: DataFrame) -> np.ndarray:
+    """One bit for each remainder of the hashes in the column ``hash``.  What
+    reaches the driver is the filter's words, of a fixed number."""
+    bit = F.pmod("hash", F.lit(FILTER_BITS))
+    words = hashes.groupBy(F.shiftright(bit, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(hash, {FILTER_BITS}) % 64 as int))")).alias("bits")
+    )
     table = words.toArrow()
     bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
     bits[table.column("word").to_numpy()] = table.column("bits").to_numpy()
     return bits
 
 
+def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes.view(np.int64) % FILTER_BITS
+    return np.flatnonzero((bits[bit >> 6] >> (bit & 63)) & 1)
+
+
+def encoded(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+    """Keys and texts of a batch."""
+    for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        yield key, (text.as_py() or "").encode(errors="replace")
+
+
+def shared_anchors(texts: DataFrame) -> DataFrame:
+    """Anchors that several texts hold, in the column ``hash``.
+
+    Each task sorts the anchors of its texts into buckets and sends them as
+    packed lists of their upper 40 bits or so, which is shorter than a row for
+    each.  The few that agree there by chance only cost time later.
+    """
+    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.unique(anchors(data)[0]) for _, data in encoded(batch)]
+            values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *own]), return_counts=True)
+            values = np.repeat(values, np.minimum(counts, 2))
+            bucket = (values % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            low = ((values[order] // np.uint64(buckets)) & np.uint64(0xFFFFFFFF)).astype("<u4")
+            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            packed = [low[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets)), pa.array(packed, type=pa.binary())], names=["bucket", "packed"])
+
+    def shared(frame: pd.DataFrame) -> pd.DataFrame:
+        values, counts = np.unique(np.frombuffer(b"".join(frame["packed"]), dtype="<u4"), return_counts=True)
+        return pd.DataFrame({"hash": values[counts > 1].astype(np.int64) * buckets + int(frame["bucket"].iloc[0])})
+
+    return texts.mapInArrow(run, "bucket long, packed binary").groupBy("bucket").applyInPandas(shared, "hash long")
+
+
+def anchor_code(found: np.ndarray, buckets: int) -> np.ndarray:
+    """An anchor as :func:`shared_anchors` names it."""
+    buckets = np.uint64(buckets)
+    return ((found // buckets) & np.uint64(0xFFFFFFFF)) * buckets + found % buckets
+
+
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", whole_characters: bool = False) -> DataFrame:
     """Cut out of each text every byte that lies in a passage of 50 bytes which
     also starts in the text of a document with a smaller key.
@@ -176,48 +217,49 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", whole
     nothing to itself.  An empty table stays empty; other columns pass through.
     """
     spark = df.sparkSession
+    tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
-    shared = spark.sparkContext.broadcast(repeated_filter(texts))
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
-        for batch in batches:
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = (value.as_py() or "").encode(errors="replace")
-                found, starts, counts = anchors(data)
-                bit = (found.view(np.int64) % FILTER_BITS).astype(np.int64)
-                some = np.flatnonzero((bits[bit >> 6] >> (bit & 63)) & 1)
-                pieces = [data[s : s + c + PASSAGE - 1] for s, c in zip(starts[some].tolist(), counts[some].tolist())]
-                digests = np.array([xxhash.xxh3_64_intdigest(p) for p in pieces], dtype=np.uint64).view(np.int64)
-                columns = [found[some].view(np.int64), digests, np.full(len(some), key, dtype=np.int64), starts[some]]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(pieces, type=pa.binary())], names=["anchor", "digest", "node", "start", "piece"])
+    def stretches(bits: Broadcast, with_pieces: bool) -> DataFrame:
+        """Stretches around the anchors in a filter, by hash or with their bytes."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for key, data in encoded(batch):
+                    found, starts, counts = anchors(data)
+                    some = in_filter(bits.value, anchor_code(found, tasks))
+                    pieces = [data[s : s + c + PASSAGE - 1] for s, c in zip(starts[some].tolist(), counts[some].tolist())]
+                    digests = np.array([xxhash.xxh3_64_intdigest(p) for p in pieces], dtype=np.uint64).view(np.int64)
+                    columns = {"anchor": anchor_code(found[some], tasks).view(np.int64), "digest": digests, "node": np.full(len(some), key, dtype=np.int64)}
+                    last = {"piece": pa.array(pieces, type=pa.binary())} if with_pieces else {"start": starts[some], "passages": counts[some]}
+                    yield pa.RecordBatch.from_pydict(columns | last)
+
+        return texts.mapInArrow(run, "anchor long, digest long, node long, " + ("piece binary" if with_pieces else "start long, passages long"))
 
     folder = fresh_path(spark, "stretches")
-    texts.mapInArrow(stretches, "anchor long, digest long, node long, start long, piece binary").write.parquet(folder)
+    stretches(spark.sparkContext.broadcast(bit_filter(shared_anchors(texts))), False).write.parquet(folder)
     found = spark.read.parquet(folder)
-    # One row for each distinct stretch, owned by the first document that holds it.
-    distinct = found.groupBy("anchor", "digest").agg(F.min("node").alias("owner"), F.max("node").alias("last"), F.first("piece").alias("piece"))
-    folder = fresh_path(spark, "distinct-stretches")
-    distinct.write.parquet(folder)
-    distinct = spark.read.parquet(folder)
-    several = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.min("owner").alias("a"), F.max("owner").alias("b")).where("n > 1 and a < b")
-    tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Equal stretches belong to the first document that holds them.  Those that
+    # differ around the same anchor may still share passages, and are merged.
+    several = found.groupBy("anchor").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a < b").select(F.col("anchor").alias("hash"))
+    pieces = stretches(spark.sparkContext.broadcast(bit_filter(several)), True)
+    distinct = pieces.groupBy("anchor", "digest").agg(F.min("node").alias("owner"), F.first("piece").alias("piece"))
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
         passages = earlier_passages(frame["piece"].tolist(), frame["owner"].to_numpy())
-        return frame[["anchor", "digest"]].assign(passages=passages)[[bool(p) for p in passages]]
+        return frame[["digest"]].assign(held=passages)[[bool(p) for p in passages]]
 
     merged = (
-        distinct.join(several, "anchor", "left_semi")
-        .select("anchor", "digest", "owner", "piece", F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("bundle"))
+        distinct.select("digest", "owner", "piece", F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("bundle"))
         .groupBy("bundle")
-        .applyInPandas(merge, "anchor long, digest long, passages array<long>")
+        .applyInPandas(merge, "digest long, held array<long>")
     )
     # A later holder of a stretch loses all of it, its owner what others held before.
-    known = distinct.select("anchor", "digest", "owner", "last").join(merged, ["anchor", "digest"], "left").where("owner < last or passages is not null")
-    cuts = found.select("anchor", "digest", "node", "start", F.length("piece").alias("size")).join(known, ["anchor", "digest"])
-    whole = F.array(F.struct(F.col("start").alias("a"), (F.col("start") + F.col("size")).alias("b")))
-    parts = F.transform("passages", lambda p: F.struct((F.col("start") + p).alias("a"), (F.col("start") + p + PASSAGE).alias("b")))
+    owners = found.groupBy("digest").agg(F.min("node").alias("owner"), F.max("node").alias("last"))
+    known = owners.join(merged, "digest", "left").where("owner < last or held is not null")
+    cuts = found.select("digest", "node", "start", "passages").join(known, "digest")
+    whole = F.array(F.struct(F.col("start").alias("a"), (F.col("start") + F.col("passages") + PASSAGE - 1).alias("b")))
+    parts = F.transform("held", lambda p: F.struct((F.col("start") + p).alias("a"), (F.col("start") + p + PASSAGE).alias("b")))
     cuts = cuts.select("node", F.when(F.col("node") > F.col("owner"), whole).otherwise(parts).alias("cuts")).where("cuts is not null")
     per_text = cuts.groupBy("node").agg(F.flatten(F.collect_list("cuts")).alias("_cuts"))
     rest = df.drop("n_bytes", "n_removed", "n_spans")
