@@ -36,7 +36,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The first document of each group of nearly equal ones, and all others."""
-    return similar_sets(docs).where("component_id is null or component_id = doc_id").select(docs.columns)
+    return similar_sets(docs, words=5, percent=80).where("component_id is null or component_id = doc_id").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import drop_near_copies
 from tidemark.llm import repeats
 from tidemark.llm.graph import components
 from tidemark.llm.ngram_join import similar_sets
@@ -30,9 +31,9 @@ def test_components_of_chains_stars_and_rings(spark):
     assert found == {k: v for k, v in expected.items() if k != 300}
 
 
-def shingle_set(text):
+def shingle_set(text, n=3):
     words = [w for w in (text or "").encode().lower().split()]
-    return {tuple(words[i : i + 3]) for i in range(max(len(words) - 2, min(len(words), 1)))}
+    return {tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, min(len(words), 1)))}
 
 
 def test_join_finds_every_link(spark, odd_documents, no_documents):
@@ -57,6 +58,24 @@ def test_join_finds_every_link(spark, odd_documents, no_documents):
     assert similar_sets(no_documents).count() == 0
 
 
+def test_pipeline_drops_copies_with_four_fifths_of_their_five_word_runs(spark):
+    rnd, texts = random.Random(8), []
+    for i in range(60):
+        words = prose(40 + i, rnd.choice([8, 30, 150])).split()
+        texts.append(" ".join(words))
+        for _ in range(2):
+            copy = [*words, f"w{rnd.randrange(50)}"]
+            for _ in range(rnd.randint(0, len(words) // 30)):
+                copy[rnd.randrange(len(copy))] = f"w{rnd.randrange(50)}"
+            texts.append(" ".join(copy))
+    sets = [shingle_set(t, 5) for t in texts]
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    expected = lowest_reachable(range(len(texts)), links)
+    assert any(len(sets[i]) < 9 and sets[i] != sets[j] for i, j in links)
+    drawn = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in drop_near_copies(spark, drawn, "").collect()} == {i for i, first in expected.items() if i == first}
+
+
 def test_large_groups_of_near_copies_stay_together(spark):
     rnd, words = random.Random(5), prose(3, 120).split()
     texts = []

@@ -12,6 +12,8 @@ could not lift the overlap to the threshold.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -27,10 +29,8 @@ from tidemark.sources.tables import read_table
 WORDS = 3
 # Sets are similar if their overlap is at least 90 in 100 of their union.
 PERCENT = 90
-# Lowest n-grams in 125 ranges of hashes, five ranges to a key: two sets at the
-# threshold share none of the 25 keys once in some 10**9 cases.
-RANGES, RANGES_IN_KEY = 125, 5
-BOUNDS = (np.arange(RANGES, dtype=np.uint64) * np.uint64(2**64 // RANGES)).astype(np.uint64)
+# How often two sets at the threshold may share no key, and how often they may share a given one.
+MISSED, SHARED = 4e-10, 0.6
 # Sets are counted in so many classes of hashes, up to 255 each.
 CLASSES = 128
 # Blocks above this size are divided; so many of their rows join every part.
@@ -46,27 +46,45 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: str) -> np.ndarray:
-    """The ascending hashes of a text's distinct runs of three words, letters
+def shingles(text: str, words: int = WORDS) -> np.ndarray:
+    """The ascending hashes of a text's distinct runs of so many words, letters
     A to Z in lower case; of all its words together if there are fewer."""
-    words = text.encode(errors="replace").lower().split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+    split = text.encode(errors="replace").lower().split()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, split), dtype=np.uint64, count=len(split))
     if not len(hashes):
         return hashes
-    span = min(WORDS, len(hashes))
+    span = min(words, len(hashes))
     runs = np.full(len(hashes) - span + 1, span, dtype=np.uint64)
     for i in range(span):
         runs = mix(runs * np.uint64(31) + hashes[i : len(hashes) - span + 1 + i])
     return np.unique(runs)
 
 
-def block_keys(held: np.ndarray) -> list[int]:
+def key_ranges(percent: int) -> np.ndarray:
+    """Where the ranges of hashes begin whose lowest n-grams make up the keys, a row for each key.
+
+    Similar sets have the same lowest n-gram in ``percent`` of 100 ranges.
+    More ranges to a key bring fewer other sets together, but take more keys:
+    25 of five ranges for 90 percent, 31 of three for 80.
+    """
+    in_key = math.ceil(math.log(SHARED) / math.log(percent / 100))
+    keys = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** in_key))
+    ranges = keys * in_key
+    return (np.arange(ranges, dtype=np.uint64) * np.uint64(2**64 // ranges)).reshape(keys, in_key)
+
+
+def smallest_set(percent: int) -> int:
+    """The fewest n-grams of a set that can be similar to an unequal one, which has one more."""
+    return -(-percent // (100 - percent))
+
+
+def block_keys(held: np.ndarray, ranges: np.ndarray, smallest: int) -> list[int]:
     """Keys of which two similar sets share at least one.  An empty range
-    takes the next n-gram after it.  Unequal sets of fewer than nine n-grams
-    are never similar enough and have no keys."""
-    if len(held) < 9:
+    takes the next n-gram after it.  Sets that are too small to be similar to
+    an unequal one have no keys."""
+    if len(held) < smallest:
         return []
-    lowest = held[np.searchsorted(held, BOUNDS) % len(held)].reshape(-1, RANGES_IN_KEY)
+    lowest = held[np.searchsorted(held, ranges) % len(held)]
     keys = np.zeros(len(lowest), dtype=np.uint64)
     for column in lowest.T:
         keys = mix(keys * np.uint64(31) + column)
@@ -79,11 +97,11 @@ def class_counts(held: np.ndarray) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
-def near_sets(sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def near_sets(sizes: np.ndarray, counts: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """For each set the first one that a chain of possible links leads to.
 
-    Sets at the threshold differ by a nineteenth of their joint size at most,
-    and their counts by no more than that.  Each set found is compared with
+    Sets at the threshold differ by a bounded share of their joint size, a
+    nineteenth for 90 percent, and their counts by no more than that.  Each set found is compared with
     those not found yet, which are few among near copies.
     """
     first, left = np.arange(len(sizes)), np.arange(len(sizes))
@@ -93,22 +111,28 @@ def near_sets(sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         while queue and len(left):
             row = queue.pop()
             apart = np.abs(counts[left] - counts[row]).sum(axis=1)
-            near = apart * (100 + PERCENT) <= (100 - PERCENT) * (sizes[left] + sizes[row])
+            near = apart * (100 + percent) <= (100 - percent) * (sizes[left] + sizes[row])
             first[left[near]] = start
             queue.extend(left[near].tolist())
             left = left[~near]
     return first
 
 
-def near_pairs(frame: pd.DataFrame) -> pd.DataFrame:
-    """Links between sets of one key and part that may be similar."""
-    found = []
-    for _, own in frame.groupby(["k", "part"], sort=False):
-        counts = np.frombuffer(b"".join(own["counts"]), dtype=np.uint8).reshape(-1, CLASSES).astype(np.int16)
-        nodes = own["node"].to_numpy()
-        found.append(np.stack([nodes, nodes[near_sets(own["n_shingles"].to_numpy(), counts)]]))
-    a, b = np.concatenate(found, axis=1)
-    return pd.DataFrame({"a": a, "b": b})[a != b].drop_duplicates()
+def near_rows(rows: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between sets of one key ``k`` and ``part`` that may be similar."""
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, own in frame.groupby(["k", "part"], sort=False):
+            counts = np.frombuffer(b"".join(own["counts"]), dtype=np.uint8).reshape(-1, CLASSES).astype(np.int16)
+            nodes = own["node"].to_numpy()
+            found.append(np.stack([nodes, nodes[near_sets(own["n_shingles"].to_numpy(), counts, percent)]]))
+        a, b = np.concatenate(found, axis=1)
+        return pd.DataFrame({"a": a, "b": b})[a != b].drop_duplicates()
+
+    tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bundle = F.pmod(F.xxhash64("k", "part"), F.lit(tasks)).alias("bundle")
+    return rows.select("k", "part", "node", "n_shingles", "counts", bundle).groupBy("bundle").applyInPandas(run, "a long, b long")
 
 
 class Node:
@@ -200,14 +224,14 @@ def link_block(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
     return [first.setdefault(tree.find(row), row) for row in range(len(sets))]
 
 
-def link_rows(rows: DataFrame) -> DataFrame:
+def link_rows(rows: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between similar sets of each ``block`` and ``part``."""
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, own in frame.groupby(["block", "part"], sort=False):
             nodes = own["node"].to_numpy()
-            found.append(np.stack([nodes, nodes[link_block([np.frombuffer(s, dtype=np.uint64) for s in own["held"]])]]))
+            found.append(np.stack([nodes, nodes[link_block([np.frombuffer(s, dtype=np.uint64) for s in own["held"]], percent)]]))
         a, b = np.concatenate(found, axis=1)
         return pd.DataFrame({"a": a, "b": b})[a != b]
 
@@ -216,18 +240,22 @@ def link_rows(rows: DataFrame) -> DataFrame:
     return rows.select("block", "part", "node", "held", bundle).groupBy("bundle").applyInPandas(run, "a long, b long")
 
 
-def similar_sets(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_sets(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Append ``n_shingles`` and ``component_id``, the smallest key that links lead to.
 
+    Texts are linked if their sets of runs of ``words`` words overlap by at
+    least ``percent``, from 1 to 99, in 100 of their union.
     A text without words has an empty set and is linked with nothing.  Rows
     that share a key count as one document.  Rows without a key get no
     component.  An empty table stays empty; extra columns pass through.
     """
 
     def make():
+        ranges, smallest = key_ranges(percent), smallest_set(percent)
+
         def run(texts: list[str]) -> list[tuple]:
-            sets = map(shingles, texts)
-            return [(len(s), xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None, class_counts(s), block_keys(s)) for s in sets]
+            sets = (shingles(t, words) for t in texts)
+            return [(len(s), xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None, class_counts(s), block_keys(s, ranges, smallest)) for s in sets]
 
         return run
 
@@ -244,8 +272,8 @@ def similar_sets(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     equal = known.groupBy("digest").agg(F.min("node").alias("first"))
     copies = known.join(equal, "digest").select(F.col("node").alias("a"), F.col("first").alias("b")).where("a != b")
     distinct = known.join(equal.select("digest", F.col("first").alias("node")), ["digest", "node"], "left_semi")
-    blocks = components(possible_links(distinct)).withColumnRenamed("component", "block").checkpoint()
-    links = link_blocks(narrow, blocks)
+    blocks = components(possible_links(distinct, percent)).withColumnRenamed("component", "block").checkpoint()
+    links = link_blocks(narrow, blocks, words, percent)
     found = components(links.union(copies)).withColumnRenamed("component", "_component")
     counted = df.drop("n_shingles", "component_id")
     per_row = figures.select("node", "n_shingles").groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
@@ -253,7 +281,7 @@ def similar_sets(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     return counted.join(result, counted[key].eqNullSafe(result["node"]), "left").drop("node")
 
 
-def possible_links(sets: DataFrame) -> DataFrame:
+def possible_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links between sets that share a key and whose counts let them be similar.
 
     The rows of a key that very many sets have are dealt into parts that a few
@@ -268,16 +296,10 @@ def possible_links(sets: DataFrame) -> DataFrame:
         F.array(F.pmod(F.hash("k", "node"), F.col("parts")))
     )
     dealt = keyed.join(shared, "k").withColumn("part", F.explode(part))
-    tasks = 4 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        dealt.join(sets.select("node", "n_shingles", "counts"), "node")
-        .select("k", "part", "node", "n_shingles", "counts", F.pmod(F.xxhash64("k", "part"), F.lit(tasks)).alias("bundle"))
-        .groupBy("bundle")
-        .applyInPandas(near_pairs, "a long, b long")
-    )
+    return near_rows(dealt.join(sets.select("node", "n_shingles", "counts"), "node"), percent)
 
 
-def link_blocks(texts: DataFrame, blocks: DataFrame) -> DataFrame:
+def link_blocks(texts: DataFrame, blocks: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Links between similar sets within each block.
 
     A large block is divided, and a few of its rows, the pilots, join every
@@ -288,7 +310,7 @@ def link_blocks(texts: DataFrame, blocks: DataFrame) -> DataFrame:
     spark = texts.sparkSession
 
     def make():
-        return lambda values: [(shingles(v).tobytes(),) for v in values]
+        return lambda values: [(shingles(v, words).tobytes(),) for v in values]
 
     sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
     placed = texts.join(blocks.join(sizes, "block"), "node")
@@ -299,7 +321,7 @@ def link_blocks(texts: DataFrame, blocks: DataFrame) -> DataFrame:
     everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
     own = F.array(F.pmod(F.hash("node"), F.col("parts")))
     pilot = order * F.col("parts") * BLOCK_ROWS < PILOTS
-    links = link_rows(rows.withColumn("part", F.explode(F.when(pilot, everywhere).otherwise(own)))).checkpoint()
+    links = link_rows(rows.withColumn("part", F.explode(F.when(pilot, everywhere).otherwise(own))), percent).checkpoint()
     large = rows.where("parts > 1")
     if large.isEmpty():
         return links
@@ -314,7 +336,7 @@ def link_blocks(texts: DataFrame, blocks: DataFrame) -> DataFrame:
     strays = wide.join(apart.select("node"), "node", "left_semi").withColumn("_g", F.pmod(F.xxhash64("node"), F.col("groups")))
     strays = strays.withColumn("_p", F.explode(everywhere)).where("_p != _own").withColumn("part", F.col("_g") * F.col("parts") + F.col("_p"))
     columns = ["block", "part", "node", "held"]
-    return links.union(link_rows(members.select(columns).union(strays.select(columns)))).checkpoint()
+    return links.union(link_rows(members.select(columns).union(strays.select(columns)), percent)).checkpoint()
 
 
 def similar_set_report(spark: SparkSession, root: str) -> DataFrame:
