@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from corpus_pipeline import drop_near_copies
-from tidemark.llm import repeats
+from tidemark.llm import ngram_join, repeats
 from tidemark.llm.graph import components
 from tidemark.llm.ngram_join import similar_sets
 from tidemark.llm.repeats import earlier_passages, remove_repeats
@@ -87,6 +87,23 @@ def test_large_groups_of_near_copies_stay_together(spark):
     assert {r.component_id for r in rows} == {0}
 
 
+def test_variants_of_one_text_all_link_to_it(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "KEY_ROWS", 3)
+    monkeypatch.setattr(ngram_join, "PILOTS", 1)
+    rnd, words = random.Random(7), prose(9, 300).split()
+    texts = [" ".join(words)]
+    for i in range(60):
+        copy = list(words)
+        for place in rnd.sample(range(5, 295, 10), 5):
+            copy[place] = f"v{i}w{place}"
+        texts.append(" ".join(copy))
+    sets = [shingle_set(t) for t in texts]
+    alike = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 90 * len(a | b)]
+    assert sum(j == 0 for _, j in alike) == 60 and len(alike) < 80
+    rows = similar_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.component_id for r in rows} == {0}
+
+
 def test_vectors_link_by_label_and_cosine(spark):
     rnd, rows = np.random.default_rng(6), []
     for group in range(20):

@@ -33,7 +33,7 @@ PERCENT = 90
 MISSED, SHARED = 4e-10, 0.6
 # Sets are counted in so many classes of hashes, up to 255 each.
 CLASSES = 128
-# Blocks above this size are divided; so many of their rows join every part.
+# Blocks, and keys, with more rows are divided; so many of their rows join every part.
 BLOCK_ROWS = 200
 KEY_ROWS = 1_000
 PILOTS = 20
@@ -281,22 +281,51 @@ def similar_sets(df: DataFrame, key: str = "doc_id", text: str = "text", words:
     return counted.join(result, counted[key].eqNullSafe(result["node"]), "left").drop("node")
 
 
+def deal(rows: DataFrame, group: str, size: int) -> DataFrame:
+    """Append ``part``: rows of a group in several ``parts`` go to one of them, and a few, the pilots, to all."""
+    order = F.pmod(F.xxhash64(group, "node"), F.lit(1_000_000)) / 1e6
+    own = F.array(F.pmod(F.hash(group, "node"), F.col("parts")))
+    pilot = order * F.col("parts") * size < PILOTS
+    return rows.withColumn("part", F.explode(F.when(pilot, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)))
+
+
+def deal_apart(rows: DataFrame, joined: DataFrame, group: str, size: int) -> DataFrame:
+    """Deal divided groups again, so that each row outside its group's largest component meets the whole group.
+
+    ``joined`` holds the components that the first dealing led to.
+    """
+    labelled = rows.select(group, "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    main = labelled.groupBy(group, "component").agg(F.count("*").alias("n")).groupBy(group).agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    apart = labelled.join(main, group).where("component != main").select(group, "node")
+    groups = apart.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("groups"))
+    # Every group of rows that are apart meets every part of its block.
+    wide = rows.join(groups, group).withColumn("_own", F.pmod(F.hash(group, "node"), F.col("parts")))
+    members = wide.withColumn("_g", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).withColumn("part", F.col("_g") * F.col("parts") + F.col("_own"))
+    strays = wide.join(apart, [group, "node"], "left_semi").withColumn("_g", F.pmod(F.xxhash64("node"), F.col("groups")))
+    strays = strays.withColumn("_p", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("_p != _own")
+    strays = strays.withColumn("part", F.col("_g") * F.col("parts") + F.col("_p"))
+    columns = [*rows.columns, "part"]
+    return members.select(columns).union(strays.select(columns))
+
+
 def possible_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links between sets that share a key and whose counts let them be similar.
 
-    The rows of a key that very many sets have are dealt into parts that a few
-    of them, the pilots, all join.  Similar sets share some fifteen keys, each
-    dealt in its own way, and near copies also meet through the pilots.
+    The rows of a key that very many sets have are dealt into parts, and near
+    copies meet through the pilots.  Sets that are still apart from the key's
+    largest component are then compared with all others of the key.
     """
     keyed = sets.select("node", F.explode("keys").alias("k"))
-    parts = F.ceil(F.col("n") / KEY_ROWS).cast("int")
-    shared = keyed.groupBy("k").agg(F.count("*").alias("n")).where("n > 1").select("k", parts.alias("parts"))
-    order = F.pmod(F.xxhash64("k", "node"), F.lit(1_000_000)) / 1e6
-    part = F.when(order * F.col("parts") * KEY_ROWS < PILOTS, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
-        F.array(F.pmod(F.hash("k", "node"), F.col("parts")))
-    )
-    dealt = keyed.join(shared, "k").withColumn("part", F.explode(part))
-    return near_rows(dealt.join(sets.select("node", "n_shingles", "counts"), "node"), percent)
+    parts = F.ceil(F.count("*") / KEY_ROWS).cast("int")
+    shared = keyed.groupBy("k").agg(F.count("*").alias("n"), parts.alias("parts")).where("n > 1").select("k", "parts").checkpoint()
+    counts = sets.select("node", "n_shingles", "counts")
+    links = near_rows(deal(keyed.join(shared, "k"), "k", KEY_ROWS).join(counts, "node"), percent)
+    divided = shared.where("parts > 1")
+    if divided.isEmpty():
+        return links
+    links = links.checkpoint()
+    again = deal_apart(keyed.join(divided, "k"), components(links), "k", KEY_ROWS)
+    return links.union(near_rows(again.join(counts, "node"), percent))
 
 
 def link_blocks(texts: DataFrame, blocks: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -317,26 +346,11 @@ def link_blocks(texts: DataFrame, blocks: DataFrame, words: int = WORDS, percent
     folder = fresh_path(spark, "ngram-blocks")
     append_results(placed, "_text", make, [StructField("held", BinaryType())]).drop("_text").write.parquet(folder)
     rows = spark.read.parquet(folder)
-    order = F.pmod(F.xxhash64("node"), F.lit(1_000_000)) / 1e6
-    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
-    own = F.array(F.pmod(F.hash("node"), F.col("parts")))
-    pilot = order * F.col("parts") * BLOCK_ROWS < PILOTS
-    links = link_rows(rows.withColumn("part", F.explode(F.when(pilot, everywhere).otherwise(own))), percent).checkpoint()
+    links = link_rows(deal(rows, "block", BLOCK_ROWS), percent).checkpoint()
     large = rows.where("parts > 1")
     if large.isEmpty():
         return links
-    joined = components(links)
-    labelled = large.select("block", "node", "parts").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    main = labelled.groupBy("block", "component").agg(F.count("*").alias("n")).groupBy("block").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-    apart = labelled.join(main, "block").where("component != main").select("node", "block")
-    groups = apart.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("groups"))
-    # Every group of rows that are apart meets every part of its block.
-    wide = large.join(groups, "block").withColumn("_own", F.pmod(F.hash("node"), F.col("parts")))
-    members = wide.withColumn("_g", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).withColumn("part", F.col("_g") * F.col("parts") + F.col("_own"))
-    strays = wide.join(apart.select("node"), "node", "left_semi").withColumn("_g", F.pmod(F.xxhash64("node"), F.col("groups")))
-    strays = strays.withColumn("_p", F.explode(everywhere)).where("_p != _own").withColumn("part", F.col("_g") * F.col("parts") + F.col("_p"))
-    columns = ["block", "part", "node", "held"]
-    return links.union(link_rows(members.select(columns).union(strays.select(columns)), percent)).checkpoint()
+    return links.union(link_rows(deal_apart(large, components(links), "block", BLOCK_ROWS), percent)).checkpoint()
 
 
 def similar_set_report(spark: SparkSession, root: str) -> DataFrame:
