@@ -61,7 +61,17 @@ def test_documents_of_boilerplate_go_and_copies_stay(spark):
     rows += [(100 + i, f"{footer}\nnumber {i} of the list", "a") for i in range(40)]
     rows += [(200 + i, prose(999, 60), "a") for i in range(40)]
     kept = {r.doc_id for r in apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("kept").collect()}
-    assert kept == {*range(40), *range(200, 240)}
+    assert kept == {*range(40), 100, *range(200, 240)}
+
+
+def test_lines_of_few_texts_in_a_large_host_are_boilerplate(spark):
+    menu = "Home | News | Weather | Sport | About us"
+    rows = [(i, prose(i, 40) + (f"\n{menu}\nend" if i % 6 == 5 else ""), "a") for i in range(150)]
+    copies = prose(900, 60).split("\n")
+    rows += [(200 + i, "\n".join([*copies, f"copy {i}"]), "a") for i in range(25)]
+    done = {r.doc_id: r for r in apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {i for i in range(150) if done[i].boilerplate_words == 11} == {*range(11, 150, 6)}
+    assert {i for i, r in done.items() if r.kept} == {*range(150), 200}
 
 
 def test_classifier_tells_held_out_rows(spark, odd_documents, no_documents):

@@ -2,8 +2,9 @@
 host repeats across its documents.
 
 Lines are normalised and hashed, and each is counted by the number of distinct
-texts of its host that hold it.  Lines above the limit are boilerplate: they
-are taken out, and a document that has too little left without them goes.
+texts of its host that hold it.  Lines above the limit are boilerplate in all
+texts but the first: they are taken out, and a document that has too little
+left without them goes.
 """
 
 from __future__ import annotations
@@ -16,9 +17,8 @@ from tidemark.sources.tables import read_table
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
-# A line is boilerplate if at least so many texts of its host, and so large a share of them, hold it.
+# A line is boilerplate if at least so many texts of its host hold it, however many the host has.
 LINE_TEXTS = 20
-LINE_SHARE = 0.2
 # A document is depleted if boilerplate lines hold more than this share of its words.
 MAX_BOILERPLATE = 0.8
 
@@ -86,40 +86,33 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
+def hash_of(host: Column | str) -> Column:
+    return F.xxhash64(F.isnull(host), host)
+
+
 def line_words(df: DataFrame, key: str, host: str, text: str) -> DataFrame:
-    """One row per document and normalised line hash, with the words it holds there."""
-    body = F.lower(F.col(text))
-    lines = F.transform(F.split(body, "\n"), words_of)
-    hashed = F.transform(F.filter(lines, lambda w: F.size(w) > 0), lambda w: F.struct(F.xxhash64(w).alias("line"), F.size(w).alias("words")))
+    """One row per document and line, with the line's place, normalised hash and number of words."""
+    lines = F.transform(F.split(F.lower(F.col(text)), "\n"), words_of)
+    hashed = F.transform(lines, lambda w, i: F.struct(F.xxhash64(w).alias("line"), F.size(w).alias("words"), i.alias("at")))
     return df.select(
         F.col(key).alias("_key"),
-        F.xxhash64(F.col(host).isNull(), host).alias("_host"),
+        hash_of(host).alias("_host"),
         F.xxhash64(text).alias("_text"),
-        F.explode(hashed).alias("_l"),
-    ).select("_key", "_host", "_text", "_l.line", "_l.words")
+        F.explode(F.filter(hashed, lambda l: l["words"] > 0)).alias("_l"),
+    ).select("_key", "_host", "_text", "_l.*")
 
 
-def boilerplate_lines(df: DataFrame, key: str, host: str, text: str) -> DataFrame:
-    """Line hashes that too many distinct texts of one host hold, per host.
+def boilerplate_lines(lines: DataFrame) -> DataFrame:
+    """Line hashes that too many distinct texts of one host hold, per host, and the first of these texts.
 
     Copies of a text count once, so that a document is not taken for
-    boilerplate because it was delivered many times.  A host has at most as
-    many such lines as an average text has lines, over the limit's share.
+    boilerplate because it was delivered many times.  The first text is the
+    one with the smallest key; it keeps the line, so that one of a group of
+    near copies stays whole.
     """
-    lines = line_words(df, key, host, text)
-    texts = (
-        df.select(F.xxhash64(F.col(host).isNull(), host).alias("_host"), F.xxhash64(text).alias("_text"))
-        .distinct()
-        .groupBy("_host")
-        .agg(F.count("*").alias("_texts"))
-    )
-    held = lines.select("_host", "line", "_text").distinct().groupBy("_host", "line").agg(F.count("*").alias("_holders"))
-    return (
-        held.where(F.col("_holders") >= LINE_TEXTS)
-        .join(texts, "_host")
-        .where(F.col("_holders") >= LINE_SHARE * F.col("_texts"))
-        .select("_host", "line")
-    )
+    held = lines.groupBy("_host", "line", "_text").agg(F.min("_key").alias("_key"))
+    first = F.min(F.struct(F.isnull("_key"), "_key", "_text"))["_text"]
+    return held.groupBy("_host", "line").agg(F.count("*").alias("_holders"), first.alias("_first")).where(F.col("_holders") >= LINE_TEXTS).drop("_holders")
 
 
 def apply_rules(df: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text") -> DataFrame:
@@ -127,24 +120,27 @@ def apply_rules(df: DataFrame, key: str = "doc_id", host: str = "source", text:
 
     ``kept`` is false for a document that fails the rules on its own text, and
     for one that boilerplate lines deplete.  A null or empty text has no words
-    and fails.  Rows that share a key are judged by the lines of all of them;
-    rows without a key, by their own text alone.  An empty table stays empty.
+    and fails.  Rows that share a key, or have none, are each judged by their
+    own text.  An empty table stays empty.
     """
     names = ("boilerplate_words", "base_failed", "kept")
-    common = boilerplate_lines(df, key, host, text)
-    lines = line_words(df, key, host, text).select("_key", "_host", "line", "words")
-    taken = lines.join(common, ["_host", "line"]).groupBy("_key").agg(F.sum("words").cast("long").alias("boilerplate_words"))
-    figures = add_text_figures(df.drop(*names), text)
+    lines = line_words(df, key, host, text)
+    found = lines.join(boilerplate_lines(lines), ["_host", "line"]).where("_text != _first")
+    # A set, as the same row may come several times.
+    taken = found.groupBy("_key", "_host", "_text").agg(F.collect_set(F.struct("at", "words")).alias("_taken"))
+    taken = taken.withColumn("boilerplate_words", F.aggregate("_taken", F.lit(0).cast("long"), lambda n, l: n + l["words"]))
+    figures = add_text_figures(df.drop(*names), text).withColumns({"_own_host": hash_of(host), "_own_text": F.xxhash64(text)})
+    same = figures[key].eqNullSafe(taken["_key"]) & (F.col("_own_host") == F.col("_host")) & (F.col("_own_text") == F.col("_text"))
     # Both verdicts read a column from either side of the join.  A filter on them
     # then stays above it, and doesn't compute all figures a second time below.
     failed = F.when(F.col("boilerplate_words") >= 0, base_failed())
     limit = F.when(F.col("base_failed"), -1).otherwise(MAX_BOILERPLATE * F.col("n_words"))
     return (
-        figures.join(taken, figures[key] == taken["_key"], "left")
-        .drop("_key")
+        figures.join(taken, same, "left")
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", F.col("boilerplate_words") <= limit)
+        .drop("_key", "_host", "_text", "_own_host", "_own_text", "_taken")
     )
 
 
