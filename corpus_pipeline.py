@@ -30,8 +30,9 @@ def choose_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the rules on repetition and boilerplate."""
-    return apply_rules(docs).where("kept").select(docs.columns)
+    """Documents that pass the rules on repetition and boilerplate, without their boilerplate lines."""
+    cleaned = apply_rules(docs).where("kept").withColumn("text", F.col("cleaned_text"))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from corpus_pipeline import apply_quality_rules
 from tidemark.llm.html_text import extract_text, main_text
 from tidemark.llm.quality import fit, score_quality, words_and_shapes
 from tidemark.llm.rules import apply_rules
@@ -74,6 +75,15 @@ def test_lines_of_few_texts_in_a_large_host_are_boilerplate(spark):
     assert {i for i, r in done.items() if r.kept} == {*range(150), 200}
 
 
+def test_pipeline_passes_on_texts_without_boilerplate_lines(spark):
+    texts = {i: f"{prose(i, 30)}\n\nSign in  or REGISTER {'' if i % 2 else ' '}\n{prose(100 + i, 30)}" for i in range(24)}
+    rows = [(i, t, "a", len(t)) for i, t in texts.items()] + [(3, prose(77, 30), "a", 0), (None, texts[5], "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    done = sorted((str(r.doc_id), r.text, r.n_chars) for r in apply_quality_rules(spark, docs, "").collect())
+    plain = [(k, t if k == 0 else re.sub(r"Sign in .*\n", "", t)) for k, t, *_ in rows]
+    assert done == sorted((str(k), t, len(t)) for k, t in plain)
+
+
 def test_classifier_tells_held_out_rows(spark, odd_documents, no_documents):
     def poor(i):
         text = prose(i, 80)

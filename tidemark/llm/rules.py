@@ -116,14 +116,16 @@ def boilerplate_lines(lines: DataFrame) -> DataFrame:
 
 
 def apply_rules(df: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text") -> DataFrame:
-    """Append the text figures, ``boilerplate_words``, ``base_failed`` and ``kept``.
+    """Append the text figures, ``boilerplate_words``, ``base_failed``, ``kept`` and ``cleaned_text``.
 
+    ``cleaned_text`` is the text without its boilerplate lines; all other
+    figures are those of the whole text.
     ``kept`` is false for a document that fails the rules on its own text, and
     for one that boilerplate lines deplete.  A null or empty text has no words
     and fails.  Rows that share a key, or have none, are each judged by their
     own text.  An empty table stays empty.
     """
-    names = ("boilerplate_words", "base_failed", "kept")
+    names = ("boilerplate_words", "base_failed", "kept", "cleaned_text")
     lines = line_words(df, key, host, text)
     found = lines.join(boilerplate_lines(lines), ["_host", "line"]).where("_text != _first")
     # A set, as the same row may come several times.
@@ -135,12 +137,16 @@ def apply_rules(df: DataFrame, key: str = "doc_id", host: str = "source", text:
     # then stays above it, and doesn't compute all figures a second time below.
     failed = F.when(F.col("boilerplate_words") >= 0, base_failed())
     limit = F.when(F.col("base_failed"), -1).otherwise(MAX_BOILERPLATE * F.col("n_words"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_taken")["at"])
+    rest = F.array_join(F.transform(places, lambda i: F.col("_lines")[i]), "\n")
     return (
         figures.join(taken, same, "left")
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", F.col("boilerplate_words") <= limit)
-        .drop("_key", "_host", "_text", "_own_host", "_own_text", "_taken")
+        .withColumn("_lines", F.when(F.col("_taken").isNotNull(), F.split(text, "\n")))
+        .withColumn("cleaned_text", F.when(F.col("_taken").isNull(), F.col(text)).otherwise(rest))
+        .drop("_key", "_host", "_text", "_own_host", "_own_text", "_taken", "_lines")
     )
 
 
