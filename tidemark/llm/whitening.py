@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
 from pyspark.mllib.util import MLUtils
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +64,8 @@ def centred_blocks(vectors: DataFrame, means: list[float], rows: int) -> BlockMa
     """The block matrix of the vectors less their mean; rows left out are zero."""
     centred = F.zip_with("_x", F.lit(means), lambda x, m: x - m)
     indexed = MLUtils.convertVectorColumnsFromML(vectors.select("_row", array_to_vector(centred).alias("vector")), "vector")
-    return IndexedRowMatrix(indexed, rows, len(means)).toBlockMatrix(BLOCK_ROWS, len(means))
+    # Kept, as the product asks for the blocks' places first; lost blocks are made again from the stored rows.
+    return IndexedRowMatrix(indexed, rows, len(means)).toBlockMatrix(BLOCK_ROWS, len(means)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def scatter_matrix(centred: BlockMatrix) -> np.ndarray:
@@ -78,7 +80,7 @@ def scatter_matrix(centred: BlockMatrix) -> np.ndarray:
         return (row // GROUP_BLOCKS, row), DenseMatrix(m.numCols, m.numRows, m.toArray().ravel())
 
     groups = -(-centred.numRows() // (BLOCK_ROWS * GROUP_BLOCKS))
-    turned = BlockMatrix(centred.blocks.map(transposed), size, BLOCK_ROWS, groups * size, centred.numRows())
+    turned = BlockMatrix(centred.blocks.map(transposed), size, BLOCK_ROWS, groups * size, centred.numRows()).persist(StorageLevel.MEMORY_AND_DISK)
     return turned.multiply(centred).blocks.map(lambda block: block[1].toArray()).treeReduce(np.add)
 
 
