@@ -7,7 +7,7 @@ data; only the per-column results (one value per column) reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -90,6 +90,8 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     part that holds it is sketched again, until at most ``MAX_COLLECTED``
     values lie in it; only those are collected.
     """
+    if len(cols) > COLUMNS_PER_PASS:
+        return {c: m for part in _chunks(cols) for c, m in exact_medians(df, part).items()}
     vals = [finite_or_null(_q(c).cast("double")) for c in cols]
     if not cols:
         return {}
@@ -139,6 +141,56 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     return {c: (found[i, (n - 1) // 2] + found[i, n // 2]) / 2.0 if (n := counts[i]) else None for i, c in enumerate(cols)}
 
 
+def finite_values(df: DataFrame, cols: list[str], keep: list[str]) -> DataFrame:
+    """The finite values of ``cols``, one a row, as ``at`` (the column's place in ``cols``) and ``value``.
+
+    Missing values are dropped before anything is shuffled."""
+    cells = F.array(*[_q(c).cast("double") for c in cols])
+    # A comparison with null is null; NaN is above infinity.
+    return df.select(*keep, F.posexplode(cells).alias("at", "value")).where(F.abs("value") < float("inf"))
+
+
+def grouped_medians(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+    """``keys``, the number of values ``n`` and their exact ``median`` (an even count averages the two middle values).
+
+    A sketch gives two bounds around each group's middle.  Values below them
+    are only counted and values above dropped, so that no task sorts a whole
+    group.  There must be few enough groups to broadcast their bounds; keys and
+    values must not be null.
+    """
+    levels = [0.5 - 4.0 / ACCURACY, 0.5 + 4.0 / ACCURACY]
+    bounds = df.groupBy(*keys).agg(F.count("*").alias("n"), F.percentile_approx(value, levels, ACCURACY).alias("_bounds"))
+    near = df.join(F.broadcast(bounds), keys).where(F.col(value) <= F.col("_bounds")[1])
+    # All values below the bounds share the group of null, which sorts first.
+    counts = near.groupBy(*keys, "n", F.when(F.col(value) >= F.col("_bounds")[0], F.col(value)).alias("_value")).agg(F.count("*").alias("_times"))
+    up_to = F.sum("_times").over(Window.partitionBy(*keys).orderBy("_value"))
+    ranked = counts.withColumn("_below", up_to - F.col("_times"))
+    middle = [F.max(F.when(F.col("_below") <= F.expr(rank), F.col("_value"))) for rank in ("(n - 1) div 2", "n div 2")]
+    return ranked.groupBy(*keys, "n").agg(((middle[0] + middle[1]) / 2).alias("median"))
+
+
+def average_rank(value: str, by: list[str]) -> Column:
+    """The row's rank by ``value`` within ``by``, from 1; equal values share their average rank."""
+    order = Window.partitionBy(*by).orderBy(value)
+    equal = F.count("*").over(order.rangeBetween(Window.currentRow, Window.currentRow))
+    return F.rank().over(order) + (equal - 1) / 2
+
+
+def rank_correlations(df: DataFrame, cols: list[str], target: str, by: str) -> DataFrame:
+    """Spearman's rho between each of ``cols`` and ``target`` among the rows of each ``by``.
+
+    Returns ``at`` (the column's place), ``by`` and ``rho``.  Rows where the
+    column is missing are left out before ranking; groups in which either side
+    is constant are left out of the result.  ``target`` may be infinite.
+    """
+    group = ["at", by]
+    ranked = finite_values(df, cols, [by, target]).withColumns({"_a": average_rank("value", group), "_b": average_rank(target, group)})
+    # The built-in correlation fails where one side is constant.
+    rho = F.try_divide(F.covar_pop("_a", "_b"), F.stddev_pop("_a") * F.stddev_pop("_b"))
+    found = ranked.groupBy(*group).agg(rho.alias("rho"), *[(F.min(c) < F.max(c)).alias(f"{c}_varies") for c in ("_a", "_b")])
+    return found.where("_a_varies and _b_varies").select(*group, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("rho"))).alias("rho"))
+
+
 def approx_medians(df: DataFrame, cols: list[str], accuracy: int = ACCURACY) -> dict[str, float | None]:
     """A value of each column whose rank lies within ``n / accuracy`` of the middle."""
     if not cols:
