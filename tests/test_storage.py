@@ -1,5 +1,5 @@
-"""Sinks and stored tables: partition replacement, idempotent upserts,
-round trips and incremental refresh."""
+"""Sinks and stored tables: partition replacement, versions, round trips,
+column names and incremental refresh."""
 
 from __future__ import annotations
 
@@ -11,12 +11,14 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_frames_match, table_root
-from tidemark.jobs import common, panel, prices, training
+from oracle import assert_frames_match, duckdb_frame, table_root
+from tidemark.jobs import common, financials, panel, prices, training
+from tidemark.jobs.panel_sql import PRICE_TABLE_VERSIONS_SQL
 from tidemark.operators import series
-from tidemark.sources import bars, storage
-from tidemark.sources.storage import materialized, read_partitioned, upsert_by_key, write_by_symbol
+from tidemark.sources import bars, versions
+from tidemark.sources.storage import materialized, read_partitioned, write_by_symbol
 from tidemark.sources.tables import Tables
+from tidemark.sources.versions import VersionedTable
 
 
 def fresh(prefix: str) -> str:
@@ -32,52 +34,68 @@ def test_rewrite_replaces_only_written_symbols(spark):
     assert rows == [("A", 1, 1.0), ("B", 2, 3.0)]
 
 
-def test_upsert_applies_later_deliveries_once(spark):
-    table = fresh("store")
-    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
-    schema = "symbol string, date date, fetched_at timestamp, close double, volume long"
-    base = spark.createDataFrame([("A", dt.date(2024, 1, 1), t1, 1.0, 10), ("A", dt.date(2024, 1, 2), t1, 2.0, 20)], schema)
-    batch = spark.createDataFrame([("A", dt.date(2024, 1, 1), t0, 9.0, 90), ("A", dt.date(2024, 1, 2), t1, 2.0, 20), ("A", dt.date(2024, 1, 3), t1, None, 30)], schema)
-    keys = ["symbol", "date"]
-    upsert_by_key(spark, base, table, keys, "fetched_at", ["close", "volume"])
-    upsert_by_key(spark, batch, table, keys, "fetched_at", ["close", "volume"])
-    once = sorted(tuple(r) for r in spark.read.parquet(table).select("date", "close", "volume").collect())
-    upsert_by_key(spark, batch, table, keys, "fetched_at", ["close", "volume"])
-    twice = sorted(tuple(r) for r in spark.read.parquet(table).select("date", "close", "volume").collect())
-    assert once == twice
-    assert once == [(dt.date(2024, 1, 1), 1.0, 10), (dt.date(2024, 1, 2), 2.0, 20), (dt.date(2024, 1, 3), None, 30)]
-
-
-def test_upserts_of_two_feeds_keep_every_row(spark):
-    table = fresh("store")
-    schema = "symbol string, date date, fetched_at timestamp, close double, volume long"
-    for symbol, day in (("A", 1), ("B", 1), ("A", 2), ("C", 3), ("A", 3)):
-        row = (symbol, dt.date(2024, 1, day), dt.datetime(2024, 2, day), float(day), day)
-        upsert_by_key(spark, spark.createDataFrame([row], schema), table, ["symbol", "date"], "fetched_at", ["close", "volume"])
-    stored = sorted((r.symbol, r.date.day) for r in spark.read.parquet(table).collect())
-    assert stored == [("A", 1), ("A", 2), ("A", 3), ("B", 1), ("C", 3)]
+PRICES = "symbol string, date date, fetched_at timestamp, close double, volume long"
 
 
-def test_upsert_after_a_stop_restores_lost_partitions(spark, monkeypatch):
-    table = fresh("store")
-    schema = "symbol string, date date, fetched_at timestamp, close double, volume long"
+def price(symbol, day, fetched, close=1.0, volume=1):
+    return symbol, dt.date(2024, 1, day), dt.datetime(2024, 2, fetched), close, volume
+
+
+def test_later_deliveries_count_once(spark):
+    store = VersionedTable(spark, fresh("store"), PRICES)
+    store.add(spark.createDataFrame([price("A", 1, 2, 1.0, 10), price("A", 2, 2, 2.0, 20)], PRICES))
+    batch = spark.createDataFrame([price("A", 1, 1, 9.0, 90), price("A", 2, 2, 2.0, 20), price("A", 3, 2, None, 30)], PRICES)
+    seen = []
+    for step in (lambda: store.add(batch), lambda: store.add(batch), lambda: store.compact(bars.latest_bars)):
+        step()
+        seen.append(sorted((r.date.day, r.close, r.volume) for r in bars.latest_bars(store.changes()).collect()))
+    assert seen == [[(1, 1.0, 10), (2, 2.0, 20), (3, None, 30)]] * 3
+    assert store.since_compaction() == 1 and store.changes().count() == 3
+
 
-    def row(symbol, day):
-        return spark.createDataFrame([(symbol, dt.date(2024, 1, day), dt.datetime(2024, 2, day), 1.0, 1)], schema)
+def test_every_version_stays_readable(spark):
+    store = VersionedTable(spark, fresh("store"), PRICES)
+    assert store.changes().count() == 0
+    for day, symbol in enumerate("ABACA", 1):
+        store.add(spark.createDataFrame([price(symbol, day, day)], PRICES))
+    before = store.changes(3)
+    store.compact(bars.latest_bars)
+    store.add(spark.createDataFrame([price("D", 6, 6)], PRICES))
+    assert store.versions() == [1, 2, 3, 4, 5, 6, 7]
+    assert sorted((r.symbol, r.date.day) for r in before.collect()) == [("A", 1), ("A", 3), ("B", 2)]
+    assert sorted((r.symbol, r.date.day) for r in store.changes(3).collect()) == [("A", 1), ("A", 3), ("B", 2)]
+    assert sorted(r.symbol for r in store.changes().collect()) == ["A", "A", "A", "B", "C", "D"]
 
-    def upsert(batch):
-        upsert_by_key(spark, batch, table, ["symbol", "date"], "fetched_at", ["close", "volume"])
 
-    def stop(*args, **kwargs):
+def test_what_a_stopped_run_wrote_is_not_read(spark, monkeypatch):
+    store = VersionedTable(spark, fresh("store"), PRICES)
+    store.add(spark.createDataFrame([price("A", 1, 1)], PRICES))
+
+    def stop(*args):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setattr(storage, "write_by_symbol", stop)
+        patched.setattr(versions, "mark_done", stop)
         with pytest.raises(RuntimeError):
-            upsert(row("A", 1))
-    upsert(row("B", 2))
-    stored = read_partitioned(spark, table, schema=row("A", 1).schema)
-    assert sorted(r.symbol for r in stored.collect()) == ["A", "B"]
+            store.add(spark.createDataFrame([price("B", 1, 1)], PRICES))
+    assert [r.symbol for r in store.changes().collect()] == ["A"]
+    store.add(spark.createDataFrame([price("C", 1, 1)], PRICES))
+    assert sorted(r.symbol for r in store.changes().collect()) == ["A", "C"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_price_versions_equal_refreshes_of_each_day(spark, scale):
+    root = table_root(scale)
+    found = prices.price_table_versions(spark, root)
+    assert_frames_match(found, duckdb_frame(root, PRICE_TABLE_VERSIONS_SQL), key=["refreshed_on"])
+
+
+def test_price_versions_count_what_is_revised_and_taken_back(spark):
+    changes = [("A", 1, 1, 1.0), ("A", 1, 2, 2.0), ("A", 1, 4, 1.0), ("A", 2, 2, None), ("A", 2, 3, None), ("B", 1, 3, 5.0), ("B", 1, 4, 6.0)]
+    table = spark.createDataFrame([(s, dt.date(2024, 1, d), v, c, 7) for s, d, v, c in changes], "symbol string, date date, version long, close double, volume long")
+    found = sorted(tuple(r) for r in prices.version_changes(table).collect())
+    # version, symbols, rows, inserted, updated, revised later
+    assert found == [(1, 1, 1, 1, 0, 0), (2, 1, 2, 1, 1, 1), (3, 2, 3, 1, 0, 2), (4, 2, 3, 0, 2, 0)]
 
 
 def test_empty_and_missing_tables_read_as_empty(spark):
@@ -104,13 +122,51 @@ def test_stored_panel_has_one_file_for_each_symbol(spark, small_root, broadcasts
 def test_price_refresh_keeps_symbols_it_has_no_bars_for(spark):
     table = fresh("prices")
     feed = "symbol string, trade_date date, close double, volume long, fetched_at timestamp"
+    results = []
     for symbols in ("AB", "B"):
         root = fresh("landed")
         rows = [(s, dt.date(2024, 1, 2), float(len(symbols)), 5, dt.datetime(2024, 2, 1)) for s in symbols]
         spark.createDataFrame(rows, feed).write.parquet(f"{root}/bar_feed.parquet")
         spark.createDataFrame([("A",), ("B",)], "symbol string").write.parquet(f"{root}/constituents.parquet")
-        stored = prices.price_table(spark, root, table).collect()
-    assert sorted((r.symbol, r.close) for r in stored) == [("A", 2.0), ("B", 1.0)]
+        results.append(prices.price_table(spark, root, table))
+    # A run returns what it refreshed, and its result outlives the next one.
+    assert [sorted((r.symbol, r.close) for r in rows.collect()) for rows in results] == [[("A", 2.0), ("B", 2.0)], [("B", 1.0)]]
+    assert sorted((r.symbol, r.close) for r in prices.stored_prices(spark, table).collect()) == [("A", 2.0), ("B", 1.0)]
+    assert sorted((r.symbol, r.close) for r in prices.stored_prices(spark, table, 1).collect()) == [("A", 2.0), ("B", 2.0)]
+
+
+LINES = "symbol string, statement string, report_date date, metric string, value double, fetched_at timestamp"
+
+
+def test_line_items_that_differ_in_case_stay_apart(spark):
+    root, table = fresh("landed"), fresh("financials")
+    names = ["Net Income", "NET INCOME", "net income", "Sector", "Net Income (2)"]
+    cells = [("A", "income", dt.date(2024, 3, 31), name, float(i), dt.datetime(2024, 5, 1)) for i, name in enumerate(names)]
+    spark.createDataFrame(cells, LINES).write.parquet(f"{root}/statement_lines.parquet")
+    spark.createDataFrame([("A",)], "symbol string").write.parquet(f"{root}/constituents.parquet")
+    profile = ("A", dt.datetime(2024, 5, 1), "Energy", None, None, None, None)
+    columns = "symbol string, fetched_at timestamp, sector string, industry string, currency string, employees long, summary string"
+    spark.createDataFrame([profile], columns).write.parquet(f"{root}/profiles.parquet")
+    assert {(r.metric, r.value) for r in financials.build_financials(spark, root, table).collect()} == {(n, float(i)) for i, n in enumerate(names)}
+    for wide in (financials.stored_financials(spark, table), financials.pivot_all_metrics(spark, root)):
+        assert dict(zip(wide.columns, wide.first())) == {"symbol": "A", "report_date": dt.date(2024, 3, 31), "sector": "Energy"} | {n: float(i) for i, n in enumerate(names)}
+
+
+def test_panel_headers_that_differ_in_case_stay_apart(spark, small_root):
+    root = fresh("landed")
+    for name in ("bar_feed", "constituents"):
+        os.makedirs(root, exist_ok=True)
+        os.symlink(os.path.join(small_root, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    symbol = panel.build_dataset(spark, small_root).first().symbol
+    body = "symbol,report_date,Net Income,NET INCOME,Close,sector\n" + f"{symbol},2022-03-31,1.5,2,3.5,Energy\n"
+    file = (f"financials/{symbol}.csv", body, dt.datetime(2024, 1, 1))
+    spark.createDataFrame([file], "path string, body string, modified_at timestamp").write.parquet(f"{root}/financial_files.parquet")
+    for job in (panel.build_dataset, panel.dataset_round_trip, panel.dataset_csv_round_trip):
+        built = job(spark, root)
+        assert built.columns[-3:] == ["Close", "NET INCOME", "Net Income"] and built.columns[2] == "close"
+        rows = [tuple(r) for r in built.toDF(*[f"c{i}" for i in range(len(built.columns))]).collect()]
+        assert {r[-3:] for r in rows if r[4] is not None} == {(3.5, 2.0, 1.5)}
+    assert training.feature_missing_ratio(spark, root).count() > 10
 
 
 def test_stored_panels_depend_on_the_settings(spark, small_root, monkeypatch):
@@ -124,12 +180,12 @@ def test_delivery_merge_reaches_the_full_refresh(spark, medium_root):
     t = Tables(spark, medium_root)
     universe = bars.read_universe(t.constituents)
     at = F.lit("2026-01-30 00:00:00+00:00").cast("timestamp")
-    table = fresh("store")
-    write_by_symbol(bars.refresh_prices(t.bar_feed.where(F.col("fetched_at") < at), universe, keep_version=True), table)
+    store = VersionedTable(spark, fresh("store"), PRICES)
+    store.add(bars.refresh_prices(t.bar_feed.where(F.col("fetched_at") < at), universe, keep_version=True))
     batch = bars.refresh_prices(t.bar_feed.where(F.col("fetched_at") >= at), universe, keep_version=True)
     for _ in range(2):
-        upsert_by_key(spark, batch, table, ["symbol", "date"], "fetched_at", ["close", "volume"])
-    stored = spark.read.parquet(table).select("symbol", "date", "close", "volume")
+        store.add(batch)
+    stored = bars.latest_bars(store.changes()).select("symbol", "date", "close", "volume")
     assert_frames_match(stored, common.prices(spark, medium_root).toPandas(), key=["symbol", "date"])
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import symbol_from_path
-from tidemark.plans.dataset import benchmark_forward_returns, build_panel, candidate_prices
+from tidemark.plans.dataset import DATASET_COLUMNS, OUTCOME_COLUMNS, benchmark_forward_returns, build_panel, candidate_prices
 from tidemark.sources.bars import BENCHMARK_SYMBOL, HISTORY_START, read_universe, refresh_benchmark, refresh_prices
 from tidemark.sources.financial_files import file_symbols, header_vocabulary, wide_reports
+from tidemark.sources.headers import column_names
 from tidemark.sources.tables import Tables
 
 
@@ -62,15 +63,16 @@ def panel_inputs(spark: SparkSession, root: str, bar_feed: DataFrame | None = No
     t = Tables(spark, root)
     feed = bar_feed if bar_feed is not None else t.bar_feed
     files = included_files(feed, t.constituents, t.financial_files)
-    metrics, any_file = header_vocabulary(files)
+    headers, any_file = header_vocabulary(files)
+    names = column_names(headers, taken=(*DATASET_COLUMNS, *OUTCOME_COLUMNS))
     # Only the column set depends on which files are included; a report of a
     # symbol without prices never matches a price row, so the reports are
     # read from every file and the feed is not scanned again for them.
     return PanelInputs(
         prices=candidate_prices(refresh_prices(feed, read_universe(t.constituents)), file_symbols(t.financial_files)),
-        reports=wide_reports(t.financial_files, metrics),
+        reports=wide_reports(t.financial_files, headers, names),
         bench_returns=benchmark_forward_returns(refresh_benchmark(feed)),
-        metrics=metrics,
+        metrics=list(names.values()),
         files=files,
         has_candidates=any_file,
     )

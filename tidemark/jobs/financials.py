@@ -11,8 +11,10 @@ from tidemark.operators.asof import asof_join
 from tidemark.sources import financial_files as ff
 from tidemark.sources import statements as st
 from tidemark.sources.bars import read_universe
-from tidemark.sources.storage import fresh_path, standing_path, write_by_symbol
+from tidemark.sources.headers import with_headers
+from tidemark.sources.storage import fresh_path, standing_path
 from tidemark.sources.tables import Tables
+from tidemark.sources.versions import VersionedTable, newest_refresh
 
 
 def _financials(spark: SparkSession, root: str) -> DataFrame:
@@ -31,22 +33,34 @@ def build_financials(spark: SparkSession, root: str, table: str | None = None) -
 
     Returns the long form.  The wide record (one column per line item,
     ``sector`` last) goes to a table partitioned by symbol that stands from
-    run to run, one for each landed folder unless ``table`` names another; a
-    run replaces only the symbols that it refreshed.  The long form is
-    computed once and stored; the line items and the wide record come from it.
+    run to run, one for each landed folder unless ``table`` names another.  A
+    run adds a version with the symbols that it refreshed (see
+    :func:`stored_financials`).  The long form is computed once and stored; the
+    line items and the wide record come from it.
     """
     folder = fresh_path(spark, "financials")
     _financials(spark, root).write.parquet(folder)
     financials = spark.read.parquet(folder)
     wide = st.pivot_metrics(financials, _metric_list(financials))
-    write_by_symbol(wide, table or standing_path(spark, "financials", root), order_by=("report_date",))
+    financials_store(spark, table or standing_path(spark, "financials", root)).add(wide)
     return financials
 
 
+def financials_store(spark: SparkSession, table: str) -> VersionedTable:
+    return VersionedTable(spark, table, partition_by="symbol", order_by=("report_date",))
+
+
+def stored_financials(spark: SparkSession, table: str) -> DataFrame:
+    """The wide records of all refreshes at ``table``, each symbol's from its newest one.
+
+    Line items that a refresh did not know are null in its records."""
+    return with_headers(newest_refresh(financials_store(spark, table).changes()).drop("version"))
+
+
 def pivot_all_metrics(spark: SparkSession, root: str) -> DataFrame:
     """One row per symbol and quarter with every line item as a column."""
     financials = _financials(spark, root)
-    return st.pivot_metrics(financials, _metric_list(financials))
+    return with_headers(st.pivot_metrics(financials, _metric_list(financials)))
 
 
 def pivot_core_metrics(spark: SparkSession, root: str) -> DataFrame:

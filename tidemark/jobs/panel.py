@@ -25,6 +25,7 @@ from tidemark.plans.dataset import (
 from tidemark.sources.bars import BENCHMARK_SYMBOL
 from tidemark.sources.csv_tables import read_csv, write_csv
 from tidemark.sources.financial_files import wide_reports
+from tidemark.sources.headers import headers_of, with_headers
 from tidemark.sources.storage import fresh_path, read_partitioned, write_by_symbol
 from tidemark.sources.tables import Tables
 
@@ -64,11 +65,11 @@ def build_dataset(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.jobs.training import existing_panel_store, stored_panel
 
     if existing_panel_store(spark, root) is not None:
-        return stored_panel(spark, root)
+        return with_headers(stored_panel(spark, root))
     inputs = common.panel_inputs(spark, root)
     if not inputs.has_candidates:
         return build_panel(inputs.prices, inputs.reports, inputs.bench_returns, inputs.metrics)
-    return stored_panel(spark, root, inputs=inputs)
+    return with_headers(stored_panel(spark, root, inputs=inputs))
 
 
 def build_dataset_known_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -194,7 +195,7 @@ def dataset_round_trip(spark: SparkSession, root: str) -> DataFrame:
     columns = [*DATASET_COLUMNS, *inputs.metrics]
     if not write_dataset(panel, path, inputs.has_candidates):
         return panel
-    return read_dataset(spark, path, columns)
+    return with_headers(read_dataset(spark, path, columns))
 
 
 def dataset_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -206,8 +207,7 @@ def dataset_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
         return panel
     path = fresh_path(spark, "dataset_csv")
     write_csv(panel, path)
-    types = {f.name: f.dataType.simpleString() for f in panel.schema.fields if f.name in DATASET_COLUMNS or f.name in inputs.metrics}
-    return read_csv(spark, path, types)
+    return read_csv(spark, path, {h: f.dataType.simpleString() for h, f in zip(headers_of(panel), panel.schema.fields)})
 
 
 # Deliveries fetched before this instant built the stored panel that the

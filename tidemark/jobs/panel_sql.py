@@ -190,3 +190,26 @@ FROM ({_prices_fetched("fetched_at >= TIMESTAMPTZ '2026-01-30 00:00:00+00'")}) b
 LEFT JOIN ({_prices_fetched("fetched_at < TIMESTAMPTZ '2026-01-30 00:00:00+00'")}) e USING (symbol, date)
 GROUP BY b.symbol
 """
+
+# Each day's version is the refresh over all rows fetched up to its end.
+PRICE_TABLE_VERSIONS_SQL = f"""
+WITH bars AS (
+  SELECT symbol, trade_date AS date, CASE WHEN isnan(close) THEN NULL ELSE close END AS close, volume,
+         fetched_at, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM bar_feed
+  WHERE trade_date >= DATE '2010-01-01' AND symbol IN ({READ_UNIVERSE_SQL})
+), days AS (
+  SELECT day, lag(day) OVER (ORDER BY day) AS before, max(day) OVER () AS final FROM (SELECT DISTINCT day FROM bars)
+), held AS (
+  SELECT d.day, b.symbol, b.date, arg_max({{'c': close, 'v': volume}}, fetched_at) AS price
+  FROM days d JOIN bars b ON b.day <= d.day GROUP BY ALL
+)
+SELECT d.day AS refreshed_on, count(DISTINCT h.symbol) AS symbols, count(*) AS rows,
+       count(*) FILTER (p.symbol IS NULL) AS inserted,
+       count(*) FILTER (p.symbol IS NOT NULL AND p.price IS DISTINCT FROM h.price) AS updated,
+       count(*) FILTER (f.price IS DISTINCT FROM h.price) AS revised_later
+FROM days d JOIN held h ON h.day = d.day
+LEFT JOIN held p ON p.day = d.before AND p.symbol = h.symbol AND p.date = h.date
+JOIN held f ON f.day = d.final AND f.symbol = h.symbol AND f.date = h.date
+GROUP BY ALL
+"""

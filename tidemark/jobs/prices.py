@@ -3,14 +3,15 @@ bar checks, revisions, delivery merges, profiles and coverage."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.jobs import common
 from tidemark.sources import bars
 from tidemark.sources.profiles import latest_profiles
-from tidemark.sources.storage import fresh_path, read_partitioned, standing_path, upsert_by_key, write_by_symbol
+from tidemark.sources.storage import fresh_path, latest_by_key, standing_path
 from tidemark.sources.tables import Tables
+from tidemark.sources.versions import VersionedTable, newest_refresh
 
 # Deliveries fetched at or after this instant form the incoming batch of the
 # delivery merge; earlier ones built the stored table.
@@ -25,17 +26,25 @@ def read_universe_job(spark: SparkSession, root: str) -> DataFrame:
     return bars.read_universe(Tables(spark, root).constituents)
 
 
+def price_store(spark: SparkSession, table: str) -> VersionedTable:
+    return VersionedTable(spark, table, PRICE_SCHEMA, partition_by="symbol", order_by=("date",))
+
+
 def price_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Refresh the per-symbol price table and return its rows of current members.
+    """Refresh the per-symbol price table and return the refreshed rows.
 
     The table stands from run to run, one for each landed folder unless
-    ``table`` names another.  A run replaces the symbols that it has bars for
-    and keeps all others.
+    ``table`` names another.  A run adds a version with the symbols that it has
+    bars for; results of earlier runs stay readable.  :func:`stored_prices`
+    gives the whole table.
     """
-    path = table or standing_path(spark, "prices", root)
-    write_by_symbol(common.prices(spark, root), path, order_by=("date",))
-    universe = bars.read_universe(Tables(spark, root).constituents).select("symbol")
-    return read_partitioned(spark, path, schema=PRICE_SCHEMA).join(universe, "symbol", "left_semi").select(*PRICE_COLUMNS)
+    store = price_store(spark, table or standing_path(spark, "prices", root))
+    return store.read([store.add(common.prices(spark, root))]).select(*PRICE_COLUMNS)
+
+
+def stored_prices(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """The price table as of version ``upto``, by default the newest: each symbol's rows from its latest refresh."""
+    return newest_refresh(price_store(spark, table).changes(upto)).select(*PRICE_COLUMNS)
 
 
 def assert_unique_dates(df: DataFrame) -> None:
@@ -99,9 +108,8 @@ def merge_price_delivery(spark: SparkSession, root: str, cutoff: str = DELIVERY_
     built from earlier ones; return inserted, updated and unchanged keys per
     symbol.
 
-    The stored table keeps each row's ``fetched_at``, so the upsert replaces
-    a row only with a later delivery, and re-applying a batch changes
-    nothing.
+    The stored table keeps each row's ``fetched_at``, so that a row is replaced
+    only by a later delivery, and re-applying a batch changes nothing.
     """
     t = Tables(spark, root)
     universe = bars.read_universe(t.constituents)
@@ -109,10 +117,67 @@ def merge_price_delivery(spark: SparkSession, root: str, cutoff: str = DELIVERY_
     before = bars.refresh_prices(t.bar_feed.where(F.col("fetched_at") < at), universe, keep_version=True)
     batch = bars.refresh_prices(t.bar_feed.where(F.col("fetched_at") >= at), universe, keep_version=True)
 
-    table = fresh_path(spark, "price_store")
-    write_by_symbol(before, table)
-    upsert_by_key(spark, batch, table, ["symbol", "date"], "fetched_at", ["close", "volume"])
-    return delivery_counts(before, batch)
+    store = delivery_store(spark, fresh_path(spark, "price_store"))
+    built = store.read([store.add(before)])
+    return delivery_counts(built, store.read([store.add(batch)]))
+
+
+def delivery_store(spark: SparkSession, table: str) -> VersionedTable:
+    """Delivered prices by version; :func:`bars.latest_bars` of them is the price table."""
+    return VersionedTable(spark, table, f"{PRICE_SCHEMA}, fetched_at timestamp")
+
+
+def price_table_versions(spark: SparkSession, root: str) -> DataFrame:
+    """What each day's deliveries changed in the price table, and how much of it was revised later.
+
+    Every day on which something was fetched becomes a version of the stored
+    table.  One pass over each price's history gives the figures of all versions.
+    """
+    t = Tables(spark, root)
+    rows = bars.clean_bars(t.bar_feed).join(bars.read_universe(t.constituents).select("symbol"), "symbol", "left_semi")
+    rows = rows.withColumn("refreshed_on", F.date_from_unix_date(F.expr("cast(floor(unix_seconds(fetched_at) / 86400) as int)")))
+    latest = latest_by_key(rows, ["symbol", "date", "refreshed_on"], "fetched_at", ["close", "volume"])
+    # One row a day, bounded by the calendar.
+    days = rows.select("refreshed_on").distinct().withColumn("version", F.row_number().over(Window.orderBy("refreshed_on")).cast("long"))
+    store = delivery_store(spark, fresh_path(spark, "price_versions"))
+    store.add_all(latest.join(F.broadcast(days), "refreshed_on"))
+    return version_changes(store.changes()).join(F.broadcast(days), "version", "right").fillna(0).select(
+        "refreshed_on", "symbols", "rows", "inserted", "updated", "revised_later"
+    )
+
+
+def version_changes(changes: DataFrame) -> DataFrame:
+    """Per ``version`` of a price table: what it holds, what it inserted and updated, and what later versions revise.
+
+    ``changes`` holds at most one row per key and version."""
+    history = Window.partitionBy("symbol", "date").orderBy("version")
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    changes = changes.withColumn("_now", F.struct("close", "volume"))
+    dated = changes.select(
+        "symbol",
+        "version",
+        F.lead("version").over(history).alias("_until"),
+        (F.row_number().over(history) == 1).alias("_new"),
+        F.col("_now").eqNullSafe(F.lag("_now").over(history)).alias("_same"),
+        (~F.col("_now").eqNullSafe(F.last("_now").over(whole))).alias("_revised"),
+    )
+    # A price that is revised later counts from its version on until the next one of its key.
+    steps = F.array(
+        F.struct("version", F.col("_new").cast("int").alias("inserted"), (~F.col("_new") & ~F.col("_same")).cast("int").alias("updated"), F.col("_revised").cast("int").alias("open")),
+        F.struct(F.col("_until").alias("version"), F.lit(0).alias("inserted"), F.lit(0).alias("updated"), (-F.col("_revised").cast("int")).alias("open")),
+    )
+    per_version = dated.select(F.inline(steps)).where("version is not null").groupBy("version").agg(*[F.sum(c).alias(c) for c in ("inserted", "updated", "open")])
+    first_seen = changes.groupBy("symbol").agg(F.min("version").alias("version")).groupBy("version").agg(F.count("*").alias("_symbols"))
+    # One row a version.
+    so_far = Window.orderBy("version")
+    return per_version.join(first_seen, "version", "left").select(
+        "version",
+        F.sum(F.coalesce("_symbols", F.lit(0))).over(so_far).alias("symbols"),
+        F.sum("inserted").over(so_far).alias("rows"),
+        "inserted",
+        "updated",
+        F.sum("open").over(so_far).alias("revised_later"),
+    )
 
 
 def coverage_report(spark: SparkSession, root: str) -> DataFrame:

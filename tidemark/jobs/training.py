@@ -24,7 +24,7 @@ from tidemark.ml import classifier as clf
 from tidemark.operators import series, stats
 from tidemark.operators.splits import TRAIN, chronological_split, ordered_split
 from tidemark.plans import preparation
-from tidemark.plans.dataset import DATASET_COLUMNS, build_panel
+from tidemark.plans.dataset import DATASET_COLUMNS, OUTCOME_COLUMNS, build_panel
 from tidemark.plans.preparation import FeaturePlan, plan_features, train_rows, training_matrix
 from tidemark.jobs.panel import write_dataset
 from tidemark.sources import bars
@@ -32,11 +32,10 @@ from tidemark.sources.storage import fresh_path, input_fingerprint, materialized
 from tidemark.sources.tables import table_path
 
 PANEL_INPUTS = ("bar_feed", "constituents", "financial_files")
-OUTCOME_COLUMNS = ("bench_return", "known")
 
 
 # Raised whenever the stored panel, plan or model would come out differently.
-FORMAT = 2
+FORMAT = 3
 
 
 def panel_key(spark: SparkSession, root: str) -> str:

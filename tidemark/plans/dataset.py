@@ -40,6 +40,8 @@ DATASET_COLUMNS = [
     "future_return",
     "label",
 ]
+# Columns that a panel may carry besides: what the label was drawn from.
+OUTCOME_COLUMNS = ("bench_return", "known")
 
 
 def candidate_prices(prices: DataFrame, symbols_with_file: DataFrame, benchmark: str = BENCHMARK_SYMBOL) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import parse_iso_date, parse_number, symbol_from_path, unquote_field
+from tidemark.sources.headers import named
 
 # Header names that carry keys rather than metrics.
 KEY_FIELDS = ("symbol", "report_date", "sector")
@@ -140,9 +141,10 @@ def header_vocabulary(financial_files: DataFrame) -> tuple[list[str], bool]:
     return sorted(m for m in found if m is not None), None in found
 
 
-def wide_reports(financial_files: DataFrame, metrics: list[str]) -> DataFrame:
+def wide_reports(financial_files: DataFrame, metrics: list[str], names: dict[str, str] | None = None) -> DataFrame:
     """One row per dated report: ``symbol, report_date, sector`` and one
-    double column per name in ``metrics`` (null where the file lacks it).
+    double column per header in ``metrics`` (null where the file lacks it),
+    named as ``names`` says, by default like the header.
 
     A file that repeats a report date keeps its first such line.  Built by a
     projection over each line, so no pivot shuffle is needed.
@@ -165,9 +167,8 @@ def wide_reports(financial_files: DataFrame, metrics: list[str]) -> DataFrame:
         lambda name: parse_number(_cell_at(F.col("cells"), F.array_position(F.col("header"), name))),
     )
     aligned = chosen.select("symbol", "report_date", "sector", values.alias("_values"))
-    return aligned.select(
-        "symbol", "report_date", "sector", *[F.col("_values")[i].alias(m) for i, m in enumerate(metrics)]
-    )
+    columns = [named(F.col("_values")[i], (names or {}).get(m, m), m) for i, m in enumerate(metrics)]
+    return aligned.select("symbol", "report_date", "sector", *columns)
 
 
 def file_symbols(financial_files: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.sources.headers import column_names, named
 from tidemark.sources.profiles import latest_profiles
 from tidemark.sources.storage import latest_by_key
 
@@ -92,14 +93,23 @@ def build_financials(statement_lines: DataFrame, profiles: DataFrame, universe:
 
 
 def pivot_metrics(financials: DataFrame, metrics: list[str]) -> DataFrame:
-    """One wide record per ``(symbol, report_date)``: a column per name in
-    ``metrics``, ``sector`` last."""
+    """One wide record per ``(symbol, report_date)``: a column per line item in
+    ``metrics``, ``sector`` last.
+
+    Line items that differ only in case get columns of their own (see
+    :mod:`tidemark.sources.headers`)."""
+    names = column_names(metrics, taken=("symbol", "report_date", "sector"))
+    column = F.col("metric")
+    for metric, name in names.items():
+        if name != metric:
+            column = F.when(F.col("metric") == metric, name).otherwise(column)
     wide = (
-        financials.groupBy("symbol", "report_date", "sector")
-        .pivot("metric", metrics)
+        financials.withColumn("metric", column)
+        .groupBy("symbol", "report_date", "sector")
+        .pivot("metric", list(names.values()))
         .agg(F.first("value"))
     )
-    return wide.select("symbol", "report_date", *[F.col(f"`{m}`") for m in metrics], "sector")
+    return wide.select("symbol", "report_date", *[named(F.col(f"`{n}`"), n, m) for m, n in names.items()], "sector")
 
 
 def core_metrics(financials: DataFrame) -> DataFrame:

@@ -1,17 +1,13 @@
-"""Sinks: per-symbol tables, key-based upserts and the work area.
+"""Sinks and the work area: per-symbol tables, the latest row per key, and artifacts stored once per input.
 
-Stored tables are Parquet folders partitioned by ``symbol``.  A refresh
-overwrites only the symbol partitions it writes (dynamic partition
-overwrite), so reruns replace refreshed symbols and keep the others, and a
-rerun after a failure rewrites the same partitions instead of duplicating
-them.
+Tables that standing jobs refresh grow by versions (see
+:mod:`tidemark.sources.versions`).
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,71 +116,10 @@ def standing_path(spark: SparkSession, name: str, root: str) -> str:
     return f"{work_root(spark)}/{WORK_SUBDIR}/standing/{name}-{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
 
 
-def staged_copies(spark: SparkSession, staging: str) -> list[str]:
-    """Completed copies in a staging folder: what stopped runs left behind."""
-    jpath, fs = _fs(spark, staging)
-    if not fs.exists(jpath):
-        return []
-    folders = [st.getPath().toString() for st in fs.listStatus(jpath)]
-    return sorted(f for f in folders if path_exists(spark, f"{f}/_SUCCESS"))
-
-
-def merge_partitions(
-    spark: SparkSession,
-    batch: DataFrame,
-    table: str,
-    merge: Callable[[DataFrame], DataFrame],
-    partition_col: str = "symbol",
-    order_by: tuple[str, ...] = ("date",),
-) -> DataFrame:
-    """Merge ``batch`` into the partitioned table at ``table``; return the
-    rewritten partitions as the table holds them.
-
-    ``merge`` reduces stored and new rows, which have the batch's columns, to
-    the rows to store.  It must give the same result however often and in
-    whatever order a batch is applied.  Only partitions that the batch
-    touches are read and rewritten.
-
-    The merged partitions are first written to a staging folder and removed
-    from there once the table holds them.  If a run stops while it replaces
-    partitions, its staged copy stays, and the next merge, whatever its
-    batch, takes it in together with the stored rows.
-    """
-    staging = f"{table.rstrip('/')}/_staging"
-    for copy in staged_copies(spark, staging):
-        batch = batch.unionByName(spark.read.schema(batch.schema).parquet(copy))
-    touched = batch.select(partition_col).distinct()
-    # Partition pruning: only the touched symbols are scanned.
-    current = read_partitioned(spark, table, partition_col, schema=batch.schema).select(*batch.columns)
-    own = f"{staging}/{uuid.uuid4().hex}"
-    merge(current.join(touched, partition_col, "left_semi").unionByName(batch)).write.parquet(own)
-    write_by_symbol(spark.read.schema(batch.schema).parquet(own), table, order_by=order_by, partition_col=partition_col)
-    jpath, fs = _fs(spark, own)
-    fs.delete(jpath, True)
-    return read_partitioned(spark, table, partition_col, schema=batch.schema).join(touched, partition_col, "left_semi").select(*batch.columns)
-
-
-def upsert_by_key(
-    spark: SparkSession,
-    batch: DataFrame,
-    table: str,
-    keys: list[str],
-    version: str,
-    payload: list[str],
-    partition_col: str = "symbol",
-    order_by: tuple[str, ...] = ("date",),
-) -> None:
-    """Merge ``batch`` into the partitioned table at ``table`` (see
-    :func:`merge_partitions`): a row replaces the stored row of its key when
-    its ``version`` is later, ties broken by payload as in :func:`latest_by_key`."""
-    merge_partitions(
-        spark,
-        batch.select(*keys, version, *payload),
-        table,
-        lambda rows: latest_by_key(rows, keys, version, payload).select(*keys, version, *payload),
-        partition_col,
-        order_by,
-    )
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it does not exist."""
+    jpath, fs = _fs(spark, folder)
+    return [st.getPath().getName() for st in fs.listStatus(jpath)] if fs.exists(jpath) else []
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -206,20 +141,14 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()[:20]
 
 
-def _mark_done(spark: SparkSession, marker: str) -> None:
+def mark_done(spark: SparkSession, marker: str) -> None:
+    """Create an empty file."""
     jpath, fs = _fs(spark, marker)
     fs.create(jpath, True).close()
 
 
 def _done_versions(spark: SparkSession, folder: str) -> list[str]:
-    jpath, fs = _fs(spark, folder)
-    if not fs.exists(jpath):
-        return []
-    return sorted(
-        st.getPath().getName()[: -len(".done")]
-        for st in fs.listStatus(jpath)
-        if st.getPath().getName().endswith(".done")
-    )
+    return sorted(name[: -len(".done")] for name in child_names(spark, folder) if name.endswith(".done"))
 
 
 def stored_version(spark: SparkSession, kind: str, key: str) -> str | None:
@@ -245,7 +174,7 @@ def materialized(spark: SparkSession, kind: str, key: str, write) -> str:
     version = uuid.uuid4().hex
     path = f"{folder}/{version}"
     write(path)
-    _mark_done(spark, f"{folder}/{version}.done")
+    mark_done(spark, f"{folder}/{version}.done")
     return path
 
 

@@ -1,12 +1,12 @@
 """Each candidate symbol's latest feature row, maintained while bars stream in.
 
-After a micro-batch is upserted into the price table, only the symbols it
+After a micro-batch is added to the price table, only the symbols it
 touched are recomputed: their stored history (one symbol's sessions, bounded
 by the calendar) gives the features, the latest row is picked, and the
 report is matched as of that row.  Late and revised sessions therefore
-change the history they belong to.  The snapshot table is partitioned by
-symbol and each touched symbol's partition is replaced, which is idempotent
-under replay.
+change the history they belong to.  The touched symbols' rows are added to the
+snapshot table, where each symbol's newest row counts, so a replayed batch does
+no harm.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from tidemark.operators.asof import asof_join
 from tidemark.operators.series import FEATURE_COLUMNS, add_technical_features
 from tidemark.operators.snapshots import latest_row
 from tidemark.sources.bars import clean_bars
-from tidemark.sources.storage import read_partitioned, write_by_symbol
-from tidemark.streaming.ingest import price_upsert, read_landing, run_until_caught_up, stored_prices
+from tidemark.sources.versions import VersionedTable, newest_refresh
+from tidemark.streaming.ingest import add_batch, price_upsert, read_landing, run_until_caught_up, stored_prices
 
 SNAPSHOT_COLUMNS = ["symbol", "date", "close", "volume", "report_date", *FEATURE_COLUMNS]
 
@@ -49,7 +49,7 @@ def feature_tracker(
         history = stored_prices(spark, price_table).join(touched, "symbol", "left_semi")
         latest = latest_row(add_technical_features(history))
         snapshot = asof_join(latest, reports.select("symbol", "report_date")).select(*SNAPSHOT_COLUMNS)
-        write_by_symbol(snapshot, snapshot_table)
+        add_batch(VersionedTable(spark, snapshot_table, SNAPSHOT_SCHEMA), snapshot, newest_refresh)
 
     return handle
 
@@ -75,4 +75,5 @@ SNAPSHOT_SCHEMA = "symbol string, date date, close double, volume long, report_d
 
 
 def stored_snapshot(spark: SparkSession, snapshot_table: str) -> DataFrame:
-    return read_partitioned(spark, snapshot_table, schema=SNAPSHOT_SCHEMA).where(F.col("close").isNotNull()).select(*SNAPSHOT_COLUMNS)
+    newest = newest_refresh(VersionedTable(spark, snapshot_table, SNAPSHOT_SCHEMA).changes())
+    return newest.where(F.col("close").isNotNull()).select(*SNAPSHOT_COLUMNS)

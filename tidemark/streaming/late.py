@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.sources.storage import merge_partitions, read_partitioned, write_by_symbol
-from tidemark.streaming.ingest import read_landing, run_until_caught_up
+from tidemark.sources.versions import VersionedTable, newest_refresh
+from tidemark.streaming.ingest import add_batch, read_landing, run_until_caught_up
 
+ARRIVAL_SCHEMA = "symbol string, trade_date date, first_fetched_at timestamp"
 LATE_SCHEMA = "symbol string, trade_date date, fetched_at timestamp, newest_seen date, lag_sessions long"
 
 
@@ -49,14 +50,19 @@ def late_sessions(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def earliest(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("symbol", "trade_date").agg(F.min("first_fetched_at").alias("first_fetched_at"))
+
+
 def late_tracker(spark: SparkSession, arrivals_table: str, late_table: str, apply_prices=None):
-    """Micro-batch handler: fold the batch's first arrivals into the stored
-    first-arrival table (min per session, idempotent), then recompute the
-    late sessions of the symbols the batch touched and replace theirs.
+    """Micro-batch handler: add the batch's first arrivals to the stored ones,
+    of which the earliest per session counts, then recompute the late sessions
+    of the symbols the batch touched; each symbol's newest ones count.
 
     ``apply_prices``, a price upsert handler, applies the same batch to the
     price table first, so late sessions are reported and still applied.
     """
+    arrivals = VersionedTable(spark, arrivals_table, ARRIVAL_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if apply_prices is not None:
@@ -64,13 +70,10 @@ def late_tracker(spark: SparkSession, arrivals_table: str, late_table: str, appl
         fresh = first_arrivals(batch)
         touched = fresh.select("symbol").distinct()
 
-        def earliest(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("symbol", "trade_date").agg(F.min("first_fetched_at").alias("first_fetched_at"))
-
-        merged = merge_partitions(spark, fresh, arrivals_table, earliest, order_by=("trade_date",))
-        late = late_sessions(merged)
-        # Every touched symbol gets a partition, so a symbol whose sessions
-        # are no longer late is cleared too; the marker rows are filtered on read.
+        add_batch(arrivals, fresh, earliest)
+        late = late_sessions(earliest(arrivals.changes().join(touched, "symbol", "left_semi")))
+        # Every touched symbol gets a row, so that one whose sessions are no
+        # longer late is cleared too; these rows are filtered on read.
         markers = touched.select(
             "symbol",
             F.lit(None).cast("date").alias("trade_date"),
@@ -78,7 +81,7 @@ def late_tracker(spark: SparkSession, arrivals_table: str, late_table: str, appl
             F.lit(None).cast("date").alias("newest_seen"),
             F.lit(None).cast("long").alias("lag_sessions"),
         )
-        write_by_symbol(late.unionByName(markers), late_table, order_by=("trade_date",))
+        add_batch(VersionedTable(spark, late_table, LATE_SCHEMA), late.unionByName(markers), newest_refresh)
 
     return handle
 
@@ -100,7 +103,7 @@ def track_late_bars(
 
 def stored_late_sessions(spark: SparkSession, late_table: str) -> DataFrame:
     return (
-        read_partitioned(spark, late_table, schema=LATE_SCHEMA)
+        newest_refresh(VersionedTable(spark, late_table, LATE_SCHEMA).changes())
         .where(F.col("trade_date").isNotNull())
         .select("symbol", "trade_date", "fetched_at", "newest_seen", "lag_sessions")
     )
