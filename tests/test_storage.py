@@ -198,16 +198,36 @@ def test_dataset_round_trip_keeps_types_and_infinities(spark, small_root):
     assert out.exceptAll(built).count() == 0
 
 
-def test_incremental_refresh_ends_equal_to_a_full_build(spark, medium_root):
-    store, counts = fresh("panel"), fresh("changes")
+def test_incremental_refresh_ends_equal_to_a_full_build(spark, medium_root, monkeypatch):
+    store, counts, built = fresh("panel"), fresh("changes"), []
+    build = panel.build_panel
+    monkeypatch.setattr(panel, "build_panel", lambda prices, *rest: built.append(prices) or build(prices, *rest))
     changes = panel.incremental_refresh(spark, medium_root, store, counts)
-    assert changes.count() > 0
+    # Only changed symbols are computed again.
+    assert {r.symbol for r in built[0].select("symbol").distinct().collect()} == {r.symbol for r in changes.collect()}
+    assert 0 < changes.count() < len(glob.glob(f"{store}/symbol=*"))
     after, _ = common.panel(spark, medium_root)
     stored = panel.stored_incremental_panel(spark, store).select(*after.columns)
     assert stored.count() == after.count()
     assert stored.exceptAll(after).count() == 0
 
 
+def test_symbols_to_refresh_follow_the_deliveries(spark):
+    old, new = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    day = [dt.date(2025, 1, d) for d in range(1, 4)]
+    rows = [(s, d, 1.0, 5, old) for s in ("SAME", "REVISED", "LONGER", "QUIET", "SPY") for d in day[:2]]
+    rows += [("SAME", day[0], 1.0, 5, new), ("REVISED", day[1], 2.0, 5, new), ("LONGER", day[2], None, None, new), ("UNLISTED", day[0], 1.0, 5, new), ("SPY", day[0], 1.0, 5, new)]
+    schema = "symbol string, trade_date date, close double, volume long, fetched_at timestamp"
+    universe = spark.createDataFrame([("SAME",), ("REVISED",), ("LONGER",), ("QUIET",)], "symbol string")
+
+    def found(rows):
+        return {r.symbol for r in panel.symbols_to_refresh(spark.createDataFrame(rows, schema), universe, panel.REFRESH_CUTOFF).collect()}
+
+    assert found(rows) == {"REVISED", "LONGER"}
+    # A revised benchmark changes the labels of all.
+    assert found([*rows, ("SPY", day[1], 9.0, 5, new)]) == {"SAME", "REVISED", "LONGER", "QUIET"}
+
+
 def test_materialized_reuses_a_completed_copy(spark):
     calls = []
 

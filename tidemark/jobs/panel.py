@@ -22,7 +22,7 @@ from tidemark.plans.dataset import (
     join_benchmark,
     known_outcomes,
 )
-from tidemark.sources.bars import BENCHMARK_SYMBOL
+from tidemark.sources.bars import BENCHMARK_SYMBOL, read_universe, refresh_prices
 from tidemark.sources.csv_tables import read_csv, write_csv
 from tidemark.sources.financial_files import wide_reports
 from tidemark.sources.headers import headers_of, with_headers
@@ -258,21 +258,46 @@ def refresh_dataset_incremental(spark: SparkSession, root: str, cutoff: str = RE
     return incremental_refresh(spark, root, store, fresh_path(spark, "dataset_changes"), cutoff)
 
 
+def symbols_to_refresh(feed: DataFrame, universe: DataFrame, cutoff: str) -> DataFrame:
+    """Members whose panel rows may differ once deliveries fetched from ``cutoff`` on are taken in.
+
+    These are symbols with a price that is new, gone or revised, and all
+    members if the benchmark is one of them.  Only symbols that were delivered
+    again are compared."""
+    late = F.col("fetched_at") >= F.lit(cutoff).cast("timestamp")
+    delivered = feed.join(feed.where(late).select("symbol").distinct(), "symbol", "left_semi")
+    listed = universe.select("symbol").union(feed.sparkSession.createDataFrame([(BENCHMARK_SYMBOL,)], "symbol string")).distinct()
+    both = refresh_prices(delivered, listed).unionByName(refresh_prices(delivered.where(~late), listed))
+    # A price that stands on both sides is counted twice.
+    changed = both.groupBy("symbol", "date", "close", "volume").count().where("count = 1").select("symbol").distinct()
+    return universe.select("symbol") if changed.where(F.col("symbol") == BENCHMARK_SYMBOL).head(1) else changed
+
+
 def incremental_refresh(spark: SparkSession, root: str, store: str, counts: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
     """Build the panel at ``store`` from deliveries fetched before ``cutoff``,
-    then replace the partitions of the symbols whose rows differ in the
-    panel over all deliveries; the other partitions are left untouched.
-    The change counts are written to ``counts`` before the store is
-    rewritten, since they are computed from the store itself."""
-    at = F.lit(cutoff).cast("timestamp")
-    feed = Tables(spark, root).bar_feed
-    before, before_inputs = common.panel_with_inputs(spark, root, bar_feed=feed.where(F.col("fetched_at") < at))
-    after, _ = common.panel(spark, root)
+    then bring it up to date with the later ones.
+
+    Only symbols with changed prices are computed again (see
+    :func:`symbols_to_refresh`), and of these only the ones whose rows differ
+    are written.  The change counts are written to ``counts`` before the store
+    changes, since they are computed from the store itself."""
+    t = Tables(spark, root)
+    before, before_inputs = common.panel_with_inputs(spark, root, bar_feed=t.bar_feed.where(F.col("fetched_at") < F.lit(cutoff).cast("timestamp")))
     if not before_inputs.has_candidates:
         before.limit(0).write.parquet(store)
     else:
         write_dataset(before, store)
-    changed_rows(read_partitioned(spark, store), after).write.parquet(counts)
+    inputs = common.panel_inputs(spark, root)
+    changed = symbols_to_refresh(t.bar_feed, read_universe(t.constituents), cutoff)
+    if set(before_inputs.metrics) - set(inputs.metrics):
+        # A new header took another one's column name, so all rows need new names.
+        changed = read_universe(t.constituents)
+    folder = fresh_path(spark, "refreshed_rows")
+    prices = inputs.prices.join(changed, "symbol", "left_semi")
+    build_panel(prices, inputs.reports, inputs.bench_returns, inputs.metrics).write.parquet(folder)
+    after = spark.read.parquet(folder)
+    stored = read_partitioned(spark, store).join(after.select("symbol").distinct(), "symbol", "left_semi")
+    changed_rows(stored, after).write.parquet(counts)
     changes = spark.read.parquet(counts)
     write_by_symbol(after.join(changes.select("symbol"), "symbol", "left_semi"), store, order_by=("date",))
     return changes
