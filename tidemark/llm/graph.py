@@ -19,7 +19,6 @@ def components(links: DataFrame) -> DataFrame:
     """
     stars = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     stars = stars.checkpoint()
-    seen = None
     while True:
         # A node's larger neighbours move to its smallest one.
         both = stars.union(stars.select("b", "a"))
@@ -30,9 +29,10 @@ def components(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("_m")).withColumnRenamed("a", "_a")
         small = large.join(lowest, F.col("a") == F.col("_a")).select(F.col("b").alias("a"), F.col("_m").alias("b")).where("a != b")
         stars = small.union(lowest.select("_a", "_m")).distinct().checkpoint()
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        # Done once every node has one link, up or down: then all links are rays of separate stars.
+        ends = stars.select(F.explode(F.array(F.struct(F.col("a").alias("n"), F.lit(1).alias("up"), F.lit(0).alias("down")), F.struct(F.col("b").alias("n"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("e"))
+        mixed = ends.groupBy("e.n").agg(F.sum("e.up").alias("up"), F.max("e.down").alias("down")).where("up > 1 or up + down > 1 and up > 0")
+        if mixed.isEmpty():
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 stars.select("b", "b").distinct()
             )
-        seen = state

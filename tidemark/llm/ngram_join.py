@@ -13,6 +13,7 @@ could not lift the overlap to the threshold.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -118,21 +119,38 @@ def near_sets(sizes: np.ndarray, counts: np.ndarray, percent: int = PERCENT) ->
     return first
 
 
-def near_rows(rows: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between sets of one key ``k`` and ``part`` that may be similar."""
+def in_parts(rows: DataFrame, group: str, columns: list[str], first_of: Callable[[pd.DataFrame], np.ndarray]) -> DataFrame:
+    """Link the rows of each ``group`` and ``part``: ``node`` to ``first``, the first row that it is linked to.
+
+    ``first_of`` gets a part's rows and returns the place of each one's first.
+    In divided groups all rows are returned, with the first pilot that a row is
+    linked to as ``met``; in others only those that have a link.
+    """
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, own in frame.groupby(["k", "part"], sort=False):
-            counts = np.frombuffer(b"".join(own["counts"]), dtype=np.uint8).reshape(-1, CLASSES).astype(np.int16)
-            nodes = own["node"].to_numpy()
-            found.append(np.stack([nodes, nodes[near_sets(own["n_shingles"].to_numpy(), counts, percent)]]))
-        a, b = np.concatenate(found, axis=1)
-        return pd.DataFrame({"a": a, "b": b})[a != b].drop_duplicates()
+        for _, own in frame.groupby([group, "part"], sort=False):
+            first, nodes = np.asarray(first_of(own)), own["node"].to_numpy()
+            met = np.full(len(own), np.inf)
+            np.minimum.at(met, first, own["pilot"].fillna(np.inf).to_numpy())
+            found.append(pd.DataFrame({group: own[group].to_numpy(), "parts": own["parts"].to_numpy(), "node": nodes, "first": nodes[first], "met": met[first]}))
+        done = pd.concat(found)
+        return done[(done["node"] != done["first"]) | (done["parts"] > 1)]
 
     tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bundle = F.pmod(F.xxhash64("k", "part"), F.lit(tasks)).alias("bundle")
-    return rows.select("k", "part", "node", "n_shingles", "counts", bundle).groupBy("bundle").applyInPandas(run, "a long, b long")
+    bundle = F.pmod(F.xxhash64(group, "part"), F.lit(tasks)).alias("bundle")
+    narrow = rows.select(group, "part", "parts", "pilot", "node", *columns, bundle)
+    return narrow.groupBy("bundle").applyInPandas(run, f"{group} long, parts int, node long, first long, met double")
+
+
+def near_rows(rows: DataFrame, percent: int) -> DataFrame:
+    """Possible links between sets of one key ``k`` and ``part`` (see :func:`in_parts`)."""
+
+    def first_of(own: pd.DataFrame) -> np.ndarray:
+        counts = np.frombuffer(b"".join(own["counts"]), dtype=np.uint8).reshape(-1, CLASSES).astype(np.int16)
+        return near_sets(own["n_shingles"].to_numpy(), counts, percent)
+
+    return in_parts(rows, "k", ["n_shingles", "counts"], first_of)
 
 
 class Node:
@@ -225,19 +243,8 @@ def link_block(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
 
 
 def link_rows(rows: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between similar sets of each ``block`` and ``part``."""
-
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, own in frame.groupby(["block", "part"], sort=False):
-            nodes = own["node"].to_numpy()
-            found.append(np.stack([nodes, nodes[link_block([np.frombuffer(s, dtype=np.uint64) for s in own["held"]], percent)]]))
-        a, b = np.concatenate(found, axis=1)
-        return pd.DataFrame({"a": a, "b": b})[a != b]
-
-    tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bundle = F.pmod(F.xxhash64("block", "part"), F.lit(tasks)).alias("bundle")
-    return rows.select("block", "part", "node", "held", bundle).groupBy("bundle").applyInPandas(run, "a long, b long")
+    """Links between similar sets of each ``block`` and ``part`` (see :func:`in_parts`)."""
+    return in_parts(rows, "block", ["held"], lambda own: np.array(link_block([np.frombuffer(s, dtype=np.uint64) for s in own["held"]], percent)))
 
 
 def similar_sets(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -282,21 +289,28 @@ def similar_sets(df: DataFrame, key: str = "doc_id", text: str = "text", words:
 
 
 def deal(rows: DataFrame, group: str, size: int) -> DataFrame:
-    """Append ``part``: rows of a group in several ``parts`` go to one of them, and a few, the pilots, to all."""
-    order = F.pmod(F.xxhash64(group, "node"), F.lit(1_000_000)) / 1e6
+    """Append ``part``: rows of a group in several ``parts`` go to one of them, and a few, the pilots, to all.
+
+    ``pilot`` is a pilot's place in an order of all rows, and null for others."""
+    order = F.pmod(F.xxhash64(group, "node"), F.lit(1_000_000_007)) / 1_000_000_007.0
     own = F.array(F.pmod(F.hash(group, "node"), F.col("parts")))
-    pilot = order * F.col("parts") * size < PILOTS
-    return rows.withColumn("part", F.explode(F.when(pilot, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)))
+    placed = rows.withColumn("pilot", F.when(order * F.col("parts") * size < PILOTS, order))
+    return placed.withColumn("part", F.explode(F.when(F.col("pilot").isNotNull(), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)))
 
 
-def deal_apart(rows: DataFrame, joined: DataFrame, group: str, size: int) -> DataFrame:
-    """Deal divided groups again, so that each row outside its group's largest component meets the whole group.
+def deal_apart(rows: DataFrame, linked: DataFrame, group: str, size: int) -> DataFrame:
+    """Deal divided groups again, so that each row that may be apart from most of its group meets the whole group.
 
-    ``joined`` holds the components that the first dealing led to.
+    ``linked`` holds the links that the first dealing led to.  Rows linked to
+    the pilot that most rows of the group met are linked to each other; all
+    others count as apart.
     """
-    labelled = rows.select(group, "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    main = labelled.groupBy(group, "component").agg(F.count("*").alias("n")).groupBy(group).agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-    apart = labelled.join(main, group).where("component != main").select(group, "node")
+    divided = linked.where("parts > 1")
+    met = divided.where("met < double('infinity')").groupBy(group, "met").agg(F.count("*").alias("n"))
+    main = met.groupBy(group).agg(F.max_by("met", F.struct("n", "met")).alias("main"))
+    # A pilot has a row in each part, and is not apart if it met the others in one.
+    seen = divided.join(main, group, "left").groupBy(group, "node").agg(F.max(F.coalesce(F.col("met") == F.col("main"), F.lit(False))).alias("joined"))
+    apart = seen.where("not joined").select(group, "node")
     groups = apart.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("groups"))
     # Every group of rows that are apart meets every part of its block.
     wide = rows.join(groups, group).withColumn("_own", F.pmod(F.hash(group, "node"), F.col("parts")))
@@ -304,10 +318,14 @@ def deal_apart(rows: DataFrame, joined: DataFrame, group: str, size: int) -> Dat
     strays = wide.join(apart, [group, "node"], "left_semi").withColumn("_g", F.pmod(F.xxhash64("node"), F.col("groups")))
     strays = strays.withColumn("_p", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("_p != _own")
     strays = strays.withColumn("part", F.col("_g") * F.col("parts") + F.col("_p"))
-    columns = [*rows.columns, "part"]
+    columns = [*rows.columns, F.lit(None).cast("double").alias("pilot"), "part"]
     return members.select(columns).union(strays.select(columns))
 
 
+def links_of(linked: DataFrame) -> DataFrame:
+    return linked.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+
+
 def possible_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links between sets that share a key and whose counts let them be similar.
 
@@ -319,13 +337,13 @@ def possible_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     parts = F.ceil(F.count("*") / KEY_ROWS).cast("int")
     shared = keyed.groupBy("k").agg(F.count("*").alias("n"), parts.alias("parts")).where("n > 1").select("k", "parts").checkpoint()
     counts = sets.select("node", "n_shingles", "counts")
-    links = near_rows(deal(keyed.join(shared, "k"), "k", KEY_ROWS).join(counts, "node"), percent)
+    linked = near_rows(deal(keyed.join(shared, "k"), "k", KEY_ROWS).join(counts, "node"), percent)
     divided = shared.where("parts > 1")
     if divided.isEmpty():
-        return links
-    links = links.checkpoint()
-    again = deal_apart(keyed.join(divided, "k"), components(links), "k", KEY_ROWS)
-    return links.union(near_rows(again.join(counts, "node"), percent))
+        return links_of(linked)
+    linked = linked.checkpoint()
+    again = deal_apart(keyed.join(divided, "k"), linked, "k", KEY_ROWS)
+    return links_of(linked).union(links_of(near_rows(again.join(counts, "node"), percent)))
 
 
 def link_blocks(texts: DataFrame, blocks: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -346,11 +364,11 @@ def link_blocks(texts: DataFrame, blocks: DataFrame, words: int = WORDS, percent
     folder = fresh_path(spark, "ngram-blocks")
     append_results(placed, "_text", make, [StructField("held", BinaryType())]).drop("_text").write.parquet(folder)
     rows = spark.read.parquet(folder)
-    links = link_rows(deal(rows, "block", BLOCK_ROWS), percent).checkpoint()
+    linked = link_rows(deal(rows, "block", BLOCK_ROWS), percent).checkpoint()
     large = rows.where("parts > 1")
     if large.isEmpty():
-        return links
-    return links.union(link_rows(deal_apart(large, components(links), "block", BLOCK_ROWS), percent)).checkpoint()
+        return links_of(linked)
+    return links_of(linked).union(links_of(link_rows(deal_apart(large, linked, "block", BLOCK_ROWS), percent)))
 
 
 def similar_set_report(spark: SparkSession, root: str) -> DataFrame:
