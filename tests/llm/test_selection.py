@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 from corpus_pipeline import apply_quality_rules
@@ -110,3 +111,40 @@ def test_main_text_leaves_out_what_is_around_it(spark):
     rows = [(1, page), (1, page), (2, None), (3, ""), (None, "<p>unclosed <b>text"), (4, "<" * 5000)]
     done = extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()
     assert [r.text for r in done[:5]] == [main_text(page), main_text(page), "", "", "unclosed text"]
+
+
+RUSSIAN = "Вчера в городе открылся новый мост через реку, который строили почти десять лет. Жители района давно ждали этого дня, потому что раньше им приходилось ездить в объезд. Теперь дорога до центра занимает всего пятнадцать минут, говорит мэр."
+ITALIAN = "Ieri sera il consiglio comunale ha approvato la nuova legge sui trasporti pubblici, dopo una discussione durata molte ore. Secondo gli esperti cambierà molto per chi viaggia ogni giorno tra casa e ufficio."
+CHINESE = "昨天，这座城市的新大桥正式通车。当地居民等待这一天已经将近十年了。以前他们每天都要绕很远的路才能到达市中心，现在只需要十五分钟。市长说，这座桥将改变整个地区的生活。"
+
+
+def test_pages_in_other_languages_keep_their_text():
+    # Made-up news in languages without a word list.
+    for text in (RUSSIAN, ITALIAN, CHINESE):
+        page = f"<div><ul><li><a href=/>{text[:9]}</a></ul></div><div class=x><div>{text}</div><div>{text[::-1]}.</div></div><footer>{text}</footer>"
+        assert main_text(page) == f"{text}\n{text[::-1]}."
+
+
+def test_missing_end_tags_lose_no_text():
+    body = prose(50, 60).replace("\n", " ")
+    for start in ("<html><head><title>T</title><meta charset=utf-8><body>", "<head><style>p{}</style><p>", "<title>T<body>", "<button>Go<p>", "<select><option>a<option>b</select>"):
+        assert main_text(f"{start}<article><p>{body}") == body
+
+
+def test_names_that_say_what_is_missing_hide_nothing():
+    body = prose(51, 60).replace("\n", " ")
+    assert main_text(f'<div class="main no-sidebar"><p>{body}</p><div class="sidebar-left">{body}</div></div>') == body
+
+
+def test_linked_text_of_an_article_stays():
+    body = prose(52, 60).replace("\n", " ")
+    page = f"<article><p>{body}</p><p><a href=/x>The full report of the council</a>.</p><p>{body}</p><ul><li><a href=/1>More</a></ul></article>"
+    assert main_text(page) == f"{body}\nThe full report of the council.\n{body}"
+
+
+def test_broken_tags_take_linear_time():
+    body = prose(53, 60).replace("\n", " ")
+    for broken in ('<a ' + '"\'' * 50_000, '<a "' * 50_000, "<a x='" * 50_001 + ">", "<" * 200_000, "<script>" * 30_000, "<!--" * 50_000, "<![CDATA[" * 30_000, "<title>" * 30_000 + "<p>", "</" * 100_000):
+        start = time.process_time()
+        main_text(f"<p>{body}</p>{broken}")
+        assert time.process_time() - start < 1, broken[:20]

@@ -2,13 +2,15 @@
 
 The first pass judges each block by the share of function words, its length
 and the share of its text inside links, and by the part of the page that it
-stands in.  Short and middling blocks stay open; in the second pass they take
-the label of the nearest decided blocks around them.
+stands in.  Where a page's language is none of those with a word list, sentences
+stand in for function words.  Short and middling blocks stay open; in the second
+pass they take the label of the nearest decided blocks around them.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -36,7 +38,7 @@ SOME_STOP_WORDS, MANY_STOP_WORDS = 0.08, 0.15
 MAX_LINKED = 0.3
 
 # Elements whose content is never text of the page.
-UNREAD = "script|style|noscript|template|textarea|select|option|button|svg|math|iframe|object|canvas|audio|video|title|head"
+UNREAD = frozenset("script style noscript template textarea select option button svg math iframe object canvas audio video title".split())
 # Elements that hold menus, notices, forms and other parts around the text.
 AROUND = frozenset("nav footer aside form dialog menu fieldset label header".split())
 MAIN = frozenset("article main".split())
@@ -57,16 +59,21 @@ AROUND_NAMES = frozenset(
 # Words there that name the part which holds the text.
 MAIN_NAMES = frozenset("main content article post entry story".split())
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>"
-    rf"|<(?P<unread>{UNREAD})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=unread)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"<]*\"|'[^'<]*'|[^'\">]|['\"])*?)>",
-    re.S | re.I,
-)
+# Words before such a name that turn it round, as in "no-sidebar".
+WITHOUT = frozenset("no not non without has with".split())
+
+TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+# The rest of a tag, in which quoted values may hold any character.  Nothing is given back, so it takes one pass.
+REST = re.compile(r"""(?:[^'">]++|"[^"]*+"|'[^']*+'|['"])*+>""")
+# Where an element without an end tag ends at the latest.
+NEXT_BLOCK = re.compile(rf"</?(?:{'|'.join(sorted(BLOCKS))}|head)\b", re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 LETTERS = re.compile(r"[^\W\d_]+")
+SENTENCE_END = re.compile(r"[.!?…。！？؟।](?:\W|$)|[。！？]")
+# Characters of scripts that write a word in one or two.
+WIDE = re.compile(r"[\u2e80-\ud7ff\uf900-\uffee]")
 
 
 @dataclass
@@ -77,12 +84,59 @@ class Block:
     region: int
     around: bool
     main: bool
+    listed: bool
     label: str = ""
 
 
 def names_in(rest: str) -> set[str]:
-    """The words in the class, id and role of an element."""
-    return {part.lower() for found in NAMED.findall(rest) for part in NAME_PARTS.findall("".join(found))}
+    """The words in the class, id and role of an element, without names that say what it lacks."""
+    names = [[part.lower() for part in NAME_PARTS.findall(name)] for found in NAMED.findall(rest) for name in "".join(found).split()]
+    return {part for parts in names if parts and parts[0] not in WITHOUT for part in parts}
+
+
+def tags_of(html: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Each tag's start and end, ``/`` for an end tag, its name and the rest of it.
+
+    Comments, declarations and elements that hold no text of the page come as
+    tags without a name.  Every character is read a fixed number of times: a tag
+    whose quotes don't pair up ends at the next ``>``, and so do all after it.
+    """
+    at, quotes, ends = 0, True, {}
+    while (start := html.find("<", at)) >= 0:
+        at = start + 1
+        if html.startswith("<!--", start):
+            end = html.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(html)
+            yield start, at, "", "", ""
+            continue
+        tag = TAG.match(html, start)
+        if not tag and html[start + 1 : start + 2] not in ("!", "?"):
+            continue
+        close = html.find(">", start)
+        if close < 0:
+            return
+        if not tag:
+            at = start + 9 if html.startswith("<![CDATA[", start) else close + 1
+            yield start, at, "", "", ""
+            continue
+        rest = REST.match(html, tag.end()) if quotes else None
+        quotes = quotes and rest is not None
+        at = rest.end() if rest else max(close + 1, tag.end())
+        name = tag[2].lower()
+        if name in UNREAD:
+            if not tag[1] and not html.endswith("/>", start, at):
+                # Looked for once, as long as the last one found lies ahead.
+                if ends.get(name, (0, 0))[0] < at:
+                    found = re.compile(rf"</{name}\b[^>]*>?", re.I).search(html, at)
+                    ends[name] = found.span() if found else (len(html) + 1, 0)
+                if ends[name][0] <= len(html):
+                    at = ends[name][1]
+                else:
+                    after = NEXT_BLOCK.search(html, at)
+                    at = after.start() if after else len(html)
+            yield start, at, "", "", ""
+        else:
+            yield start, at, tag[1], name, html[tag.end() : at - 1]
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -102,39 +156,38 @@ def blocks_of(html: str) -> list[Block]:
         text = " ".join(unescape("".join(p for p, _ in parts)).split())
         if text:
             inside = len(" ".join(unescape("".join(p for p, linked in parts if linked)).split()))
-            _, region, around, main = open_regions[-1]
-            blocks.append(Block(text, inside / len(text), heading, region, around, main))
+            name, region, around, main = open_regions[-1]
+            blocks.append(Block(text, inside / len(text), heading, region, around, main, name in ("ul", "ol", "dl")))
         parts, heading = [], False
 
-    for token in TOKEN.finditer(html):
-        if token.start() > at:
-            parts.append((html[at : token.start()], links > 0))
-        at = token.end()
-        name = (token["name"] or "").lower()
+    for start, end, closing, name, rest in tags_of(html):
+        if start > at:
+            parts.append((html[at:start], links > 0))
+        at = end
         if name == "br":
             parts.append((" ", links > 0))
         elif name == "a":
-            links = 0 if token["close"] else 1
+            links = 0 if closing else 1
         elif name in BLOCKS:
             close_block()
             links = 0
-            if token["close"]:
+            if closing:
                 for depth in range(len(open_regions) - 1, 0, -1):
                     if open_regions[depth][0] == name:
                         del open_regions[depth:]
                         break
                 continue
             heading = name in HEADINGS
-            if name in REGIONS and not token["rest"].endswith("/"):
+            if name in REGIONS and not rest.endswith("/"):
                 if name in MAIN:
                     while open_regions[-1][0] in ("nav", "header", "footer", "ul", "ol"):
                         open_regions.pop()
                 number += 1
                 _, _, around, main = open_regions[-1]
-                names = names_in(token["rest"])
+                names = names_in(rest)
                 # A header inside the article holds its title.
                 here = (name in AROUND or not AROUND_NAMES.isdisjoint(names)) and not (main and name == "header")
-                around = around or here or bool(HIDDEN.search(token["rest"]))
+                around = around or here or bool(HIDDEN.search(rest))
                 holds_text = main or name in MAIN or not MAIN_NAMES.isdisjoint(names)
                 open_regions.append((name, number, around, holds_text and not around))
     parts.append((html[at:], links > 0))
@@ -142,16 +195,25 @@ def blocks_of(html: str) -> list[Block]:
     return blocks
 
 
-def first_label(block: Block) -> str:
+def stop_word_share(text: str) -> float:
+    words = [w.lower() for w in LETTERS.findall(text)]
+    return sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+
+
+def first_label(block: Block, known_language: bool = True) -> str:
     """``good``, ``bad``, or ``near`` and ``short`` for blocks that stay open."""
-    if block.around or block.linked > MAX_LINKED:
+    # A paragraph of an article may be one link; a list of links is a menu there too.
+    if block.around or block.linked > MAX_LINKED and (block.listed or not block.main):
         return "bad"
-    if len(block.text) < SHORT:
+    size = len(block.text) + 2 * len(WIDE.findall(block.text))
+    if size < SHORT or block.linked > MAX_LINKED:
         return "short"
-    words = [w.lower() for w in LETTERS.findall(block.text)]
-    share = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+    if known_language:
+        share = stop_word_share(block.text)
+    else:
+        share = MANY_STOP_WORDS if SENTENCE_END.search(block.text) else 0.0
     if share >= MANY_STOP_WORDS:
-        return "good" if len(block.text) > LONG or block.main else "near"
+        return "good" if size > LONG or block.main else "near"
     if share >= SOME_STOP_WORDS or block.main:
         return "near"
     return "bad"
@@ -197,8 +259,9 @@ def settle(blocks: list[Block]) -> None:
 def main_text(html: str) -> str:
     """The page's main text, one line for each block."""
     blocks = blocks_of(html)
+    known = stop_word_share(" ".join(b.text for b in blocks if not b.around)) >= SOME_STOP_WORDS
     for block in blocks:
-        block.label = first_label(block)
+        block.label = first_label(block, known)
     settle(blocks)
     return "\n".join(b.text for b in blocks if b.label == "good")
 
