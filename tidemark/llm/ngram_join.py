@@ -128,13 +128,16 @@ def in_parts(rows: DataFrame, group: str, columns: list[str], first_of: Callable
     """
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, own in frame.groupby([group, "part"], sort=False):
-            first, nodes = np.asarray(first_of(own)), own["node"].to_numpy()
-            met = np.full(len(own), np.inf)
-            np.minimum.at(met, first, own["pilot"].fillna(np.inf).to_numpy())
-            found.append(pd.DataFrame({group: own[group].to_numpy(), "parts": own["parts"].to_numpy(), "node": nodes, "first": nodes[first], "met": met[first]}))
-        done = pd.concat(found)
+        # Most groups are pairs, so each is kept as plain arrays.
+        frame = frame.sort_values([group, "part"], kind="stable", ignore_index=True)
+        ids, pilots = frame[[group, "part"]].to_numpy(), frame["pilot"].fillna(np.inf).to_numpy()
+        starts = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]).any(axis=1))))
+        first, met = np.empty(len(frame), np.int64), np.full(len(frame), np.inf)
+        for start, end in zip(starts, [*starts[1:], len(frame)]):
+            first[start:end] = start + np.asarray(first_of(frame.iloc[start:end]))
+        np.minimum.at(met, first, pilots)
+        nodes = frame["node"].to_numpy()
+        done = pd.DataFrame({group: frame[group], "parts": frame["parts"], "node": nodes, "first": nodes[first], "met": met[first]})
         return done[(done["node"] != done["first"]) | (done["parts"] > 1)]
 
     tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
