@@ -103,5 +103,5 @@ def day_distance(c: ColumnOrName, cutoff: ColumnOrName) -> Column:
 
 
 def fixed_decimals(c: ColumnOrName, places: int = 4) -> Column:
-    """A number as text with exactly ``places`` decimals, e.g. ``0.5123``."""
-    return F.format_string(f"%.{places}f", _col(c))
+    """A number as text with exactly ``places`` decimals, e.g. ``0.5123``; null stays null."""
+    return F.when(_col(c).isNotNull(), F.format_string(f"%.{places}f", _col(c)))
