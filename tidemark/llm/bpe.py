@@ -29,8 +29,8 @@ from tidemark.llm.batches import append_results
 from tidemark.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-# Words kept per task; beyond it the memory of words starts afresh.
-REMEMBERED_WORDS = 900_000
+# Words, and stretches, that a Python process remembers; beyond it the memory starts afresh.  It outlives the task, so later stages share the room.
+REMEMBERED_WORDS = 400_000
 # Longer words merge through a heap, as repeated scans take quadratic time.
 SCANNED_PARTS = 200
 
