@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -12,7 +13,11 @@ GROUP_CHARACTERS = 500_000
 
 
 def append_results(
-    df: DataFrame, column: str, make: Callable[[], Callable[[list[str]], list[tuple]]], fields: list[StructField]
+    df: DataFrame,
+    column: str,
+    make: Callable[[], Callable[[list[str]], list[tuple]]],
+    fields: list[StructField],
+    group_characters: int = GROUP_CHARACTERS,
 ) -> DataFrame:
     """Append ``fields`` to every row, computed from the text in ``column``.
 
@@ -20,7 +25,7 @@ def append_results(
     texts and returns one tuple for each; a null text counts as empty.  All
     other columns pass through unchanged, except that a column named like a
     new field is replaced.  Texts are handed over, and results leave the task,
-    in groups of bounded size, so long texts do not pile up.
+    in groups of about ``group_characters``, so long texts do not pile up.
     """
     names = [f.name for f in fields]
     source = "_source_text" if column in names else column
@@ -28,6 +33,7 @@ def append_results(
     schema = StructType([f for f in kept.schema.fields if f.name != "_source_text"] + fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         function = make()
         kinds = [to_arrow_type(f.dataType) for f in fields]
         for batch in batches:
@@ -37,7 +43,7 @@ def append_results(
             for i in range(len(texts)):
                 group.append(texts[i].as_py() or "")
                 size += len(group[-1])
-                if size >= GROUP_CHARACTERS or i == len(texts) - 1:
+                if size >= group_characters or i == len(texts) - 1:
                     piece = passed.slice(start, len(group))
                     new = [pa.array(values, type=kind) for values, kind in zip(zip(*function(group)), kinds)]
                     yield pa.RecordBatch.from_arrays([*piece.columns, *new], names=[*piece.schema.names, *names])
@@ -46,6 +52,15 @@ def append_results(
     return kept.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Hand back what earlier tasks freed: Spark keeps its Python workers, and
+    their allocators would hold on to it while the JVM needs it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def to_arrow_type(kind) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type as convert
 

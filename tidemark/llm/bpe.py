@@ -18,8 +18,11 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +32,10 @@ from tidemark.llm.batches import append_results
 from tidemark.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-# Words kept per task; beyond it the memory of words starts afresh.
-REMEMBERED_WORDS = 900_000
+# Stretches of text that a process remembers, and as many older ones.
+REMEMBERED_STRETCHES = 200_000
+# Texts are encoded together up to this length, as new words are merged side by side.
+ENCODED_CHARACTERS = 4_000_000
 # Longer words merge through a heap, as repeated scans take quadratic time.
 SCANNED_PARTS = 200
 
@@ -158,46 +163,60 @@ class Vocabulary:
 
 
 class Encoder:
-    """Texts to ids and back, remembering words and the stretches between
-    spaces that they came in."""
+    """Texts to ids and back, remembering the stretches between spaces."""
 
     def __init__(self, spec: str):
         self.vocabulary = Vocabulary(spec)
         self.lowers = bool(self.vocabulary.suffix)
-        self.words: dict[str, bytes] = {}
+        self.special = {token: i.to_bytes(4, "little") for token, i in self.vocabulary.special.items()}
         self.stretches: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         if self.lowers:
             from tokenizers import Tokenizer
 
             self.normalizer = Tokenizer.from_str(spec).normalizer
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each whole text, each id as four little-endian bytes."""
-        if len(self.stretches) > REMEMBERED_WORDS:
-            self.stretches = {}
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = {}
-        split = [self.split(text) for text in texts]
-        found = [list(map(self.stretches.get, stretches)) for stretches in split]
-        news = [[s for s, ids in zip(stretches, known) if ids is None] if None in known else [] for stretches, known in zip(split, found)]
-        self.learn(set().union(*news))
-        return [b"".join(map(self.stretches.__getitem__, s) if new else known) for s, known, new in zip(split, found, news)]
-
-    def split(self, text: str) -> list[str]:
+        """The ids of each whole text, each id as four little-endian bytes.
+
+        Each distinct stretch is looked up once for all texts; Arrow then lays
+        out the ids of all stretches one after another."""
+        split = self.split(texts)
+        stretches = split.flatten().dictionary_encode()
+        ids = pa.array(self.recall(stretches.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(stretches.indices)
+        _, starts, joined = ids.buffers()
+        bounds = np.frombuffer(starts, dtype=np.int64)[split.offsets.to_numpy()].tolist()
+        joined = memoryview(joined or b"")
+        return [bytes(joined[start:end]) for start, end in zip(bounds, bounds[1:])]
+
+    def split(self, texts: list[str]) -> pa.ListArray:
         """Stretches that can be encoded apart from each other."""
         if self.lowers:
-            # Some control characters part words for Python but not for the vocabulary.
-            return PLAIN_SPACE.split(text) if CONTROL.search(text) else text.split()
+            return pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        return pa.array([self.split_bytewise(text) for text in texts], pa.list_(pa.string()))
+
+    def split_bytewise(self, text: str) -> list[str]:
         # A lone space belongs to the word after it, more of them to one another.
         first, *rest = LONE_SPACE.split(text) if DOUBLE_SPACE.search(text) else text.split(" ")
         return [START + first, *rest]
 
-    def learn(self, stretches: set[str]) -> None:
-        pieces = {s: self.pieces(s) for s in stretches}
-        self.words |= self.vocabulary.encode_words(list({p for own in pieces.values() for p in own if p not in self.words}))
-        find = self.words.__getitem__
-        for stretch, own in pieces.items():
-            self.stretches[stretch] = find(own[0]) if len(own) == 1 else b"".join(map(find, own))
+    def recall(self, stretches: list[str]) -> list[bytes]:
+        """The ids of distinct stretches.  When the memory is full it becomes the
+        older one, from which stretches that come again are taken over."""
+        if len(self.stretches) > REMEMBERED_STRETCHES:
+            self.stretches, self.older = {}, self.stretches
+        found = list(map(self.stretches.get, stretches))
+        missing = [s for s, ids in zip(stretches, found) if ids is None]
+        added = {s: ids for s in missing if (ids := self.older.get(s)) is not None}
+        added |= self.learn([s for s in missing if s not in added])
+        self.stretches |= added
+        return [added[s] if ids is None else ids for s, ids in zip(stretches, found)]
+
+    def learn(self, stretches: list[str]) -> dict[str, bytes]:
+        """Encode the words of new stretches, each distinct word once."""
+        pieces = list(map(self.pieces, stretches))
+        words = self.vocabulary.encode_words(list(set(chain.from_iterable(pieces)) - self.special.keys())) | self.special
+        return {s: words[own[0]] if len(own) == 1 else b"".join(map(words.__getitem__, own)) for s, own in zip(stretches, pieces)}
 
     def pieces(self, stretch: str) -> list[str]:
         """The words of a stretch; a special token is a word of its own."""
@@ -207,11 +226,7 @@ class Encoder:
         if "<" in stretch and special:
             found = []
             for part in self.vocabulary.split_special.split(stretch):
-                if part in special:
-                    self.words[part] = special[part].to_bytes(4, "little")
-                    found.append(part)
-                else:
-                    found += self.plain_pieces(part)
+                found += [part] if part in special else self.plain_pieces(part)
             return found
         return self.plain_pieces(stretch)
 
@@ -242,8 +257,6 @@ class Encoder:
 
 # Marks the stretch that a text begins with, before which there is no space.
 START = "\0"
-CONTROL = re.compile("[\x1c-\x1f]")
-PLAIN_SPACE = re.compile(r"[ \t-\r]+")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 DOUBLE_SPACE = re.compile(r" \s|[^\S ] ")
 
@@ -278,7 +291,7 @@ def encode_texts(df: DataFrame, spec: str, text: str = "text", decoded: bool = F
         return run
 
     fields = [StructField("token_ids", BinaryType())] + [StructField("decoded_text", StringType())] * decoded
-    return append_results(df, text, make, fields)
+    return append_results(df, text, make, fields, ENCODED_CHARACTERS)
 
 
 def encoding_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
