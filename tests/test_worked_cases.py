@@ -16,6 +16,7 @@ from tidemark.operators.series import forward_fill, forward_return, moving_avera
 from tidemark.operators.splits import chronological_split, ordered_split
 from tidemark.plans.dataset import add_labels, join_benchmark
 from tidemark.sources.financial_files import audit_financial_files, read_financial_files, wide_reports
+from tidemark.sources.statements import known_income
 
 INF = float("inf")
 
@@ -200,3 +201,29 @@ def test_exact_median_of_ties_collects_few_values(spark, monkeypatch):
     medians = stats.exact_medians(df, ["tied", "halves"])
     assert medians == {"tied": 5.0, "halves": 1.5} and not collected
     assert stats.exact_medians(df, ["spread"]) == {"spread": 1999.5}
+
+
+def test_restatements_change_only_later_days(spark):
+    old, new = day(0), day(90)
+    fetched = lambda n, hour=12: dt.datetime.combine(day(n), dt.time(hour), dt.timezone.utc)
+    lines = [
+        ("A", "income", old, "Net Income", 1.0, fetched(10)),
+        ("A", "income", old, "Total Revenue", 5.0, fetched(10)),
+        ("A", "income", old, "Net Income", 2.0, fetched(20)),
+        ("A", "income", new, "Net Income", 3.0, fetched(100)),
+        ("A", "income", old, "Net Income", 9.0, fetched(110)),  # the older report no longer counts
+        ("A", "income", new, "Net Income", None, fetched(120, 1)),  # withdrawn
+        ("A", "income", new, "Diluted EPS", 0.5, fetched(120, 2)),
+        ("A", "cash_flow", day(200), "Net Income", 7.0, fetched(5)),
+    ]
+    df = spark.createDataFrame(lines, "symbol string, statement string, report_date date, metric string, value double, fetched_at timestamp")
+    rows = [tuple(r)[1:] for r in known_income(df).orderBy("known_on").collect()]
+    assert rows == [
+        (day(10), old, day(10), 5.0, 1.0, None),
+        (day(20), old, day(10), 5.0, 2.0, None),
+        (day(100), new, day(100), None, 3.0, None),
+        (day(120), new, day(100), None, None, 0.5),
+    ]
+    # What was known on a day is the same without the rows that came later.
+    earlier = known_income(df.where(F.col("fetched_at") < F.lit(fetched(100)))).orderBy("known_on").collect()
+    assert [tuple(r)[1:] for r in earlier] == rows[:2]

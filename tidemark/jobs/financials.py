@@ -77,6 +77,13 @@ def asof_statement_metrics(spark: SparkSession, root: str) -> DataFrame:
     return asof_join(prices, core)
 
 
+def asof_known_fundamentals(spark: SparkSession, root: str) -> DataFrame:
+    """Daily fundamentals as they had been delivered by that day, so that later
+    restatements never reach earlier prices."""
+    prices = common.prices(spark, root).select("symbol", "date", "close")
+    return asof_join(prices, st.known_income(Tables(spark, root).statement_lines), right_on="known_on").drop("known_on")
+
+
 def statement_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Statement cells whose value the vendor restated between fetches."""
     return st.statement_revisions(Tables(spark, root).statement_lines)

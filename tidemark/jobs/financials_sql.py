@@ -137,6 +137,25 @@ FROM ({REFRESH_PRICES_SQL}) p
 ASOF LEFT JOIN ({PIVOT_CORE_METRICS_SQL}) c ON p.symbol = c.symbol AND p.date >= c.report_date
 """
 
+ASOF_KNOWN_FUNDAMENTALS_SQL = f"""
+WITH income AS (
+  SELECT *, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS known FROM statement_lines WHERE statement = 'income'
+), newest AS (
+  SELECT d.symbol, d.day, max(i.report_date) AS report_date
+  FROM (SELECT DISTINCT symbol, known AS day FROM income) d JOIN income i ON i.symbol = d.symbol AND i.known <= d.day
+  GROUP BY d.symbol, d.day
+), states AS (
+  SELECT n.symbol, n.day, n.report_date, min(i.known) AS known_since,
+         first(i.value ORDER BY i.fetched_at DESC) FILTER (WHERE i.metric = 'Total Revenue') AS total_revenue,
+         first(i.value ORDER BY i.fetched_at DESC) FILTER (WHERE i.metric = 'Net Income') AS net_income,
+         first(i.value ORDER BY i.fetched_at DESC) FILTER (WHERE i.metric = 'Diluted EPS') AS diluted_eps
+  FROM newest n JOIN income i ON i.symbol = n.symbol AND i.report_date = n.report_date AND i.known <= n.day
+  GROUP BY n.symbol, n.day, n.report_date
+)
+SELECT p.symbol, p.date, p.close, s.report_date, s.known_since, s.total_revenue, s.net_income, s.diluted_eps
+FROM ({REFRESH_PRICES_SQL}) p ASOF LEFT JOIN states s ON p.symbol = s.symbol AND p.date >= s.day
+"""
+
 STATEMENT_REVISIONS_SQL = """
 SELECT symbol, statement, report_date, metric,
        count(DISTINCT fetched_at) AS fetches, count(DISTINCT value) AS distinct_values,

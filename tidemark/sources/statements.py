@@ -35,6 +35,37 @@ CORE_METRICS = {
 }
 
 
+# Line items whose values are followed through restatements.
+FOLLOWED_METRICS = ("total_revenue", "net_income", "diluted_eps")
+
+
+def known_income(statement_lines: DataFrame) -> DataFrame:
+    """What the delivered income statements said of each company's newest report,
+    day by day: a row for each symbol and UTC day ``known_on`` that changed it.
+
+    ``report_date`` is the greatest one delivered by then, and ``known_since``
+    the day on which it first came.  Each line item holds the value of its latest
+    fetch by that day, null if that was null or none came; older reports never
+    fill in.  Of different values fetched at the same instant the greatest counts.
+    """
+    known_on = F.date_from_unix_date(F.expr("cast(floor(unix_seconds(fetched_at) / 86400) as int)"))
+    cells = {c: F.max(F.when(F.col("metric") == CORE_METRICS[c], F.struct("fetched_at", "value"))).alias(c) for c in FOLLOWED_METRICS}
+    income = statement_lines.where((F.col("statement") == "income") & F.col("report_date").isNotNull())
+    daily = income.groupBy("symbol", "report_date", known_on.alias("known_on")).agg(*cells.values())
+    so_far = Window.partitionBy("symbol", "report_date").orderBy("known_on").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Without a frame of rows, all reports of the same day count.
+    by_day = Window.partitionBy("symbol").orderBy("known_on")
+    carried = daily.select(
+        "symbol",
+        "known_on",
+        "report_date",
+        F.min("known_on").over(so_far).alias("known_since"),
+        *[F.last(c, ignorenulls=True).over(so_far)["value"].alias(c) for c in FOLLOWED_METRICS],
+        F.max("report_date").over(by_day).alias("newest"),
+    )
+    return carried.where("report_date = newest").drop("newest")
+
+
 def latest_cells(statement_lines: DataFrame, universe: DataFrame) -> DataFrame:
     """Universe members' cells, the latest fetch per cell (a null value included).
 
