@@ -167,6 +167,17 @@ def test_removal_equals_a_plain_lookup(odd_documents, no_documents, odd_rows):
     assert any(r.n_removed for r in done) and remove_repeats(no_documents).count() == 0
 
 
+def test_removal_hands_back_the_disk_of_its_steps(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    rnd = random.Random(3)
+    # Letters drawn for the test.
+    texts = [(i, "".join(rnd.choices("abcdefghijklmnop ", k=400))) for i in range(30)]
+    before = disk.getAllFiles().size()
+    done = remove_repeats(spark.createDataFrame([*texts, (900, texts[5][1])], "doc_id long, text string"))
+    assert disk.getAllFiles().size() <= before
+    assert {r.doc_id: r.n_removed for r in done.where("n_removed > 0").collect()} == {900: 400}
+
+
 def test_whole_characters_stay(spark):
     passage = "é" * 40
     rows = [(1, "ab" + passage + "è"), (2, "x" + passage + "ê")]

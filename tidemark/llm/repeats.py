@@ -2,7 +2,7 @@
 
 A passage is a string of 50 bytes.  Every such string has an anchor, the
 20-byte string in it with the lowest hash, so equal strings have equal anchors
-and only stretches around anchors that several documents hold need comparing.
+and only different stretches around the same anchor need comparing.
 Stretches with one anchor go to the same task.  There the Burrows-Wheeler
 transforms of shards of them are merged by refining how the shards interleave,
 one letter further in each round.  After as many rounds as a passage has bytes,
@@ -16,57 +16,83 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField
 
 from tidemark.llm.ngram_join import mix
-from tidemark.sources.storage import fresh_path
+from tidemark.sources.storage import fresh_path, write_and_release
 from tidemark.sources.tables import read_table
 
 PASSAGE = 50
 ANCHOR = 20
-# Bits of the filter that tells which anchors may be repeated, a bounded 16 MB.
-# When ever more anchors fill it, more stretches are compared, and none is missed.
-FILTER_BITS = 1 << 27
 SHARD_BYTES = 200_000
+# Stretches compared at a time, so that the work stays in a processor's cache;
+# more if more of them have one anchor.
+COMPARED = 1_000
+# Documents whose stretches a task sorts and packs at a time.
+GROUP_ROWS = 2_000
+# A stretch on its way to the others around its anchor; 48 bits of its digest go along.
+STRETCH = np.dtype([("anchor", "<u4"), ("digest", "<u4"), ("more", "<u2"), ("passages", "<u4"), ("start", "<u4"), ("node", "<i8")])
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def powers(factor: int, n: int) -> np.ndarray:
+    """The powers of a factor from 0 to ``n``, modulo 2**64."""
+    factors = np.full(n + 1, factor, dtype=np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+# An odd factor and its inverse modulo 2**64.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
+
+
+def stretches(text: bytes, up: np.ndarray, down: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of passages that share an anchor: its hash, the first passage's
-    start and the number of passages."""
+    start, the number of passages, and a digest of the bytes they cover.
+
+    ``up`` and ``down`` are :func:`powers` of the factor and of its inverse, at
+    least as many as the text has bytes."""
     n = len(text) - PASSAGE + 1
     if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     padded = np.frombuffer(text + bytes(8), dtype=np.uint8)
     eight = np.lib.stride_tricks.as_strided(padded.view(np.uint8), (len(text) + 1, 8), (1, 1)).copy().view("<u8").ravel()
     k = len(text) - ANCHOR + 1
-    low = mix(eight[:k] * np.uint64(0x9E3779B97F4A7C15) + eight[8 : 8 + k] * np.uint64(0xC2B2AE3D27D4EB4F) + (eight[ANCHOR - 8 : ANCHOR - 8 + k] ^ np.uint64(0x165667B19E3779F9)))
-    span = 1
+    hashes = mix(eight[:k] * np.uint64(0x9E3779B97F4A7C15) + eight[8 : 8 + k] * np.uint64(0xC2B2AE3D27D4EB4F) + (eight[ANCHOR - 8 : ANCHOR - 8 + k] ^ np.uint64(0x165667B19E3779F9)))
+    low, span = hashes, 1
     while 2 * span <= PASSAGE - ANCHOR + 1:
         low = np.minimum(low[:-span], low[span:])
         span *= 2
     low = np.minimum(low[:n], low[PASSAGE - ANCHOR + 1 - span :][:n])
     starts = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
-    return low[starts], starts, np.diff(np.append(starts, n))
+    counts = np.diff(np.append(starts, n))
+    # A rolling hash over the 20-byte strings of each stretch, moved to its start.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[:k])])
+    digests = (sums[starts + counts + PASSAGE - ANCHOR] - sums[starts]) * down[starts]
+    return low[starts], starts, counts, mix(digests + counts.astype(np.uint64))
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
-    """The order of all suffixes, by doubling the prefix that they are ranked by."""
-    rank, span, n = text.astype(np.int64), 1, len(text)
+    """The order of all suffixes, by doubling the prefix that they are ranked by,
+    which at first has the seven letters that fit into a number."""
+    span, n = 7, len(text)
+    letters = np.concatenate([text.astype(np.int64) + 1, np.zeros(span, dtype=np.int64)])
+    keys = np.zeros(n, dtype=np.int64)
+    for i in range(span):
+        keys = keys << 9 | letters[i : i + n]
     while True:
-        after = np.zeros(n, dtype=np.int64)
-        after[:-span] = rank[span:] + 1
-        keys = rank * (rank.max() + 2) + after
         order = np.argsort(keys, kind="stable")
         ordered = keys[order]
         rank = np.empty(n, dtype=np.int64)
         rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
-        span *= 2
         if span >= n or rank[order[-1]] == n - 1 or span >= 2 * PASSAGE:
             return order
+        after = np.zeros(n, dtype=np.int64)
+        after[:-span] = rank[span:] + 1
+        keys = rank * (rank.max() + 2) + after
+        span *= 2
 
 
 def shard_transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -147,62 +173,109 @@ def cover(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(0, breaks + 1)].tolist(), ends[np.append(breaks, len(ends) - 1)].tolist()))
 
 
-def bit_filter(hashes: DataFrame) -> np.ndarray:
-    """One bit for each remainder of the hashes in the column ``hash``.  What
-    reaches the driver is the filter's words, of a fixed number."""
-    bit = F.pmod("hash", F.lit(FILTER_BITS))
-    words = hashes.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(hash, {FILTER_BITS}) % 64 as int))")).alias("bits")
-    )
-    table = words.toArrow()
-    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    bits[table.column("word").to_numpy()] = table.column("bits").to_numpy()
-    return bits
-
-
-def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes.view(np.int64) % FILTER_BITS
-    return np.flatnonzero((bits[bit >> 6] >> (bit & 63)) & 1)
-
-
 def encoded(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
     """Keys and texts of a batch."""
     for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
         yield key, (text.as_py() or "").encode(errors="replace")
 
 
-def shared_anchors(texts: DataFrame) -> DataFrame:
-    """Anchors that several texts hold, in the column ``hash``.
+def pack(held: np.ndarray) -> bytes:
+    """Stretches as bytes, first bytes first, which leaves little but the hashes."""
+    return pa.compress(held.view(np.uint8).reshape(len(held), STRETCH.itemsize).T.tobytes(), "zstd", asbytes=True)
 
-    Each task sorts the anchors of its texts into buckets and sends them as
-    packed lists of their upper 40 bits or so, which is shorter than a row for
-    each.  The few that agree there by chance only cost time later.
-    """
-    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = [np.unique(anchors(data)[0]) for _, data in encoded(batch)]
-            values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *own]), return_counts=True)
-            values = np.repeat(values, np.minimum(counts, 2))
-            bucket = (values % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            low = ((values[order] // np.uint64(buckets)) & np.uint64(0xFFFFFFFF)).astype("<u4")
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            packed = [low[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets)), pa.array(packed, type=pa.binary())], names=["bucket", "packed"])
+def unpack(packed: bytes, n: int) -> np.ndarray:
+    flat = pa.decompress(packed, n * STRETCH.itemsize, "zstd", asbytes=True)
+    return np.frombuffer(flat, dtype=np.uint8).reshape(STRETCH.itemsize, n).T.copy().view(STRETCH).ravel()
+
+
+def first_holders(digests: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """For each stretch the lowest node among those with its digest."""
+    order = np.lexsort((nodes, digests))
+    first = np.flatnonzero(np.append(True, digests[order][1:] != digests[order][:-1]))
+    lowest = np.empty_like(nodes)
+    lowest[order] = np.repeat(nodes[order][first], np.diff(np.append(first, len(nodes))))
+    return lowest
 
-    def shared(frame: pd.DataFrame) -> pd.DataFrame:
-        values, counts = np.unique(np.frombuffer(b"".join(frame["packed"]), dtype="<u4"), return_counts=True)
-        return pd.DataFrame({"hash": values[counts > 1].astype(np.int64) * buckets + int(frame["bucket"].iloc[0])})
 
-    return texts.mapInArrow(run, "bucket long, packed binary").groupBy("bucket").applyInPandas(shared, "hash long")
+def packed_stretches(texts: DataFrame, buckets: int) -> DataFrame:
+    """The stretches of all texts, dealt by anchor into buckets.
 
+    Of equal stretches in a group of texts only the first holder's goes to the
+    anchor's bucket.  The others are certain to be cut (``settled``) and are
+    spread evenly, so a passage that very many texts hold fills no bucket."""
 
-def anchor_code(found: np.ndarray, buckets: int) -> np.ndarray:
-    """An anchor as :func:`shared_anchors` names it."""
-    buckets = np.uint64(buckets)
-    return ((found // buckets) & np.uint64(0xFFFFFFFF)) * buckets + found % buckets
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        up, down = powers(FACTOR, 0), powers(INVERSE, 0)
+        for batch in batches:
+            for begin in range(0, batch.num_rows, GROUP_ROWS):
+                found, digests, bucket = [np.zeros(0, STRETCH)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                for key, data in encoded(batch.slice(begin, GROUP_ROWS)):
+                    if len(data) >= len(up):
+                        up, down = powers(FACTOR, 2 * len(data)), powers(INVERSE, 2 * len(data))
+                    anchor, start, passages, digest = stretches(data, up, down)
+                    held = np.zeros(len(anchor), STRETCH)
+                    held["anchor"], held["digest"], held["more"] = anchor // np.uint64(buckets) & np.uint64(0xFFFFFFFF), digest & np.uint64(0xFFFFFFFF), digest >> np.uint64(48)
+                    held["start"], held["passages"], held["node"] = start, passages, key
+                    found.append(held)
+                    digests.append(digest)
+                    bucket.append((anchor % np.uint64(buckets)).astype(np.int64))
+                found, digests, bucket = np.concatenate(found), np.concatenate(digests), np.concatenate(bucket)
+                if not len(found):
+                    continue
+                settled = first_holders(digests, found["node"]) < found["node"]
+                found["anchor"][settled] = found["digest"][settled] = found["more"][settled] = 0
+                bucket[settled] = np.arange(settled.sum()) * buckets // max(1, settled.sum())
+                order = np.lexsort((bucket, settled))
+                ends = np.flatnonzero(np.diff(2 * bucket[order] + settled[order])) + 1
+                parts = np.split(order, ends)
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": bucket[[p[0] for p in parts]],
+                    "settled": settled[[p[0] for p in parts]],
+                    "n": np.array([len(p) for p in parts], dtype=np.int64),
+                    "packed": pa.array([pack(found[p]) for p in parts], type=pa.binary()),
+                })
+
+    return texts.mapInArrow(run, "bucket long, settled boolean, n long, packed binary")
+
+
+def judge_stretches(frame: pd.DataFrame) -> pd.DataFrame:
+    """Which stretches of a bucket to cut whole, as an earlier text holds them,
+    and which to compare: the first of each kind around an anchor with several
+    kinds, with the anchor beside it."""
+    judged = []
+    for settled, rows in frame.groupby("settled"):
+        held = np.concatenate([unpack(packed, n) for packed, n in zip(rows["packed"], rows["n"])])
+        anchor, cut = held["anchor"].astype(np.int64), np.full(len(held), settled)
+        if not settled:
+            digest = held["digest"].astype(np.int64) | held["more"].astype(np.int64) << 32
+            order = np.lexsort((held["node"], digest, anchor))
+            held, anchor, digest = held[order], anchor[order], digest[order]
+            new_anchor = np.append(True, anchor[1:] != anchor[:-1])
+            new_kind = new_anchor | np.append(True, digest[1:] != digest[:-1])
+            cut = held["node"] > held["node"][np.flatnonzero(new_kind)][np.cumsum(new_kind) - 1]
+            group = np.cumsum(new_anchor) - 1
+            some = cut | (np.bincount(group, new_kind)[group] > 1)
+            held, anchor, cut = held[some], anchor[some], cut[some]
+        judged.append(pd.DataFrame({"node": held["node"], "start": held["start"].astype(np.int64), "passages": held["passages"].astype(np.int64), "anchor": pd.arrays.IntegerArray(anchor, cut)}))
+    return pd.concat(judged).assign(bucket=frame["bucket"].iloc[0]).sort_values("node")
+
+
+def compare_stretches(frame: pd.DataFrame) -> pd.DataFrame:
+    """Runs of bytes in stretches that texts with smaller keys also hold."""
+    frame = frame.sort_values("anchor")
+    anchor, pieces, nodes = frame["anchor"].to_numpy(), frame["piece"].tolist(), frame["node"].to_numpy()
+    passages, begin = [], 0
+    while begin < len(frame):
+        end = int(np.searchsorted(anchor, anchor[min(begin + COMPARED, len(frame)) - 1], side="right"))
+        passages += earlier_passages(pieces[begin:end], nodes[begin:end])
+        begin = end
+    piece = np.repeat(np.arange(len(frame)), [len(p) for p in passages])
+    offset = np.array([o for p in passages for o in sorted(p)], dtype=np.int64)
+    breaks = np.append(True, (piece[1:] != piece[:-1]) | (offset[1:] != offset[:-1] + 1))[: len(piece)]
+    first, last = np.flatnonzero(breaks), np.flatnonzero(np.append(breaks[1:], True)[: len(piece)])
+    start = frame["start"].to_numpy()[piece[first]]
+    return pd.DataFrame({"node": nodes[piece[first]], "a": start + offset[first], "b": start + offset[last] + PASSAGE})
 
 
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", whole_characters: bool = False) -> DataFrame:
@@ -219,49 +292,27 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", whole
     spark = df.sparkSession
     tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
+    # Each step's result is stored, so that its shuffles need no disk in the next.
+    packed = packed_stretches(texts, tasks).groupBy("bucket")
+    judged = write_and_release(packed.applyInPandas(judge_stretches, "node long, start long, passages long, anchor long, bucket long"), fresh_path(spark, "stretches"))
+    wanted = judged.where("anchor is not null").groupBy("node").agg(F.collect_list(F.struct("start", "passages", "anchor", "bucket")).alias("wanted"))
 
-    def stretches(bits: Broadcast, with_pieces: bool) -> DataFrame:
-        """Stretches around the anchors in a filter, by hash or with their bytes."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for key, data in encoded(batch):
-                    found, starts, counts = anchors(data)
-                    some = in_filter(bits.value, anchor_code(found, tasks))
-                    pieces = [data[s : s + c + PASSAGE - 1] for s, c in zip(starts[some].tolist(), counts[some].tolist())]
-                    digests = np.array([xxhash.xxh3_64_intdigest(p) for p in pieces], dtype=np.uint64).view(np.int64)
-                    columns = {"anchor": anchor_code(found[some], tasks).view(np.int64), "digest": digests, "node": np.full(len(some), key, dtype=np.int64)}
-                    last = {"piece": pa.array(pieces, type=pa.binary())} if with_pieces else {"start": starts[some], "passages": counts[some]}
-                    yield pa.RecordBatch.from_pydict(columns | last)
-
-        return texts.mapInArrow(run, "anchor long, digest long, node long, " + ("piece binary" if with_pieces else "start long, passages long"))
-
-    folder = fresh_path(spark, "stretches")
-    stretches(spark.sparkContext.broadcast(bit_filter(shared_anchors(texts))), False).write.parquet(folder)
-    found = spark.read.parquet(folder)
-    # Equal stretches belong to the first document that holds them.  Those that
-    # differ around the same anchor may still share passages, and are merged.
-    several = found.groupBy("anchor").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a < b").select(F.col("anchor").alias("hash"))
-    pieces = stretches(spark.sparkContext.broadcast(bit_filter(several)), True)
-    distinct = pieces.groupBy("anchor", "digest").agg(F.min("node").alias("owner"), F.first("piece").alias("piece"))
-
-    def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        passages = earlier_passages(frame["piece"].tolist(), frame["owner"].to_numpy())
-        return frame[["digest"]].assign(held=passages)[[bool(p) for p in passages]]
-
-    merged = (
-        distinct.select("digest", "owner", "piece", F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("bundle"))
-        .groupBy("bundle")
-        .applyInPandas(merge, "digest long, held array<long>")
-    )
-    # A later holder of a stretch loses all of it, its owner what others held before.
-    owners = found.groupBy("digest").agg(F.min("node").alias("owner"), F.max("node").alias("last"))
-    known = owners.join(merged, "digest", "left").where("owner < last or held is not null")
-    cuts = found.select("digest", "node", "start", "passages").join(known, "digest")
-    whole = F.array(F.struct(F.col("start").alias("a"), (F.col("start") + F.col("passages") + PASSAGE - 1).alias("b")))
-    parts = F.transform("held", lambda p: F.struct((F.col("start") + p).alias("a"), (F.col("start") + p + PASSAGE).alias("b")))
-    cuts = cuts.select("node", F.when(F.col("node") > F.col("owner"), whole).otherwise(parts).alias("cuts")).where("cuts is not null")
-    per_text = cuts.groupBy("node").agg(F.flatten(F.collect_list("cuts")).alias("_cuts"))
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, GROUP_ROWS):
+                part = batch.slice(begin, GROUP_ROWS)
+                wanted, times = part.column(2).flatten(), part.column(2).value_lengths().to_numpy()
+                texts = np.repeat(np.array([data for _, data in encoded(part)], dtype=object), times)
+                start, passages = wanted.field("start").to_numpy(), wanted.field("passages").to_numpy()
+                pieces = [data[s : s + n + PASSAGE - 1] for data, s, n in zip(texts, start.tolist(), passages.tolist())]
+                nodes = np.repeat(part.column(0).to_numpy(), times)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), *(wanted.field(c) for c in ("start", "anchor", "bucket")), pa.array(pieces, type=pa.binary())], names=["node", "start", "anchor", "bucket", "piece"])
+
+    pieces = write_and_release(texts.join(wanted, "node").mapInArrow(cut_out, "node long, start long, anchor long, bucket long, piece binary"), fresh_path(spark, "stretches"))
+    bundles = pieces.select("node", "start", "piece", F.xxhash64("anchor", "bucket").alias("anchor")).groupBy(F.pmod("anchor", F.lit(tasks)).alias("bundle"))
+    compared = write_and_release(bundles.applyInPandas(compare_stretches, "node long, a long, b long"), fresh_path(spark, "stretches"))
+    whole = judged.where("anchor is null").select("node", F.col("start").alias("a"), F.expr(f"start + passages + {PASSAGE - 1}").alias("b"))
+    per_text = whole.union(compared).groupBy("node").agg(F.collect_list(F.struct("a", "b")).alias("_cuts"))
     rest = df.drop("n_bytes", "n_removed", "n_spans")
     return cut_texts(rest.join(per_text, rest[key] == per_text["node"], "left").drop("node"), text, whole_characters)
 
