@@ -19,7 +19,7 @@ from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import fit_quality_model, score_quality
 from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.rules import apply_rules
-from tidemark.sources.storage import fresh_path
+from tidemark.sources.storage import fresh_path, write_and_release
 from tidemark.sources.tables import read_table
 
 
@@ -64,7 +64,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the whole ``documents`` table."""
     docs = read_table(spark, root, "documents")
     for _, stage in STAGES:
-        folder = fresh_path(spark, "corpus")
-        stage(spark, docs, root).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        docs = write_and_release(stage(spark, docs, root), fresh_path(spark, "corpus"))
     return docs
