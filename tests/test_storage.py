@@ -243,3 +243,17 @@ def test_materialized_reuses_a_completed_copy(spark):
 
 def test_table_root_holds_the_landed_tables():
     assert os.path.exists(os.path.join(table_root("sf0.001"), "bar_feed.parquet"))
+
+
+def test_a_large_version_is_written_by_several_tasks(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100k")
+    try:
+        store = VersionedTable(spark, table, "at long, value double")
+        store.add_all(spark.range(100_000).selectExpr("id as at", "rand(1) as value", "if(id < 99000, 1L, 2L) as version"))
+    finally:
+        spark.conf.set(setting, before)
+    assert len(glob.glob(f"{table}/version=1/*.parquet")) > 1
+    assert store.changes().count() == 100_000
