@@ -257,3 +257,18 @@ def test_a_large_version_is_written_by_several_tasks(spark):
         spark.conf.set(setting, before)
     assert len(glob.glob(f"{table}/version=1/*.parquet")) > 1
     assert store.changes().count() == 100_000
+
+
+def test_revisions_are_combined_before_the_shuffle(spark):
+    at = [dt.datetime(2026, 1, day) for day in (1, 2, 3)]
+    day, nan = dt.date(2025, 12, 31), float("nan")
+    # Bars made up for the test.
+    closes = {"SAME": [1.0, 1.0, 1.0], "BACK": [1.0, 2.0, 1.0], "GONE": [1.0, None, nan], "NONE": [None, nan, None], "CAME": [nan, 3.0, 3.0]}
+    feed = spark.createDataFrame(
+        [(s, day, c, t) for s, found in closes.items() for c, t in zip(found, at)] + [("ONCE", day, 1.0, at[0]), ("ONCE", day, 2.0, at[0])],
+        "symbol string, trade_date date, close double, fetched_at timestamp",
+    )
+    found = bars.bar_revisions(feed)
+    assert {r.symbol: (r.deliveries, r.first_close, r.last_close) for r in found.collect()} == {"BACK": (3, 1.0, 1.0), "GONE": (3, 1.0, None), "CAME": (3, None, 3.0)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "Expand" not in plan
