@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -227,3 +228,14 @@ def test_restatements_change_only_later_days(spark):
     # What was known on a day is the same without the rows that came later.
     earlier = known_income(df.where(F.col("fetched_at") < F.lit(fetched(100)))).orderBy("known_on").collect()
     assert [tuple(r)[1:] for r in earlier] == rows[:2]
+
+
+@pytest.mark.parametrize("values", [[float(i) for i in range(1000)], [1.0] * 500 + [2.0] * 500, [float(i * i % 97) for i in range(999)], [0.0] * 499 + [1.0, 5.0] + [9.0] * 499])
+def test_both_middle_values_come_from_one_sketch(spark, monkeypatch, values):
+    monkeypatch.setattr(stats, "MAX_COLLECTED", 10)
+    drawn = []
+    sketch = F.percentile_approx
+    monkeypatch.setattr(stats.F, "percentile_approx", lambda *args: drawn.append(args) or sketch(*args))
+    df = spark.createDataFrame([(v,) for v in [*values, float("inf"), float("nan"), None]], "a double").repartition(3)
+    assert stats.exact_medians(df, ["a"]) == {"a": statistics.median(values)}
+    assert len(drawn) <= 1

@@ -97,47 +97,44 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
         return {}
     counts = df.agg(*[F.count(v).alias(f"n{i}") for i, v in enumerate(vals)]).first()
     found: dict[tuple[int, int], float] = {}
-    # For each column and middle rank: the open interval that holds it, the
-    # number of values below the interval, and the number within.
-    open_ranks = {(i, r): (None, None, 0, n) for i, n in enumerate(counts) if n for r in {(n - 1) // 2, n // 2}}
+    # For each column and open interval that holds a middle rank: the number of
+    # values below the interval, the number within, and the ranks.
+    open_parts = {(i, None, None): (0, n, {(n - 1) // 2, n // 2}) for i, n in enumerate(counts) if n}
 
     def within(i: int, lo: float | None, hi: float | None) -> Column:
         v = vals[i]
         return v.isNotNull() & (F.lit(True) if lo is None else v > lo) & (F.lit(True) if hi is None else v < hi)
 
-    while open_ranks:
-        small = {(i, lo, hi) for (i, _), (lo, hi, _, n) in open_ranks.items() if n <= MAX_COLLECTED}
-        large = {k: s for k, s in open_ranks.items() if s[3] > MAX_COLLECTED}
-        aggs = [F.sort_array(F.collect_list(F.when(within(i, lo, hi), vals[i]))) for i, lo, hi in small]
-        for (i, r), (lo, hi, below, n) in large.items():
-            middle, width = (r - below) / n, 2.0 / ACCURACY
-            levels = [max(0.0, middle - width), min(1.0, middle + width)]
-            aggs.append(F.percentile_approx(F.when(within(i, lo, hi), vals[i]), levels, ACCURACY))
-        row = df.agg(*[a.alias(f"a{k}") for k, a in enumerate(aggs)]).first()
-        bands = dict(zip(small, row))
-        bounds = dict(zip(large, row[len(small) :]))
-        for (i, r), (lo, hi, below, _) in open_ranks.items():
-            if (i, lo, hi) in bands:
-                found[i, r] = bands[i, lo, hi][r - below]
-        open_ranks = {}
+    while open_parts:
+        small = {k: part for k, part in open_parts.items() if part[1] <= MAX_COLLECTED}
+        large = {k: part for k, part in open_parts.items() if part[1] > MAX_COLLECTED}
+        aggs = [F.sort_array(F.collect_list(F.when(within(*k), vals[k[0]]))) for k in small]
+        for k, (below, n, ranks) in large.items():
+            width = 2.0 / ACCURACY
+            levels = [max(0.0, (min(ranks) - below) / n - width), min(1.0, (max(ranks) - below) / n + width)]
+            aggs.append(F.percentile_approx(F.when(within(*k), vals[k[0]]), levels, ACCURACY))
+        row = df.agg(*[a.alias(f"a{j}") for j, a in enumerate(aggs)]).first()
+        for ((i, _, _), (below, _, ranks)), band in zip(small.items(), row):
+            found |= {(i, r): band[r - below] for r in ranks}
+        open_parts = {}
         if not large:
             break
-        aggs = []
-        for (i, r), (lo, hi, _, _) in large.items():
-            a, b = bounds[i, r]
-            v, inside = vals[i], within(i, lo, hi)
-            aggs += [F.count_if(inside & part) for part in (v < a, v == a, (v > a) & (v < b), (v == b) & (v > a), v > b)]
-        row = df.agg(*[a.alias(f"a{k}") for k, a in enumerate(aggs)]).first()
-        for k, ((i, r), (lo, hi, below, _)) in enumerate(large.items()):
-            a, b = bounds[i, r]
-            for n, part in zip(row[5 * k : 5 * k + 5], ((lo, a), a, (a, b), b, (b, hi))):
-                if r < below + n:
-                    if isinstance(part, tuple):
-                        open_ranks[i, r] = (*part, below, n)
-                    else:
-                        found[i, r] = part
-                    break
-                below += n
+        bounds = row[len(small) :]
+        aggs = [F.count_if(within(*k) & part) for k, (a, b) in zip(large, bounds) for v in [vals[k[0]]] for part in (v < a, v <= a, v < b, v <= b)]
+        row = df.agg(*[a.alias(f"a{j}") for j, a in enumerate(aggs)]).first()
+        for j, (((i, lo, hi), (below, n, ranks)), (a, b)) in enumerate(zip(large.items(), bounds)):
+            # Values up to the end of each part, and the part: an interval or a bound.
+            ends = list(zip((*row[4 * j : 4 * j + 4], n), ((lo, a), a, (a, b), b, (b, hi))))
+            for r in ranks:
+                before = 0
+                for end, part in ends:
+                    if r < below + end:
+                        if isinstance(part, tuple):
+                            open_parts.setdefault((i, *part), (below + before, end - before, set()))[2].add(r)
+                        else:
+                            found[i, r] = part
+                        break
+                    before = end
     return {c: (found[i, (n - 1) // 2] + found[i, n // 2]) / 2.0 if (n := counts[i]) else None for i, c in enumerate(cols)}
 
 
