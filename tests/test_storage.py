@@ -16,6 +16,7 @@ from tidemark.jobs import common, financials, panel, prices, training
 from tidemark.jobs.panel_sql import PRICE_TABLE_VERSIONS_SQL
 from tidemark.operators import series
 from tidemark.sources import bars, versions
+from tidemark.sources.csv_tables import read_csv, write_csv
 from tidemark.sources.storage import materialized, read_partitioned, write_by_symbol
 from tidemark.sources.tables import Tables
 from tidemark.sources.versions import VersionedTable
@@ -272,3 +273,22 @@ def test_revisions_are_combined_before_the_shuffle(spark):
     assert {r.symbol: (r.deliveries, r.first_close, r.last_close) for r in found.collect()} == {"BACK": (3, 1.0, 1.0), "GONE": (3, 1.0, None), "CAME": (3, None, 3.0)}
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and "Expand" not in plan
+
+
+def test_stored_panel_holds_line_items_once_for_each_report(spark, medium_root):
+    rows, items = training.stored_parts(spark, medium_root)
+    stored = training.stored_panel(spark, medium_root)
+    metrics = [c for c in items.columns if c not in ("symbol", "report_date")]
+    assert metrics and not set(metrics) & set(rows.columns)
+    assert items.count() == items.select("symbol", "report_date").distinct().count() < rows.count() == stored.count()
+    narrow, wide = (stored.select(*columns)._jdf.queryExecution().optimizedPlan().toString() for columns in (["symbol", "date"], ["symbol", f"`{metrics[0]}`"]))
+    assert "Join" in wide and "Join" not in narrow
+
+
+def test_csv_lines_are_parsed_once(spark):
+    path = fresh("csv")
+    write_csv(spark.createDataFrame([("NA", 1.5, None), ("B", None, None)], "symbol string, a double, b double"), path)
+    found = read_csv(spark, path)
+    assert all(name.endswith(".parquet") for name in found.inputFiles())
+    assert found.dtypes == [("symbol", "string"), ("a", "double"), ("b", "double")]
+    assert sorted(tuple(r) for r in found.collect()) == [("B", None, None), ("NA", 1.5, None)]

@@ -25,17 +25,16 @@ from tidemark.operators import series, stats
 from tidemark.operators.splits import TRAIN, chronological_split, ordered_split
 from tidemark.plans import preparation
 from tidemark.plans.dataset import DATASET_COLUMNS, OUTCOME_COLUMNS, build_panel
-from tidemark.plans.preparation import FeaturePlan, plan_features, train_rows, training_matrix
-from tidemark.jobs.panel import write_dataset
+from tidemark.plans.preparation import REPORT_KEY, FeaturePlan, cells_by_report, plan_features, train_rows, training_matrix
 from tidemark.sources import bars
-from tidemark.sources.storage import fresh_path, input_fingerprint, materialized, read_partitioned, stored_version
+from tidemark.sources.storage import fresh_path, input_fingerprint, materialized, stored_version, write_and_release
 from tidemark.sources.tables import table_path
 
 PANEL_INPUTS = ("bar_feed", "constituents", "financial_files")
 
 
 # Raised whenever the stored panel, plan or model would come out differently.
-FORMAT = 4
+FORMAT = 5
 
 
 def panel_key(spark: SparkSession, root: str) -> str:
@@ -49,19 +48,18 @@ def panel_key(spark: SparkSession, root: str) -> str:
 def panel_store(spark: SparkSession, root: str, inputs: common.PanelInputs | None = None) -> str:
     """Where the panel of these inputs is stored, building it on first use.
 
-    The panel is written partitioned by symbol (rows in date order) with the
-    aligned benchmark return and the known-outcome flag beside the dataset
-    columns; an input without any qualifying symbol stores an empty table.
+    ``rows`` holds the dataset columns, the aligned benchmark return and the
+    known-outcome flag; an input without any qualifying symbol stores no rows.
+    The line items stand in ``reports``, once for each report instead of once for
+    each of its sessions; :func:`stored_panel` joins them on.
     ``inputs``, when already at hand, saves reading the file vocabulary again.
     """
 
     def write(path: str) -> None:
         ready = inputs if inputs is not None else common.panel_inputs(spark, root)
-        panel = build_panel(ready.prices, ready.reports, ready.bench_returns, ready.metrics, extra=OUTCOME_COLUMNS)
-        if ready.has_candidates:
-            write_dataset(panel, path)
-        else:
-            panel.limit(0).write.parquet(path)
+        reports = write_and_release(ready.reports, f"{path}/reports")
+        rows = build_panel(ready.prices, reports, ready.bench_returns, [], extra=OUTCOME_COLUMNS)
+        write_and_release(rows if ready.has_candidates else rows.limit(0), f"{path}/rows")
 
     return materialized(spark, "panel", panel_key(spark, root), write)
 
@@ -76,10 +74,16 @@ def stored_panel(
 ) -> DataFrame:
     """The training panel, built once per input and read back from storage,
     columns in dataset order."""
-    stored = read_partitioned(spark, panel_store(spark, root, inputs))
-    metrics = [c for c in stored.columns if c not in DATASET_COLUMNS and c not in OUTCOME_COLUMNS]
-    columns = [*DATASET_COLUMNS, *metrics, *(OUTCOME_COLUMNS if with_outcome else ())]
-    return stored.select(*[F.col(f"`{c}`") for c in columns])
+    rows, items = stored_parts(spark, root, inputs)
+    columns = [*DATASET_COLUMNS, *items.columns[2:], *(OUTCOME_COLUMNS if with_outcome else ())]
+    # As reports are distinct, Spark leaves the join out where no line item is read.
+    return rows.join(items.dropDuplicates(REPORT_KEY), REPORT_KEY, "left").select(*[F.col(f"`{c}`") for c in columns])
+
+
+def stored_parts(spark: SparkSession, root: str, inputs: common.PanelInputs | None = None) -> tuple[DataFrame, DataFrame]:
+    """The stored panel's rows, and the line items of each report by symbol and report date."""
+    path = panel_store(spark, root, inputs)
+    return spark.read.parquet(f"{path}/rows"), spark.read.parquet(f"{path}/reports").drop("sector")
 
 
 def stored_plan(spark: SparkSession, root: str, panel: DataFrame, fit: str = "all", approximate: bool = False) -> FeaturePlan:
@@ -96,7 +100,10 @@ def stored_plan(spark: SparkSession, root: str, panel: DataFrame, fit: str = "al
 
     def write(path: str) -> None:
         fit_on = ordered_split(panel).where(F.col("split") == TRAIN) if fit == "train" else None
-        plan = plan_features(panel, fit_on=fit_on, approximate=approximate)
+        rows, items = stored_parts(spark, root)
+        if fit_on is not None:
+            rows = fit_on.select(*DATASET_COLUMNS)
+        plan = plan_features(panel, fit_on=fit_on, approximate=approximate, cells=cells_by_report(rows.select(*DATASET_COLUMNS), items))
         spark.createDataFrame([(json.dumps(asdict(plan)),)], "plan string").coalesce(1).write.text(path)
 
     key = f"{panel_key(spark, root)}-{fit}-{'approx' if approximate else 'exact'}"

@@ -18,6 +18,8 @@ from tidemark.operators.splits import TRAIN, positional_split
 
 # Columns of the panel that are keys or outcomes, never features.
 NON_FEATURES = ("date", "symbol", "report_date", "label", "future_return")
+# What a report and its line items are found by.
+REPORT_KEY = ["symbol", "report_date"]
 # A feature is pruned when this share of its values (or more) is missing.
 MAX_MISSING = 0.8
 
@@ -27,6 +29,21 @@ def candidate_features(df: DataFrame, exclude: tuple[str, ...] = NON_FEATURES) -
     return [c for c in df.columns if c not in exclude]
 
 
+def cells_by_report(rows: DataFrame, items: DataFrame) -> tuple[int, dict[str, int]]:
+    """Row count and missing cells per feature, as :func:`stats.missing_cells`
+    gives them for ``rows`` joined with the line items of their reports.
+
+    All sessions of a report hold the same line items, so these are looked at
+    once for each report and count as often as it has rows."""
+    n, counts = stats.missing_cells(rows, candidate_features(rows))
+    metrics = [c for c in items.columns if c not in REPORT_KEY]
+    if metrics:
+        used = rows.groupBy(*REPORT_KEY).agg(F.count("*").alias("_times")).join(items.dropDuplicates(REPORT_KEY), REPORT_KEY)
+        filled = used.agg(*[F.sum(F.when(~stats.missing(items, c), F.col("_times"))).alias(f"n{i}") for i, c in enumerate(metrics)]).first()
+        counts |= {c: n - (found or 0) for c, found in zip(metrics, filled)}
+    return n, counts
+
+
 @dataclass
 class FeaturePlan:
     """What training learned about the features: ratios, kept columns and fills."""
@@ -42,17 +59,19 @@ def plan_features(
     fit_on: DataFrame | None = None,
     max_missing: float = MAX_MISSING,
     approximate: bool = False,
+    cells: tuple[int, dict[str, int]] | None = None,
 ) -> FeaturePlan:
     """Missing ratios, kept columns and medians.
 
     With ``fit_on`` (for example the training rows only) ratios and medians
     come from those rows, so no test row leaks into the preparation; by
     default they come from the whole panel.  ``filled`` always counts the
-    panel's missing cells.
+    panel's missing cells.  ``cells``, the row count and missing cells of these
+    rows when already at hand, saves counting them.
     """
     source = fit_on if fit_on is not None else panel
     cands = candidate_features(panel)
-    cells = stats.missing_cells(source, cands)
+    cells = cells if cells is not None else stats.missing_cells(source, cands)
     ratios = stats.missing_ratio(source, cands, max_missing, cells=cells)
     kept = [r["feature"] for r in ratios if r["kept"]]
     medians = stats.approx_medians(source, kept) if approximate else stats.exact_medians(source, kept)
