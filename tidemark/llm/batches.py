@@ -32,8 +32,7 @@ def append_results(
     kept = df.select([df[c].alias(source) if c == column else df[c] for c in df.columns if c == column or c not in names])
     schema = StructType([f for f in kept.schema.fields if f.name != "_source_text"] + fields)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         kinds = [to_arrow_type(f.dataType) for f in fields]
         for batch in batches:
@@ -49,12 +48,17 @@ def append_results(
                     yield pa.RecordBatch.from_arrays([*piece.columns, *new], names=[*piece.schema.names, *names])
                     start, size, group = i + 1, 0, []
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from results(batches)
+        release_memory()
+
     return kept.mapInArrow(run, schema)
 
 
 def release_memory() -> None:
-    """Hand back what earlier tasks freed: Spark keeps its Python workers, and
-    their allocators would hold on to it while the JVM needs it."""
+    """Hand back what was freed: Spark keeps its Python workers, and their
+    allocators would hold on to it while the JVM or other workers need it."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
     if trim:
